@@ -4,6 +4,7 @@ from marthouse.sinks.tables import (
     advance_cursor,
     assign_keys,
     insert_missing,
+    merge_latest,
     read_or_empty,
     replace_table,
     upsert,
@@ -11,5 +12,5 @@ from marthouse.sinks.tables import (
     write_partitions,
 )
 
-__all__ = ["advance_cursor", "assign_keys", "insert_missing", "read_or_empty", "replace_table",
+__all__ = ["advance_cursor", "assign_keys", "insert_missing", "merge_latest", "read_or_empty", "replace_table",
            "upsert", "write_clustered", "write_partitions"]

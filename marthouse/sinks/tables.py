@@ -125,6 +125,16 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str], order_by: lis
     return untouched.unionByName(latest.select(*target.columns))
 
 
+def merge_latest(target: DataFrame, updates: DataFrame, keys: list[str], ts_col: str) -> DataFrame:
+    """Keep, per key, the row with the greatest ``ts_col`` across table and updates.
+
+    A later version replaces the stored row; an equal or earlier one does not
+    (rows equal in key and time are copies).
+    """
+    return _one_per_key(target.unionByName(updates.select(*target.columns)), keys, [ts_col], latest=True) \
+        .select(*target.columns)
+
+
 def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
     """``INSERT … ON CONFLICT DO NOTHING``: the first row per key wins; existing keys stay."""
     first = _one_per_key(rows, keys, order_by, latest=False)
