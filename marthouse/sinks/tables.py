@@ -121,7 +121,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str], order_by: lis
     if kept_cols:
         carry = target.select(*keys, *kept_cols)
         latest = latest.join(carry, keys, "left")
-    untouched = target.join(latest.select(*keys), keys, "left_anti")
+    untouched = target.join(latest.select(*keys), keys, "left_anti").select(*target.columns)
     return untouched.unionByName(latest.select(*target.columns))
 
 
