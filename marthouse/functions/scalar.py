@@ -24,8 +24,7 @@ def _col(c) -> Column:
 
 def parse_ts(text) -> Column:
     """Text ``yyyy-MM-dd HH:mm:ss[.ffffff]`` to ``timestamp_ntz``; NULL if unreadable."""
-    t = F.trim(_col(text))
-    return F.try_to_timestamp(t, F.lit(TS_TEXT_FORMAT)).cast("timestamp_ntz")
+    return F.try_to_timestamp(_col(text), F.lit(TS_TEXT_FORMAT)).cast("timestamp_ntz")
 
 
 def split_field(text, sep: str, position: int) -> Column:
@@ -50,7 +49,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
 
 def whole_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (truncated toward zero)."""
-    return F.timestampdiff("DAY", _col(start), _col(end))
+    return F.timestamp_diff("DAY", _col(start), _col(end))
 
 
 def age_days(start, end) -> Column:
@@ -72,9 +71,8 @@ def epoch_seconds(ts) -> Column:
 
 
 def local_time(ts_utc, zone) -> Column:
-    """UTC wall time to the wall time of an IANA zone held in a column."""
-    zone_col = F.lit(zone) if isinstance(zone, str) and not zone.startswith("@") else _col(zone)
-    return F.from_utc_timestamp(_col(ts_utc).cast("timestamp"), zone_col).cast("timestamp_ntz")
+    """UTC wall time to the wall time of the IANA zone in column ``zone``."""
+    return F.from_utc_timestamp(_col(ts_utc).cast("timestamp"), _col(zone)).cast("timestamp_ntz")
 
 
 def hash_key(value) -> Column:

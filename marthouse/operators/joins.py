@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a lookup side only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a lookup side that is broadcast to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the side's row count; otherwise shuffle-join.
+
+    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
+    even when the side turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+

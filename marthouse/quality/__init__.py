@@ -1,0 +1,13 @@
+"""Constraint checks returning offending rows."""
+
+from marthouse.quality.checks import (
+    DataQualityError,
+    check_not_null,
+    check_references,
+    check_rules,
+    check_unique,
+    fail_on_rows,
+)
+
+__all__ = ["DataQualityError", "check_not_null", "check_references", "check_rules", "check_unique",
+           "fail_on_rows"]
