@@ -103,10 +103,24 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return spark.read.parquet(f"{table_dir}/{version}")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def cluster_by_partition(df: DataFrame, partition_by: list[str], tasks: int | None = None) -> DataFrame:
+    """Arrange rows so each write task covers a contiguous run of partition values.
+
+    A range partitioning on the partition columns plus a row hash: a load of
+    many days gets about one file per day and task boundary (instead of one
+    per day and task), while one hot day is still split over several tasks
+    because the hash breaks its ties.
+    """
+    spark = df.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread).sortWithinPartitions(*partition_by)
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], tasks: int | None = None) -> None:
     """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (cluster_by_partition(df, partition_by, tasks).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
