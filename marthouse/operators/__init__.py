@@ -2,6 +2,16 @@
 
 from marthouse.operators.ranking import approx_quantile_score, global_row_number, quantile_score
 from marthouse.operators.spatial import nearest_place, within_km_pairs
+from marthouse.operators.vault import (
+    hashdiff,
+    hub_collisions,
+    hub_rows,
+    link_key,
+    link_rows,
+    new_hub_rows,
+    new_link_rows,
+    satellite_changes,
+)
 from marthouse.operators.windows import (
     change_points,
     changes,
@@ -12,5 +22,6 @@ from marthouse.operators.windows import (
 )
 
 __all__ = ["approx_quantile_score", "change_points", "changes", "first_per", "global_row_number",
-           "latest_rows", "nearest_place", "quantile_score", "streaks", "symmetric_pairs",
+           "hashdiff", "hub_collisions", "hub_rows", "latest_rows", "link_key", "link_rows", "nearest_place",
+           "new_hub_rows", "new_link_rows", "quantile_score", "satellite_changes", "streaks", "symmetric_pairs",
            "within_km_pairs"]

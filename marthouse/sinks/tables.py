@@ -14,7 +14,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,24 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """An append-only table, or an empty frame of ``schema`` before its first load."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to an append-only table (one job commit: all files or none)."""
+    df.write.mode("append").parquet(path)
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the table's current version, or None if the table is new."""
     text = _read_text(spark, f"{table_dir}/{_POINTER}")
@@ -103,24 +121,28 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return spark.read.parquet(f"{table_dir}/{version}")
 
 
-def cluster_by_partition(df: DataFrame, partition_by: list[str], tasks: int | None = None) -> DataFrame:
+def cluster_by_partition(df: DataFrame, partition_by: list[str], tasks: int | None = None,
+                         spread: Column | None = None) -> DataFrame:
     """Arrange rows so each write task covers a contiguous run of partition values.
 
-    A range partitioning on the partition columns plus a row hash: a load of
-    many days gets about one file per day and task boundary (instead of one
-    per day and task), while one hot day is still split over several tasks
-    because the hash breaks its ties.
+    A range partitioning on the partition columns plus ``spread`` (a hash of
+    the whole row by default): a load of many days gets about one file per
+    day and task boundary (instead of one per day and task), while one hot
+    day is still split over several tasks because the hash breaks its ties.
     """
     spark = df.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    if spread is None:
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
     return df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread).sortWithinPartitions(*partition_by)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], tasks: int | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], tasks: int | None = None,
+                     cluster: bool = True) -> None:
     """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (cluster_by_partition(df, partition_by, tasks).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    rows = cluster_by_partition(df, partition_by, tasks) if cluster else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
