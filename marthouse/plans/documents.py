@@ -111,17 +111,21 @@ def delivery_schema_failures(fields: DataFrame) -> DataFrame:
             .where(F.col("field").isNotNull()))
 
 
-# Range rules on delivery values; a NULL operand passes (it is a schema failure).
-DELIVERY_RULES = {
-    "rate_range": (F.col("rate") >= 1) & (F.col("rate") <= 5),
-    "sum_positive": F.col("sum") > 0,
-    "tip_non_negative": F.col("tip_sum") >= 0,
-}
+def delivery_rules() -> dict:
+    """Range rules on delivery values; a NULL operand passes (it is a schema failure).
+
+    Rating from 1 to 5, amount above 0, tip at least 0.
+    """
+    return {
+        "rate_range": (F.col("rate") >= 1) & (F.col("rate") <= 5),
+        "sum_positive": F.col("sum") > 0,
+        "tip_non_negative": F.col("tip_sum") >= 0,
+    }
 
 
 def delivery_rule_failures(fields: DataFrame, rules: dict | None = None) -> DataFrame:
     """``object_id, update_ts, rule`` for every broken rule, all rules in one pass."""
-    rules = rules or DELIVERY_RULES
+    rules = rules or delivery_rules()
     broken = F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules.items()])
     return (fields.select("object_id", "update_ts", F.explode(broken).alias("rule"))
             .where(F.col("rule").isNotNull()))
