@@ -111,7 +111,14 @@ def load_increment(spark: SparkSession, increment: DataFrame, star_dir: str) ->
     # loads below and pins the increment if the source changes meanwhile.
     log_dir = f"{star_dir}/stg_user_order_log"
     write_partitions(batch, log_dir, ["day"])
-    staged = spark.read.parquet(log_dir).where(F.col("day").isin(loaded))
+    dated = [d for d in loaded if d is not None]
+    undated = len(dated) < len(loaded)  # rows without a time live in the NULL-day partition
+
+    def in_days(days):
+        cond = F.col("day").isin(days)
+        return (cond | F.col("day").isNull()) if undated else cond
+
+    staged = spark.read.parquet(log_dir).where(in_days(dated))
     _append_unseen(spark, f"{star_dir}/d_item", _dimension_rows(staged, "item_id", ["item_name"]), "item_id")
     _append_unseen(spark, f"{star_dir}/d_city", _dimension_rows(staged, "city_id", ["city_name"]), "city_id")
     _append_unseen(spark, f"{star_dir}/d_customer",
@@ -121,8 +128,8 @@ def load_increment(spark: SparkSession, increment: DataFrame, star_dir: str) ->
     # Weeks touched by the increment, expanded to their days: a static
     # filter on the partition column, so only those day folders are read.
     week_days = sorted({d - dt.timedelta(days=d.isoweekday() - 1) + dt.timedelta(days=i)
-                        for d in loaded for i in range(7)})
-    touched = spark.read.parquet(log_dir).where(F.col("day").isin(week_days))
+                        for d in dated for i in range(7)})
+    touched = spark.read.parquet(log_dir).where(in_days(week_days))
     write_partitions(customer_retention(touched), f"{star_dir}/f_customer_retention", ["period_year", "period_id"])
 
 
