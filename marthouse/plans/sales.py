@@ -99,40 +99,79 @@ def _read_or_none(spark: SparkSession, path: str):
         raise
 
 
-def load_increment(spark: SparkSession, increment: DataFrame, star_dir: str) -> None:
-    """Stage one order-log increment and refresh dimensions, fact days and retention weeks."""
-    ensure_job_conf(spark)
+STAR_PARTS = ("dimensions", "fact", "retention")
+
+
+def _day_filter(days: list) -> F.Column:
+    """Partition filter for the given days; a NULL entry selects the partition of undated rows."""
+    dated = [d for d in days if d is not None]
+    cond = F.col("day").isin(dated)
+    return (cond | F.col("day").isNull()) if len(dated) < len(days) else cond
+
+
+def stage_increment(spark: SparkSession, increment: DataFrame, star_dir: str) -> list:
+    """Write the increment into the accumulated log, replacing its days; return those days.
+
+    The days are collected to the driver: their number is bounded by the
+    calendar, not by the data.
+    """
     batch = with_default_status(increment).select(*LOG_COLUMNS).withColumn("day", F.to_date("date_time"))
-    loaded = [r["day"] for r in batch.select("day").distinct().collect()]  # bounded by the calendar
-    if not loaded:
-        return
-    # The accumulated log: the increment's days replace their stored
-    # partitions.  Reading those partitions back cuts the lineage for the
-    # loads below and pins the increment if the source changes meanwhile.
-    log_dir = f"{star_dir}/stg_user_order_log"
-    write_partitions(batch, log_dir, ["day"])
-    dated = [d for d in loaded if d is not None]
-    undated = len(dated) < len(loaded)  # rows without a time live in the NULL-day partition
-
-    def in_days(days):
-        cond = F.col("day").isin(days)
-        return (cond | F.col("day").isNull()) if undated else cond
-
-    staged = spark.read.parquet(log_dir).where(in_days(dated))
+    loaded = [r["day"] for r in batch.select("day").distinct().collect()]
+    if loaded:
+        write_partitions(batch, f"{star_dir}/stg_user_order_log", ["day"])
+    return loaded
+
+
+def read_log_days(spark: SparkSession, star_dir: str, days: list) -> DataFrame:
+    """The accumulated log restricted (by partition pruning) to the given days."""
+    return spark.read.parquet(f"{star_dir}/stg_user_order_log").where(_day_filter(days))
+
+
+def refresh_dimensions(spark: SparkSession, staged: DataFrame, star_dir: str) -> None:
+    """Append unseen item, city and customer ids to their dimensions, one row per id."""
     _append_unseen(spark, f"{star_dir}/d_item", _dimension_rows(staged, "item_id", ["item_name"]), "item_id")
     _append_unseen(spark, f"{star_dir}/d_city", _dimension_rows(staged, "city_id", ["city_name"]), "city_id")
     _append_unseen(spark, f"{star_dir}/d_customer",
                    _dimension_rows(staged, "customer_id", ["first_name", "last_name", "city_id"]), "customer_id")
+
+
+def refresh_fact(staged: DataFrame, star_dir: str) -> None:
+    """Overwrite the fact partitions of the staged days."""
     fact = sales_fact(staged).withColumn("day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
     write_partitions(fact, f"{star_dir}/f_sales", ["day"])
-    # Weeks touched by the increment, expanded to their days: a static
-    # filter on the partition column, so only those day folders are read.
+
+
+def refresh_retention(spark: SparkSession, star_dir: str, days: list) -> None:
+    """Recompute the ISO weeks that contain ``days`` from the accumulated log and overwrite them.
+
+    The weeks are expanded to their days, a static filter on the log's
+    partition column, so only those day folders are read.
+    """
     week_days = sorted({d - dt.timedelta(days=d.isoweekday() - 1) + dt.timedelta(days=i)
-                        for d in dated for i in range(7)})
-    touched = spark.read.parquet(log_dir).where(in_days(week_days))
+                        for d in days if d is not None for i in range(7)})
+    touched = read_log_days(spark, star_dir, week_days + ([None] if None in days else []))
     write_partitions(customer_retention(touched), f"{star_dir}/f_customer_retention", ["period_year", "period_id"])
 
 
+def load_increment(spark: SparkSession, increment: DataFrame, star_dir: str, parts=STAR_PARTS) -> None:
+    """Stage one order-log increment and refresh dimensions, fact days and retention weeks.
+
+    Reading the staged days back from the log cuts the lineage for the loads
+    that follow and pins the increment if the source changes meanwhile.
+    """
+    ensure_job_conf(spark)
+    loaded = stage_increment(spark, increment, star_dir)
+    if not loaded:
+        return
+    staged = read_log_days(spark, star_dir, loaded)
+    if "dimensions" in parts:
+        refresh_dimensions(spark, staged, star_dir)
+    if "fact" in parts:
+        refresh_fact(staged, star_dir)
+    if "retention" in parts:
+        refresh_retention(spark, star_dir, loaded)
+
+
 def read_fact(spark: SparkSession, star_dir: str) -> DataFrame:
     """The sales fact over every loaded day."""
     return spark.read.parquet(f"{star_dir}/f_sales").select(*FACT_COLUMNS)

@@ -193,21 +193,28 @@ def _file_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: list
     return w.start(path)
 
 
+VAULT_QUERIES = ("hubs", "links", "satellites", "product_events")
+
+
 def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns: str = ORDER_NS,
-                      available_now: bool = True) -> dict:
-    """Start the hub, link, satellite and product-event queries; return them by name."""
+                      available_now: bool = True, queries=VAULT_QUERIES) -> dict:
+    """Start the hub, link, satellite and product-event queries (or the named ones); return them by name."""
     orders = decode_orders(messages)
-    hubs = _stamp(hub_rows(orders, ns).dropDuplicates(["hub", "business_key"])).select(*HUB_COLUMNS)
-    links = link_rows(orders, ns).dropDuplicates(["link", "left_key", "right_key"]).select(*LINK_COLUMNS)
-    sats = _stamp(satellite_changes(orders))
-    return {
-        "hubs": _file_sink(hubs, f"{out_dir}/hubs", f"{checkpoint_dir}/hubs", ["hub"], available_now),
-        "links": _file_sink(links, f"{out_dir}/links", f"{checkpoint_dir}/links", ["link"], available_now),
-        "satellites": _file_sink(sats, f"{out_dir}/satellites", f"{checkpoint_dir}/satellites", ["satellite"],
-                                 available_now),
-        "product_events": _file_sink(event_records(product_events(orders)), f"{out_dir}/product_events_topic",
-                                     f"{checkpoint_dir}/product_events", None, available_now),
+    plans = {
+        "hubs": lambda: (_stamp(hub_rows(orders, ns).dropDuplicates(["hub", "business_key"])).select(*HUB_COLUMNS),
+                         ["hub"]),
+        "links": lambda: (link_rows(orders, ns).dropDuplicates(["link", "left_key", "right_key"])
+                          .select(*LINK_COLUMNS), ["link"]),
+        "satellites": lambda: (_stamp(satellite_changes(orders)), ["satellite"]),
+        "product_events": lambda: (event_records(product_events(orders)), None),
     }
+    folders = {"hubs": "hubs", "links": "links", "satellites": "satellites", "product_events": "product_events_topic"}
+    started = {}
+    for name in queries:
+        stream, partition_by = plans[name]()
+        started[name] = _file_sink(stream, f"{out_dir}/{folders[name]}", f"{checkpoint_dir}/{name}", partition_by,
+                                   available_now)
+    return started
 
 
 def _batch_partition_writer(path: str, columns: list[str]):
@@ -288,11 +295,11 @@ def read_product_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_all(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint_dir: str, ns: str = ORDER_NS,
-            timeout_s: float | None = None) -> None:
+            timeout_s: float | None = None, queries=VAULT_QUERIES, counters: bool = True) -> None:
     """Process everything available: the vault queries, then the counters over their events."""
-    for q in start_order_vault(messages, out_dir, checkpoint_dir, ns).values():
+    for q in start_order_vault(messages, out_dir, checkpoint_dir, ns, queries=queries).values():
         q.awaitTermination(timeout_s)
-    events = (spark.readStream.schema("key binary, value binary").parquet(f"{out_dir}/product_events_topic"))
-    for q in start_counters(events, out_dir, checkpoint_dir).values():
-        q.awaitTermination(timeout_s)
-
+    if counters:
+        events = spark.readStream.schema("key binary, value binary").parquet(f"{out_dir}/product_events_topic")
+        for q in start_counters(events, out_dir, checkpoint_dir).values():
+            q.awaitTermination(timeout_s)
