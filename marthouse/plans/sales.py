@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marthouse.operators.windows import first_per
 from marthouse.session import ensure_job_conf
 from marthouse.sinks.tables import write_partitions
 
@@ -36,6 +37,13 @@ def with_default_status(increment: DataFrame, default: str = SHIPPED) -> DataFra
     return increment.withColumn("status", F.coalesce(F.col("status"), F.lit(default)))
 
 
+def prepare_increment(increment: DataFrame) -> DataFrame:
+    """Keep the first row (smallest ``id``) per ``uniq_id`` when the file has one, and default ``status``."""
+    if "uniq_id" in increment.columns:
+        increment = first_per(increment, ["uniq_id"], ["id"] if "id" in increment.columns else [])
+    return with_default_status(increment)
+
+
 def sales_fact(log: DataFrame) -> DataFrame:
     """One fact row per log row; the amount is negated for any status but ``shipped``."""
     amount = F.col("payment_amount")
@@ -115,7 +123,7 @@ def stage_increment(spark: SparkSession, increment: DataFrame, star_dir: str) ->
     The days are collected to the driver: their number is bounded by the
     calendar, not by the data.
     """
-    batch = with_default_status(increment).select(*LOG_COLUMNS).withColumn("day", F.to_date("date_time"))
+    batch = prepare_increment(increment).select(*LOG_COLUMNS).withColumn("day", F.to_date("date_time"))
     loaded = [r["day"] for r in batch.select("day").distinct().collect()]
     if loaded:
         write_partitions(batch, f"{star_dir}/stg_user_order_log", ["day"])

@@ -5,9 +5,10 @@ from marthouse.quality.checks import (
     check_not_null,
     check_references,
     check_rules,
+    check_schema,
     check_unique,
     fail_on_rows,
 )
 
-__all__ = ["DataQualityError", "check_not_null", "check_references", "check_rules", "check_unique",
+__all__ = ["DataQualityError", "check_not_null", "check_references", "check_rules", "check_schema", "check_unique",
            "fail_on_rows"]

@@ -26,6 +26,35 @@ def check_not_null(df: DataFrame, required: list[str]):
     return df.where(~bad), df.where(bad)
 
 
+def check_schema(df: DataFrame, spec: dict[str, tuple], keep: list[str]) -> DataFrame:
+    """One row per (row, failed column check): NOT NULL, type and maximum length, all in one pass.
+
+    ``spec`` maps a column to ``(type, nullable, max_length)``; a text value
+    that does not convert to ``type`` fails the type check, a missing
+    column fails every row.  Returns ``keep`` columns plus ``column`` and
+    ``check``.
+    """
+    failures = []
+    for name, (dtype, nullable, max_len) in spec.items():
+        if name not in df.columns:
+            failures.append(F.struct(F.lit(name).alias("column"), F.lit("missing").alias("check")))
+            continue
+        c = F.col(name)
+        if not nullable:
+            failures.append(F.when(c.isNull(), F.struct(F.lit(name).alias("column"), F.lit("not_null").alias("check"))))
+        if dtype:
+            bad_type = c.isNotNull() & c.cast("string").try_cast(dtype).isNull()
+            failures.append(F.when(bad_type, F.struct(F.lit(name).alias("column"), F.lit("type").alias("check"))))
+        if max_len:
+            too_long = F.length(c.cast("string")) > F.lit(max_len)
+            failures.append(F.when(too_long, F.struct(F.lit(name).alias("column"), F.lit("length").alias("check"))))
+    if not failures:
+        return df.select(*keep, F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("check")) \
+            .limit(0)
+    found = F.filter(F.array(*failures), lambda x: x.isNotNull())
+    return df.select(*keep, F.explode(found).alias("f")).select(*keep, "f.column", "f.check")
+
+
 def check_rules(df: DataFrame, rules: dict[str, Column], keep: list[str]) -> DataFrame:
     """One row per (row, broken rule); a rule evaluating to NULL passes.  All rules in one pass."""
     broken = F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules.items()])

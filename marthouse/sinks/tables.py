@@ -145,6 +145,21 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], tasks: i
      .partitionBy(*partition_by).parquet(path))
 
 
+def land_raw(df: DataFrame, key_cols: list[str], ts_col: str | None = None,
+             key_name: str = "object_id", value_name: str = "object_value", ts_name: str = "update_ts") -> DataFrame:
+    """Records as raw documents: key text, the whole record as JSON text, and an optional timestamp.
+
+    Upserting the result by key (``upsert`` or ``merge_latest``) gives the
+    raw-document staging layout.
+    """
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]) if len(key_cols) > 1 \
+        else F.col(key_cols[0]).cast("string")
+    out = [key.alias(key_name), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(value_name)]
+    if ts_col:
+        out.append(F.col(ts_col).alias(ts_name))
+    return df.select(*out)
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
     """``INSERT … ON CONFLICT DO UPDATE``: the last update per key wins (SCD type 1).
 

@@ -139,3 +139,10 @@ def test_sales_day_by_day_equals_one_load(spark, out_dir):
     assert first["customers_refunded"] == Decimal("5.00")
     dims = spark.read.parquet(f"{out_dir}/daily/d_item")
     assert dims.count() == dims.select("item_id").distinct().count() == 2
+
+
+def test_increment_keeps_first_row_per_uniq_id(spark):
+    rows = spark.createDataFrame([(2, "u1", "shipped"), (1, "u1", "refunded"), (3, "u2", None)],
+                                 "id int, uniq_id string, status string")
+    got = sorted((r["uniq_id"], r["status"]) for r in sales.prepare_increment(rows).collect())
+    assert got == [("u1", "refunded"), ("u2", "shipped")]
