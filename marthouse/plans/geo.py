@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marthouse.functions.scalar import local_time, parse_ts
 from marthouse.operators.spatial import nearest_place, within_km_pairs
 from marthouse.operators.windows import streaks, symmetric_pairs
+from marthouse.session import shared_dir
 from marthouse.sinks.tables import write_partitions
 
 MESSAGE_KINDS = ("message_direct", "message_channel")
@@ -213,7 +214,10 @@ def friend_suggestions(normalized: DataFrame, as_of, radius_km: float = 1.0) ->
     formed; a pair sharing several channels is kept once.  Zone and local
     time follow the left user's nearest city.
     """
-    positions = last_position(normalized)
+    shared_dir(normalized.sparkSession)
+    # One row per user, used three times below: materialise it once in the
+    # shared checkpoint folder instead of re-aggregating the events.
+    positions = last_position(normalized).checkpoint(eager=True)
     subs = (located(normalized).where(F.col("event_type") == "subscriptions")
             .select("user_id", "channel_id").where(F.col("channel_id").isNotNull()).distinct())
     subscribers = subs.join(positions.select("user_id", "lat", "lon"), "user_id")

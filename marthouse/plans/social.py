@@ -426,3 +426,54 @@ SELECT 'dialogs', count(*),
        count(*) FILTER (WHERE message_id IS NULL OR message_ts IS NULL OR message_from IS NULL OR message_to IS NULL)
 FROM dialogs
 """
+
+
+# ---------------------------------------------------------------- key collisions
+
+def hub_key_collisions(groups: DataFrame, group_log: DataFrame, dialogs: DataFrame,
+                       users: DataFrame | None = None) -> DataFrame:
+    """Vault hash keys that stand for more than one business key, per hub: ``hub, hash_key, business_key``.
+
+    Every id that can become a hub key (groups, messages, and users as
+    senders, recipients, members, inviters and admins) is hashed once; a
+    group-by on (hub, hash) finds shared keys.  Normally empty; a row means
+    two entities would merge in the vault.
+    """
+    ids = [("h_groups", groups.select(F.col("id").alias("k"))),
+           ("h_dialogs", dialogs.select(F.col("message_id").alias("k"))),
+           ("h_users", dialogs.select(F.col("message_from").alias("k"))),
+           ("h_users", dialogs.select(F.col("message_to").alias("k"))),
+           ("h_users", group_log.select(F.col("user_id").alias("k"))),
+           ("h_users", group_log.select(F.col("user_id_from").alias("k"))),
+           ("h_users", groups.select(F.col("admin_id").alias("k")))]
+    if users is not None:
+        ids.append(("h_users", users.select(F.col("id").alias("k"))))
+    keyed = None
+    for hub, df in ids:
+        part = df.where(F.col("k").isNotNull()).select(F.lit(hub).alias("hub"), "k")
+        keyed = part if keyed is None else keyed.unionByName(part)
+    distinct_keys = keyed.distinct().withColumn("hash_key", hash_key(F.col("k")))
+    shared = distinct_keys.groupBy("hub", "hash_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return distinct_keys.join(shared.select("hub", "hash_key"), ["hub", "hash_key"]) \
+        .select("hub", "hash_key", F.col("k").alias("business_key"))
+
+
+def social_hub_key_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash-key collisions over every id of the raw social tables."""
+    raw = _raw(spark, base_dir)
+    return hub_key_collisions(raw["groups"], raw["group_log"], raw["dialogs"])
+
+
+SOCIAL_HUB_KEY_COLLISIONS_SQL = f"""
+WITH ids AS (
+  SELECT 'h_groups' AS hub, id AS k FROM social_groups
+  UNION SELECT 'h_dialogs', message_id FROM dialogs
+  UNION SELECT 'h_users', message_from FROM dialogs
+  UNION SELECT 'h_users', message_to FROM dialogs
+  UNION SELECT 'h_users', user_id FROM group_log
+  UNION SELECT 'h_users', user_id_from FROM group_log
+  UNION SELECT 'h_users', admin_id FROM social_groups),
+h AS (SELECT hub, k, {_hk_sql('k')} AS hash_key FROM ids WHERE k IS NOT NULL)
+SELECT hub, hash_key, k AS business_key FROM h
+WHERE (hub, hash_key) IN (SELECT hub, hash_key FROM h GROUP BY hub, hash_key HAVING count(*) > 1)
+"""

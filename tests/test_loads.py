@@ -146,3 +146,12 @@ def test_increment_keeps_first_row_per_uniq_id(spark):
                                  "id int, uniq_id string, status string")
     got = sorted((r["uniq_id"], r["status"]) for r in sales.prepare_increment(rows).collect())
     assert got == [("u1", "refunded"), ("u2", "shipped")]
+
+
+def test_hub_collisions_found_against_stored_and_within_batch(spark):
+    from marthouse.operators.vault import hub_collisions
+    # Made-up hash values: 7 is shared by stored key 1 and new key 2, 9 by new keys 3 and 4.
+    stored = spark.createDataFrame([(7, 1), (8, 5)], "hk bigint, k bigint")
+    fresh = spark.createDataFrame([(7, 2), (9, 3), (9, 4), (10, 6)], "hk bigint, k bigint")
+    got = sorted(tuple(r) for r in hub_collisions(stored, fresh, "hk", "k").collect())
+    assert got == [(7, 2), (9, 3), (9, 4)]
