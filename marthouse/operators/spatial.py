@@ -84,5 +84,5 @@ def within_km_pairs(points: DataFrame, radius_km: float, id_col: str = "id", gro
 
 
 def degrees_per_km() -> float:
-    """Degrees of latitude per kilometre on the reference sphere."""
+    """Degrees of latitude per kilometre on a sphere of radius ``EARTH_RADIUS_KM``."""
     return 180.0 / (math.pi * EARTH_RADIUS_KM)

@@ -71,7 +71,9 @@ def stage_table(spark: SparkSession, name: str, rows: DataFrame, staging_dir: st
     if absent:
         raise DataQualityError(f"{name}: mandatory columns missing from the source: {absent}")
     bad = missing_values(rows, mandatory)
-    counts = rows.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(bad, F.lit(1))).alias("rejected")).first()
+    # One pass for the counts and the loaded days (bounded by the calendar).
+    counts = rows.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(bad, F.lit(1))).alias("rejected"),
+                      F.collect_set(F.when(~bad, F.to_date(day_col))).alias("days")).first()
     passing = rows.where(~bad).withColumn("day", F.to_date(day_col))
     target = f"{staging_dir}/{name}"
     spread = F.xxhash64(F.col(key_col))
@@ -81,8 +83,8 @@ def stage_table(spark: SparkSession, name: str, rows: DataFrame, staging_dir: st
         append_rows(rows.where(bad).withColumn("rejected_reason", F.lit("mandatory value missing")),
                     f"{staging_dir}/quarantine/{name}")
     loaded = counts["read"] - counts["rejected"]
-    days = [r["day"] for r in passing.select("day").distinct().collect()]  # bounded by the calendar
-    written = spark.read.parquet(target).where(F.col("day").isin(days)).count() if days else 0
+    days = list(counts["days"])
+    written = spark.read.parquet(target).where(F.col("day").isin(days)).count() if loaded else 0
     if written != loaded:
         raise DataQualityError(f"{name}: {loaded} rows passed but {written} were written")
     return {"table_name": name, "rows_read": counts["read"], "rows_loaded": loaded,
@@ -176,15 +178,20 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
         if clashes.limit(1).count():
             clashes.write.mode("append").parquet(f"{vault_dir}/_collisions/{name}")
             fail_on_rows(clashes, f"{name}: hash key collision between distinct keys")
-    elif kind == "link":
-        fresh = new_link_rows(existing, batch, keys, as_of, load_src).cache()
+        added = fresh.count()
+        if added:
+            append_rows(fresh, path)
+        fresh.unpersist()
+        return added
+    if kind == "link":
+        fresh = new_link_rows(existing, batch, keys, as_of, load_src)
     else:
-        fresh = satellite_changes(existing, batch, keys, attrs, as_of, load_src).cache()
-    added = fresh.count()
-    if added:
-        append_rows(fresh, path)
-    fresh.unpersist()
-    return added
+        fresh = satellite_changes(existing, batch, keys, attrs, as_of, load_src)
+    # Written in one pass; the added count comes from stored row counts,
+    # which Parquet answers from file footers.
+    before = existing.count()
+    append_rows(fresh, path)
+    return read_appended(spark, path, VAULT_SCHEMAS[name]).count() - before
 
 
 def load_vault(spark: SparkSession, vault_dir: str, groups: DataFrame, group_log: DataFrame, dialogs: DataFrame,

@@ -155,3 +155,17 @@ def test_hub_collisions_found_against_stored_and_within_batch(spark):
     fresh = spark.createDataFrame([(7, 2), (9, 3), (9, 4), (10, 6)], "hk bigint, k bigint")
     got = sorted(tuple(r) for r in hub_collisions(stored, fresh, "hk", "k").collect())
     assert got == [(7, 2), (9, 3), (9, 4)]
+
+
+def test_social_vault_reload_adds_nothing(spark, small_dir, out_dir):
+    from marthouse.sources.tables import read_table
+    raw = {"groups": read_table(spark, small_dir, "social_groups"),
+           "group_log": read_table(spark, small_dir, "group_log"),
+           "dialogs": read_table(spark, small_dir, "dialogs")}
+    first = {r["table_name"]: (r["rows_added"], r["rows_stored"])
+             for r in social.stage_and_load(spark, raw, out_dir).where(F.col("layer") == "vault").collect()}
+    second = {r["table_name"]: (r["rows_added"], r["rows_stored"])
+              for r in social.stage_and_load(spark, raw, out_dir).where(F.col("layer") == "vault").collect()}
+    assert all(added == stored for added, stored in first.values())
+    assert {t: v[1] for t, v in first.items()} == {t: v[1] for t, v in second.items()}
+    assert all(added == 0 for added, _ in second.values())
