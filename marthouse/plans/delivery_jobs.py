@@ -320,32 +320,69 @@ LEDGER_SCHEMA = ("courier_id string, courier_name string, settlement_year int, s
                  "courier_tips_sum decimal(19,5), courier_reward_sum decimal(19,5)")
 
 
+def _late_event_days(outbox: DataFrame, docs: DataFrame, after_id: int | None) -> list:
+    """Order days of loyalty events newer than ``after_id`` (bounded by the calendar, so collected)."""
+    if after_id is None:
+        return []
+    fresh = M.sales_with_orders(outbox.where(F.col("id") > F.lit(after_id)), docs)
+    return [r["d"] for r in fresh.select(F.to_date("order_ts").alias("d")).distinct().collect() if r["d"]]
+
+
+def _event_cursor(spark: SparkSession, path: str):
+    saved = read_or_empty(spark, path, ID_CURSOR_SCHEMA).first()
+    return saved["last_loaded_id"] if saved else None
+
+
+def _save_event_cursor(spark: SparkSession, outbox: DataFrame, path: str, key: str) -> None:
+    last = outbox.agg(F.max("id").alias("m")).first()["m"]
+    if last is not None:
+        replace_table(spark.createDataFrame([(key, last)], ID_CURSOR_SCHEMA), path)
+
+
 def refresh_settlement(spark: SparkSession, outbox: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
-    """Recompute settlement days from the last loaded day on; upsert by restaurant and day."""
+    """Recompute settlement days from the last loaded day on, plus days late events touched; upsert.
+
+    Every stored row then takes its restaurant's current name, so a rename
+    reaches days that were not recomputed; the table is rewritten as a new
+    version on each run either way.
+    """
     r_dir, c_dir = f"{out_dir}/settlement_report", f"{out_dir}/cursors_settlement"
+    e_dir = f"{out_dir}/cursors_settlement_events"
     cursors = read_or_empty(spark, c_dir, DAY_CURSOR_SCHEMA)
     saved = cursors.where(F.col("workflow_key") == "settlement_report").first()
     from_day = saved["last_loaded_day"] if saved else None
-    rows = M.settlement_report(outbox, docs, from_date=from_day).checkpoint(eager=True)
+    late = _late_event_days(outbox, docs, _event_cursor(spark, e_dir)) if from_day is not None else []
+    rows = M.settlement_report(outbox, docs, from_date=from_day, also_dates=late).checkpoint(eager=True)
     existing = read_or_empty(spark, r_dir, SETTLEMENT_SCHEMA)
-    table = replace_table(upsert(existing, rows, ["restaurant_id", "settlement_date"]), r_dir)
+    names = D.current_restaurants(docs).select("restaurant_id", F.col("restaurant_name").alias("_name"))
+    merged = (upsert(existing, rows, ["restaurant_id", "settlement_date"]).join(names, "restaurant_id", "left")
+              .withColumn("restaurant_name", F.col("_name")).select(*existing.columns))
+    table = replace_table(merged, r_dir)
     latest = rows.agg(F.max("settlement_date").alias("d")).first()["d"]
     if latest is not None:
         saved_row = spark.createDataFrame([("settlement_report", latest)], DAY_CURSOR_SCHEMA)
         replace_table(saved_row, c_dir)
+    _save_event_cursor(spark, outbox, e_dir, "settlement_report.events")
     return table
 
 
 def refresh_ledger(spark: SparkSession, outbox: DataFrame, docs: DataFrame, accepted: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Recompute ledger months from the last loaded month on; upsert by courier and month."""
+    """Recompute ledger months from the last loaded month on; upsert by courier and month.
+
+    Stored rows take their courier's current name, as in the settlement.
+    """
     l_dir, c_dir = f"{out_dir}/courier_ledger", f"{out_dir}/cursors_ledger"
     cursors = read_or_empty(spark, c_dir, DAY_CURSOR_SCHEMA)
     saved = cursors.where(F.col("workflow_key") == "courier_ledger").first()
     from_month = (saved["last_loaded_day"].year, saved["last_loaded_day"].month) if saved else None
     rows = M.courier_ledger(outbox, docs, accepted, from_month=from_month).checkpoint(eager=True)
     existing = read_or_empty(spark, l_dir, LEDGER_SCHEMA)
-    table = replace_table(upsert(existing, rows, ["courier_id", "settlement_year", "settlement_month"]), l_dir)
+    names = D.current_couriers(docs).select("courier_id", F.col("courier_name").alias("_name"))
+    merged = (upsert(existing, rows, ["courier_id", "settlement_year", "settlement_month"])
+              .join(names, "courier_id", "left").withColumn("courier_name", F.col("_name"))
+              .select(*existing.columns))
+    table = replace_table(merged, l_dir)
     latest = rows.agg(F.max(F.make_date("settlement_year", "settlement_month", F.lit(1))).alias("d")).first()["d"]
     if latest is not None:
         replace_table(spark.createDataFrame([("courier_ledger", latest)], DAY_CURSOR_SCHEMA), c_dir)
