@@ -24,6 +24,10 @@ def test_two_nights_equal_one_full_load(spark, small_dir, out_dir):
     tables = [t for t in os.listdir(full.replace("file:", "", 1)) if current_version(spark, f"{full}/{t}")]
     assert {"settlement_report", "courier_ledger", "dm_orders", "fct_product_sales"} <= set(tables)
     for t in tables:
+        # Surrogate ids follow the order keys were first seen in, so they are
+        # left out; every other column must agree.
         a = spark.read.parquet(current_version(spark, f"{nightly}/{t}"))
         b = spark.read.parquet(current_version(spark, f"{full}/{t}"))
+        cols = [c for c in b.columns if c != "id"]
+        a, b = a.select(*cols), b.select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
