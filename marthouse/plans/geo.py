@@ -95,13 +95,13 @@ def with_city(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str =
 
 
 def write_normalized(events: DataFrame, cities: DataFrame, path: str) -> DataFrame:
-    """Write every readable action (located or not) with its nearest city, and read it back.
+    """Write every readable action (located or not) with its nearest city to a new folder, and read it back.
 
     The marts all start from this table, so the raw events are parsed and
     located once per run, and the written table cuts the lineage.
     """
     table = with_city(normalize_events(events, located_only=False), cities)
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     return events.sparkSession.read.parquet(path)
 
 
@@ -281,7 +281,7 @@ def _normalized_job(spark: SparkSession, base_dir: str, out_dir: str | None, nam
     ensure_job_conf(spark)
     out = out_dir or new_run_dir(spark, name)
     events, cities = _inputs(spark, base_dir)
-    return write_normalized(events, cities, f"{out}/events_normalized"), out
+    return write_normalized(events, cities, f"{out}/events_normalized/{uuid.uuid4().hex[:12]}"), out
 
 
 def geo_events_normalize_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

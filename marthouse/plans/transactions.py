@@ -215,6 +215,6 @@ def transactions_clustered_layout_job(spark: SparkSession, base_dir: str, out_di
     tx = stage_transactions(spark, _tx(spark, base_dir), out)
     path = f"{out}/transactions_clustered"
     table = "transactions_clustered_" + out.rstrip("/").split("/")[-1].replace("-", "_")
-    write_clustered(tx.withColumn("day", F.to_date("transaction_dt")), path, table, "day",
-                    "account_number_from", "transaction_dt", buckets)
-    return spark.read.parquet(path).select(*TX_COLUMNS)
+    version = write_clustered(tx.withColumn("day", F.to_date("transaction_dt")), path, table, "day",
+                              "account_number_from", "transaction_dt", buckets)
+    return spark.read.parquet(version).select(*TX_COLUMNS)

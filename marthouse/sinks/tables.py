@@ -249,14 +249,17 @@ def advance_cursor(previous: DataFrame, batch: DataFrame, workflow_col: str, val
 
 
 def write_clustered(df: DataFrame, path: str, table_name: str, day_col: str, bucket_col: str,
-                    sort_col: str, buckets: int = 16) -> None:
+                    sort_col: str, buckets: int = 16) -> str:
     """Lay a table out by day partition, key-hash buckets and sort order within files.
 
     Day filters prune directories; bucket joins and point lookups on the
     bucket column read one bucket file per day; sorted files give tight
-    Parquet min/max statistics on ``sort_col``.
+    Parquet min/max statistics on ``sort_col``.  Each rewrite goes to a new
+    version folder below ``path`` (returned), registered as ``table_name``;
+    earlier layouts stay readable until dropped.
     """
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+    (df.write.mode("errorifexists").format("parquet").option("path", version)
      .partitionBy(day_col).bucketBy(buckets, bucket_col).sortBy(sort_col)
      .saveAsTable(table_name))
-
+    return version
