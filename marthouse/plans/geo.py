@@ -21,6 +21,7 @@ from marthouse.functions.scalar import local_time, parse_ts
 from marthouse.operators.spatial import nearest_place, within_km_pairs
 from marthouse.operators.windows import streaks, symmetric_pairs
 from marthouse.session import shared_dir
+from marthouse.sources.tables import spread_thin_scan
 from marthouse.sinks.tables import write_partitions
 
 MESSAGE_KINDS = ("message_direct", "message_channel")
@@ -100,7 +101,7 @@ def write_normalized(events: DataFrame, cities: DataFrame, path: str) -> DataFra
     The marts all start from this table, so the raw events are parsed and
     located once per run, and the written table cuts the lineage.
     """
-    table = with_city(normalize_events(events, located_only=False), cities)
+    table = with_city(normalize_events(spread_thin_scan(events), located_only=False), cities)
     table.write.mode("errorifexists").parquet(path)
     return events.sparkSession.read.parquet(path)
 
