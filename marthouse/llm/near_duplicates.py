@@ -178,8 +178,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins)))
                          .otherwise(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))))
              .select("task", "cluster", "block", "doc_id", "registers"))
-    own = texts.where("doc_id is not null").join(members.select("doc_id"), "doc_id", "left_semi")
-    links = (tasks.join(own, "doc_id").groupBy("task")
+    # Members follow the number of documents, so they are never broadcast to the texts.
+    links = (tasks.join(texts.hint("merge"), "doc_id").groupBy("task")
              .applyInArrow(_confirm(percent), "a long, b long"))
     found = components(links)
 
