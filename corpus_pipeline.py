@@ -15,8 +15,7 @@ from marthouse.llm.storage import table, written
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
-    marks = table(spark, folder, "labels").where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    model = quality.train(docs.select("doc_id", "text").join(marks, "doc_id"))
+    model = quality.train(docs, table(spark, folder, "labels"))
     return quality.accepted(docs, model)
 
 

@@ -44,21 +44,17 @@ class ByteCnn:
             self.params[f"w{w}"] = draw(w * EMBED, FILTERS, by=w * EMBED)
             self.params[f"b{w}"] = np.zeros(FILTERS, np.float32)
 
-    def fit(self, texts: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 4e-3) -> None:
+    def fit(self, texts: np.ndarray, labels: np.ndarray, steps: int = 1200, batch: int = 64, rate: float = 4e-3) -> None:
         """Adam on the cross entropy of single windows (rows of ``WINDOW + PAD`` bytes)."""
         rng = np.random.default_rng(2)
         p, moved = self.params, {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.params.items()}
-        step = 0
-        for _ in range(epochs):
-            order = rng.permutation(len(texts))
-            for at in range(0, len(order), batch):
-                rows = order[at:at + batch]
-                grads, step = self._gradients(texts[rows], labels[rows]), step + 1
-                for k, g in grads.items():
-                    m, s = moved[k]
-                    m += 0.1 * (g - m)
-                    s += 0.001 * (g * g - s)
-                    p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+        for step in range(1, steps + 1):
+            rows = rng.integers(0, len(texts), batch)
+            for k, g in self._gradients(texts[rows], labels[rows]).items():
+                m, s = moved[k]
+                m += 0.1 * (g - m)
+                s += 0.001 * (g * g - s)
+                p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
 
     def _gradients(self, texts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         p, n = self.params, len(texts)

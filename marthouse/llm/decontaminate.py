@@ -23,8 +23,8 @@ BLOCK_ITEMS = 20_000
 
 
 def normal(text: str) -> str:
-    """Lower case with single spaces."""
-    return " ".join(text.lower().split())
+    """Without case, with single spaces."""
+    return " ".join(text.casefold().split())
 
 
 def edit_distance(item: str, text: str) -> int:
@@ -84,7 +84,7 @@ def _search(items: list[tuple[int, str]], errors: float):
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
     """``doc_id`` and ``item_ids``, the benchmark items found in it, for every row of ``docs``.
 
-    Texts are compared in lower case with single spaces.  Null and empty items match nothing, null
+    Case and the kind of white space don't count.  Null and empty items match nothing, null
     texts hold nothing.  The benchmark is a stated set: it reaches the tasks in blocks of at most
     ``BLOCK_ITEMS`` items.  With several blocks, rows that repeat an id are merged.
     """

@@ -18,15 +18,15 @@ from marthouse.llm.storage import table
 TRAIN_DOCS = 2000
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-          train_docs: int = TRAIN_DOCS) -> tuple[ByteCnn, list[str]]:
-    """Fits the network on at most ``train_docs`` labelled texts, drawn by a hash of the text.
+def train(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[ByteCnn, list[str]]:
+    """Fits the network on about ``train_docs`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Rows without a language or text are passed over.  Without any usable row the model knows no language.
+    The sample is drawn by a hash of the id before any text is read.  Rows without a language or text
+    are passed over.  Without any usable row the model knows no language.
     """
-    rows = (labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang"))
-            .where("lang is not null and length(text) > 0")
-            .orderBy(F.xxhash64("text"), "lang").limit(train_docs).toPandas())
+    drawn = labelled.where("lang is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(train_docs)
+    rows = (labelled.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
+            .where("lang is not null and length(text) > 0").select("text", "lang").toPandas().sort_values(["lang", "text"]))
     names = sorted(rows.lang.unique())
     model = ByteCnn(max(1, len(names)))
     if names:

@@ -49,15 +49,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return weights
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", train_docs: int = TRAIN_DOCS) -> QualityModel:
-    """Fits the model on at most ``train_docs`` labelled texts, half of them from either label where they last.
+def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", train_docs: int = TRAIN_DOCS) -> QualityModel:
+    """Fits the model on about ``train_docs`` documents, half of them from either label where they last.
 
-    Rows without a label are passed over; without any usable row every text scores one half.
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and 0 or 1 (good) in ``label_col``.
+    The sample is drawn by a hash of the id before any text is read.  Labels without a document and
+    other labels are passed over; without any usable row every text scores one half.
     """
-    rows = labelled.select(F.coalesce(labelled[text_col], F.lit("")).alias("text"),
-                           labelled[label_col].cast("int").alias("label")).where("label in (0, 1)")
-    drawn = [rows.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(train_docs // 2).toPandas() for k in (0, 1)]
-    texts, labels = [*drawn[0].text, *drawn[1].text], np.repeat([0, 1], [len(drawn[0]), len(drawn[1])])
+    marks = (labels.select("doc_id", labels[label_col].cast("int").alias("label")).where("label in (0, 1)")
+             .groupBy("doc_id").agg(F.min("label").alias("label")))
+    zeros, ones = (marks.where(F.col("label") == k).orderBy(F.xxhash64("doc_id")).limit(train_docs // 2) for k in (0, 1))
+    drawn = (docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
+             .select(F.coalesce("text", F.lit("")).alias("text"), "label").toPandas().sort_values(["label", "text"]))
+    texts, labels = drawn.text.tolist(), drawn.label.to_numpy()
     cnn = ByteCnn(2)
     if not len(texts):
         return QualityModel(cnn, np.zeros(4))
@@ -91,16 +95,9 @@ def accepted(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Da
     return rows.mapInArrow(_score(model, docs.columns.index(text_col)), fields).where(F.col("__score") >= ACCEPT).select(*docs.columns)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
-    """Documents with their quality label, without the held-out quarter; and the condition that marks it."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    marks = labels.where(~held_out & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return docs.select("doc_id", "text").join(marks, "doc_id"), held_out
-
-
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the labels of three quarters of the ids."""
-    docs = table(spark, folder, "documents")
-    labelled, held_out = labelled_documents(docs, table(spark, folder, "labels"))
-    scored = score(docs, train(labelled), F.col("doc_id"), held_out.alias("held_out"))
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scored = score(docs, train(docs, labels.where(~held_out)), F.col("doc_id"), held_out.alias("held_out"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
