@@ -13,6 +13,8 @@ import numpy as np
 
 RADII = (1.0, 0.5, 0.25, 0.125)
 PAIRS = 1 << 15
+#: Two nodes with so many pairs of children have them compared by one matrix product.
+DENSE = 512
 
 
 class CoverTree:
@@ -35,14 +37,21 @@ class CoverTree:
         """Splits a group: the first vector left becomes a centre and takes all within ``radius``."""
         if radius == 0.0 or len(group) == 1:
             return [group[k:k + 1] for k in range(len(group))]
-        out = []
-        while len(group):
-            near = self.vectors[group] @ self.vectors[group[0]] >= 1 - radius * radius / 2
-            near[0] = True
-            out.append(group[near])
-            group = group[~near]
+        own = self.vectors[group]
+        near, left, out = own @ own.T >= 1 - radius * radius / 2, np.ones(len(group), bool), []
+        for k in range(len(group)):
+            if left[k]:
+                near[k, k] = True
+                out.append(group[near[k] & left])
+                left &= ~near[k]
         return out
 
+    def nodes(self, level: int, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Centres and covering radii of nodes; below the last level come single vectors."""
+        if level == len(self.levels):
+            return self.vectors[self.leaves[which]], np.zeros(len(which))
+        return self.vectors[self.levels[level][0][which]], self.levels[level][1][which]
+
     def _radii(self, groups: list[np.ndarray]) -> np.ndarray:
         sizes = np.array([len(g) for g in groups])
         members, centres = np.concatenate(groups), np.repeat([g[0] for g in groups], sizes)
@@ -69,23 +78,34 @@ def near_pairs(a: CoverTree, b: CoverTree, least: float) -> Iterator[tuple[np.nd
         if level == len(a.levels):
             i, j = a.leaves[x], b.leaves[y]
             good = np.einsum("ij,ij->i", a.vectors[i], b.vectors[j]) >= least
+            if a is b:
+                good &= i != j
             yield i[good], j[good]
             continue
-        (ca, ra, fa), (cb, rb, fb) = a.levels[level], b.levels[level]
-        good = _distances(a.vectors[ca[x]], b.vectors[cb[y]]) <= limit + ra[x] + rb[y]
-        x, y = x[good], y[good]
+        fa, fb = a.levels[level][2], b.levels[level][2]
         wide, high = fa[x + 1] - fa[x], fb[y + 1] - fb[y]
-        total = np.cumsum(wide * high)
+        dense = wide * high >= DENSE
+        for k in np.flatnonzero(dense):
+            q = np.arange(fb[y[k]], fb[y[k] + 1])
+            step = max(1, 32 * PAIRS // len(q))
+            for at in range(fa[x[k]], fa[x[k] + 1], step):
+                p = np.arange(at, min(at + step, fa[x[k] + 1]))
+                (ca, ra), (cb, rb) = a.nodes(level + 1, p), b.nodes(level + 1, q)
+                reach = limit + ra[:, None] + rb
+                r, c = np.nonzero((ca @ cb.T >= 1 - reach * reach / 2) & ((a is not b) | (p[:, None] <= q)))
+                if len(r):
+                    open_.append((level + 1, p[r], q[c]))
+        x, y, w, h = x[~dense], y[~dense], wide[~dense], high[~dense]
+        total = np.cumsum(w * h)
         at = 0
         while at < len(x):
-            end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + 8 * PAIRS, "right")))
-            w, h = wide[at:end], high[at:end]
-            pair = np.repeat(np.arange(at, end), w * h)
-            within = np.arange(len(pair)) - np.repeat(np.cumsum(w * h) - w * h, w * h)
-            p, q = fa[x[pair]] + within // high[pair], fb[y[pair]] + within % high[pair]
-            if a is b:
-                once = p <= q if level + 1 < len(a.levels) else p < q
-                p, q = p[once], q[once]
-            if len(p):
-                open_.append((level + 1, p, q))
+            end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PAIRS, "right")))
+            size = w[at:end] * h[at:end]
+            pair = np.repeat(np.arange(at, end), size)
+            within = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size)
+            p, q = fa[x[pair]] + within // h[pair], fb[y[pair]] + within % h[pair]
+            (ca, ra), (cb, rb) = a.nodes(level + 1, p), b.nodes(level + 1, q)
+            good = (_distances(ca, cb) <= limit + ra + rb) & ((a is not b) | (p <= q))
+            if good.any():
+                open_.append((level + 1, p[good], q[good]))
             at = end
