@@ -2,83 +2,39 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marthouse.functions.scalar import EARTH_RADIUS_KM, haversine_km
 
-# Largest place list that is inlined into the plan as a literal array.
-MAX_INLINE_PLACES = 5000
-
-
-# Place lists up to this size are unrolled into one generated-code expression.
-MAX_UNROLLED_PLACES = 256
+# Half the diagonal of a one-degree cell at the equator, where it is longest, rounded up.
+CELL_REACH_KM = 80.0
 
 
 def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: str = "lon",
-                  place_cols: tuple[str, ...] = ("id", "city", "timezone"),
-                  out: str = "place", max_places: int = MAX_INLINE_PLACES) -> DataFrame:
+                  place_cols: tuple[str, ...] = ("id", "city", "timezone"), out: str = "place") -> DataFrame:
     """Attach the nearest place (smallest great-circle distance, ties to the smaller id).
 
     ``places`` needs ``lat``, ``lon`` (doubles) and ``place_cols`` whose first
-    column is the tiebreak id.  The place list is size-checked and inlined
-    into the plan, so every point is resolved by a projection: no shuffle of
-    the points, no join.  Short lists become ``least`` over one
-    ``(distance, id, ...)`` struct per place, plain arithmetic inside
-    whole-stage code generation; longer ones an ``array_min`` over a
-    ``transform`` of the literal list.  Points with a NULL coordinate get a
-    NULL place.
+    column is the tiebreak id.  The globe is cut into one-degree cells.  For
+    each cell that holds points, the places that could be nearest to some
+    point in it are listed: those no farther from its centre than the nearest
+    one plus twice the cell's reach.  Points are joined to their cell's short
+    list.  Cells number 64,800 at most, however many points there are.
+    Points with a NULL coordinate get a NULL place, and so do all points when
+    there are no places.
     """
-    rows = places.select("lat", "lon", *place_cols).limit(max_places + 1).collect()
-    if len(rows) > max_places:
-        raise ValueError(f"place list exceeds {max_places} rows; partition it by region first")
-    if not rows:
-        return points.withColumn(out, F.lit(None))
-
-    def candidate(p_lat, p_lon, attrs):
-        return F.struct(haversine_km(F.col(lat), F.col(lon), p_lat, p_lon).alias("distance_km"),
-                        *[a.alias(c) for c, a in zip(place_cols, attrs)])
-
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    if len(rows) <= MAX_UNROLLED_PLACES:
-        # The haversine term a = sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2) orders
-        # places as the distance does, so the nearest place is the one with
-        # the smallest a.  The point's radians and cosine are computed once,
-        # each place's as literals; per place that leaves two sines and a few
-        # products, all inside generated code.  The distance itself is only
-        # computed for the winner.  Places are in tiebreak order and the
-        # first at the minimum wins.
-        ordered = sorted(rows, key=lambda r: (r[place_cols[0]] is None, r[place_cols[0]]))
-        names = [f"_hav{i}" for i in range(len(ordered))]
-        base = points.select("*", F.radians(F.col(lat)).alias("_phi"), F.radians(F.col(lon)).alias("_lam"),
-                             F.cos(F.radians(F.col(lat))).alias("_cos_phi"))
-
-        def term(r):
-            phi2, lam2 = math.radians(float(r["lat"])), math.radians(float(r["lon"]))
-            s_phi = F.sin((F.lit(phi2) - F.col("_phi")) / 2)
-            s_lam = F.sin((F.lit(lam2) - F.col("_lam")) / 2)
-            return s_phi * s_phi + F.col("_cos_phi") * F.lit(math.cos(phi2)) * s_lam * s_lam
-
-        with_a = base.select("*", *[term(r).alias(n) for r, n in zip(ordered, names)])
-        with_min = with_a.withColumn("_hav_min", F.least(*[F.col(n) for n in names]) if len(names) > 1
-                                     else F.col(names[0]))
-        capped = F.when(F.col("_hav_min") > 1.0, F.lit(1.0)).otherwise(F.col("_hav_min"))
-        distance = F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(capped))
-        pick = None
-        for r, n in zip(ordered, names):
-            hit = F.struct(distance.alias("distance_km"), *[F.lit(r[c]).alias(c) for c in place_cols])
-            cond = F.col(n) == F.col("_hav_min")
-            pick = F.when(cond, hit) if pick is None else pick.when(cond, hit)
-        return (with_min.withColumn(out, F.when(located, pick))
-                .drop(*names, "_hav_min", "_phi", "_lam", "_cos_phi"))
-    literal = F.array(*[
-        F.struct(F.lit(r["lat"]).cast("double").alias("lat"), F.lit(r["lon"]).cast("double").alias("lon"),
-                 *[F.lit(r[c]).alias(c) for c in place_cols])
-        for r in rows])
-    best = F.array_min(F.transform(literal, lambda p: candidate(p["lat"], p["lon"], [p[c] for c in place_cols])))
-    return points.withColumn(out, F.when(located, best))
+    located = points.withColumn("_row", F.floor(lat)).withColumn("_col", F.floor(lon))
+    cells = located.select("_row", "_col").where("_row is not null and _col is not null").distinct()
+    place = F.struct(haversine_km(F.col("_row") + 0.5, F.col("_col") + 0.5, F.col("_lat"), F.col("_lon")).alias("off"),
+                     F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), *place_cols)
+    listed = places.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), *place_cols)
+    lists = (cells.join(listed).groupBy("_row", "_col").agg(F.collect_list(place).alias("_all"))
+             .withColumn("_first", F.array_min(F.transform("_all", lambda p: p["off"])))
+             .select("_row", "_col", F.filter("_all", lambda p: p["off"] <= F.col("_first") + 2 * CELL_REACH_KM).alias("_near")))
+    best = F.array_min(F.transform("_near", lambda p: F.struct(
+        haversine_km(F.col(lat), F.col(lon), p["lat"], p["lon"]).alias("distance_km"), *[p[c].alias(c) for c in place_cols])))
+    return located.join(lists, ["_row", "_col"], "left").withColumn(out, best).select(*points.columns, out)
 
 
 def _cells(lat_col: str, lon_col: str, side_km: float):
@@ -119,8 +75,3 @@ def within_km_pairs(points: DataFrame, radius_km: float, id_col: str = "id", gro
     joined = left.join(right, keys, "inner").where(F.col("_l") < F.col("_r"))
     near = joined.where(haversine_km("_llat", "_llon", "_rlat", "_rlon") <= F.lit(radius_km))
     return near.select(F.col("_l").alias("left"), F.col("_r").alias("right")).distinct()
-
-
-def degrees_per_km() -> float:
-    """Degrees of latitude per kilometre on a sphere of radius ``EARTH_RADIUS_KM``."""
-    return 180.0 / (math.pi * EARTH_RADIUS_KM)

@@ -21,8 +21,6 @@ from marthouse.functions.scalar import local_time, parse_ts
 from marthouse.operators.spatial import nearest_place, within_km_pairs
 from marthouse.operators.windows import streaks, symmetric_pairs
 from marthouse.session import shared_dir
-from marthouse.sources.tables import spread_thin_scan
-from marthouse.sinks.tables import write_partitions
 
 MESSAGE_KINDS = ("message_direct", "message_channel")
 NORMALIZED_COLUMNS = ["user_id", "dt", "event_type", "lat", "lon", "channel_id", "message_to"]
@@ -101,7 +99,7 @@ def write_normalized(events: DataFrame, cities: DataFrame, path: str) -> DataFra
     The marts all start from this table, so the raw events are parsed and
     located once per run, and the written table cuts the lineage.
     """
-    table = with_city(normalize_events(spread_thin_scan(events), located_only=False), cities)
+    table = with_city(normalize_events(events, located_only=False), cities)
     table.write.mode("errorifexists").parquet(path)
     return events.sparkSession.read.parquet(path)
 
@@ -234,9 +232,9 @@ def friend_suggestions(normalized: DataFrame, as_of, radius_km: float = 1.0) ->
 def write_snapshot(df: DataFrame, mart_dir: str, snapshot_date) -> DataFrame:
     """Write a mart as the dated snapshot ``date=<snapshot_date>``, replacing that day only."""
     day = snapshot_date if isinstance(snapshot_date, dt.date) else dt.date.fromisoformat(str(snapshot_date)[:10])
-    write_partitions(df.withColumn("date", F.lit(day)), mart_dir, ["date"])
-    spark = df.sparkSession
-    return spark.read.parquet(mart_dir).where(F.col("date") == F.lit(day)).drop("date")
+    folder = f"{mart_dir}/date={day}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def daily_run(spark: SparkSession, events: DataFrame, cities: DataFrame, out_dir: str, end_date,

@@ -88,8 +88,9 @@ def customer_retention(log: DataFrame) -> DataFrame:
 
 
 def _dimension_rows(log: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """One row per id: the largest attribute values seen (an id with two names gives one row)."""
-    return log.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(a).alias(a) for a in attrs])
+    """One row per id: of the attribute values that occur together, the largest (an id with two names gives one row)."""
+    rows = log.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*attrs)).alias("_row"))
+    return rows.select(key, *[F.col(f"_row.{a}").alias(a) for a in attrs])
 
 
 def _append_unseen(spark: SparkSession, path: str, rows: DataFrame, key: str) -> None:

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marthouse.operators.joins import broadcast_if_small
 from marthouse.quality.checks import check_unique
 from marthouse.session import ensure_job_conf, new_run_dir
 from marthouse.sinks.tables import write_clustered
@@ -61,7 +60,7 @@ def stage_rows(spark: SparkSession, source: DataFrame, staging_dir: str, keys: l
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(staging_dir))
-    return spark.read.parquet(staging_dir).select(*columns)
+    return spark.read.schema(batch.schema).parquet(staging_dir).select(*columns)
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema):
@@ -87,7 +86,7 @@ def convert_amounts(tx: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY,
     The rate table holds one row per day and currency pair, so it is
     broadcast after a size check and the transactions are never shuffled.
     """
-    lookup = broadcast_if_small(base_rates(rates, base))
+    lookup = base_rates(rates, base)
     joined = tx.withColumn("day", F.to_date("transaction_dt")).join(lookup, ["day", "currency_code"], "left")
     return joined.select(
         "operation_id", "transaction_dt", "currency_code", "amount",
@@ -182,7 +181,7 @@ def currency_rate_coverage_job(spark: SparkSession, base_dir: str, out_dir: str
 
 def active_accounts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_job_conf(spark)
-    return active_accounts_approx(_tx(spark, base_dir).dropDuplicates(TX_KEY))
+    return active_accounts_approx(_tx(spark, base_dir))
 
 
 def key_uniqueness_check_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ Nothing is overwritten while a plan still reads it.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +20,6 @@ from pyspark.sql.types import StructType
 _POINTER = "_CURRENT"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,12 +27,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
-    local = _local(path)
-    if local is not None:
-        if not os.path.exists(local):
-            return None
-        with open(local, encoding="utf-8") as fh:
-            return fh.read()
     fs, hpath = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -49,26 +34,25 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
+        return reader.readLine() or ""
     finally:
         stream.close()
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    local = _local(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, local)
-        return
+    """Replace a small file as a whole: readers see the old text or the new one, never a part."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    overwrite = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(hpath), overwrite)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -92,8 +76,10 @@ def append_rows(df: DataFrame, path: str) -> None:
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the table's current version, or None if the table is new."""
     text = _read_text(spark, f"{table_dir}/{_POINTER}")
-    if not text:
+    if text is None:
         return None
+    if not text:
+        raise ValueError(f"the pointer file of {table_dir} is empty")
     return f"{table_dir}/{json.loads(text)['version']}"
 
 
@@ -154,7 +140,7 @@ def land_raw(df: DataFrame, key_cols: list[str], ts_col: str | None = None,
     """
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]) if len(key_cols) > 1 \
         else F.col(key_cols[0]).cast("string")
-    out = [key.alias(key_name), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(value_name)]
+    out = [key.alias(key_name), F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias(value_name)]
     if ts_col:
         out.append(F.col(ts_col).alias(ts_name))
     return df.select(*out)
@@ -259,7 +245,7 @@ def write_clustered(df: DataFrame, path: str, table_name: str, day_col: str, buc
     earlier layouts stay readable until dropped.
     """
     version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
-    (df.write.mode("errorifexists").format("parquet").option("path", version)
+    (df.write.mode("overwrite").format("parquet").option("path", version)
      .partitionBy(day_col).bucketBy(buckets, bucket_col).sortBy(sort_col)
      .saveAsTable(table_name))
     return version

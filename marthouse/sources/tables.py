@@ -18,17 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores over all cores.
-
-    A small table stored as one file scans in a single task, which then runs
-    every per-row step alone.  Large inputs have many splits and pass
-    through unchanged, so this never adds a shuffle to them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def scan_days(events: DataFrame, end_date, depth: int, date_col: str = "date") -> DataFrame:
     """Rows filed in the ``depth`` days ending at ``end_date`` inclusive.
 

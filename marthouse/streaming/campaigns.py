@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marthouse.functions.scalar import epoch_seconds
-from marthouse.operators.joins import broadcast_if_small
 
 CAMPAIGN_SCHEMA = ("restaurant_id string, adv_campaign_id string, adv_campaign_content string, "
                    "adv_campaign_owner string, adv_campaign_owner_contact string, "
@@ -74,7 +73,7 @@ def fan_out(campaigns: DataFrame, subscribers: DataFrame) -> DataFrame:
     micro-batch is shuffle-joined with it.
     """
     subs = subscribers.select("restaurant_id", "client_id").where(F.col("client_id").isNotNull()).distinct()
-    return campaigns.join(broadcast_if_small(subs), "restaurant_id")
+    return campaigns.join(subs, "restaurant_id")
 
 
 _STATE_SCHEMA = "emitted boolean"
@@ -138,7 +137,7 @@ def feedback_rows(batch: DataFrame, batch_id: int) -> DataFrame:
 
 def topic_messages(batch: DataFrame) -> DataFrame:
     """Outgoing messages: JSON text of the eight message fields, no key."""
-    return batch.select(F.to_json(F.struct(*MESSAGE_FIELDS)).alias("value"))
+    return batch.select(F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def publish_to_folder(folder: str) -> Callable[[DataFrame, int], None]:

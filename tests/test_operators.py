@@ -95,3 +95,20 @@ def test_clustered_partition_write_keeps_every_row(spark, out_dir):
     write_partitions(df.where(F.col("day") == dt.date(2022, 1, 1)), f"{out_dir}/t", ["day"])
     back = sorted((r["x"], r["day"]) for r in spark.read.parquet(f"{out_dir}/t").collect())
     assert back == sorted(rows, key=lambda r: (r[0], r[1] or dt.date.min))
+
+
+def test_nearest_place_matches_brute_force_at_any_number_of_places(spark):
+    import numpy as np
+    rng = np.random.default_rng(8)
+    points = [(k, float(a), float(b)) for k, (a, b) in enumerate(zip(rng.uniform(-90, 90, 150), rng.uniform(-180, 180, 150)))]
+    pts = spark.createDataFrame([*points, (900, None, 1.0)], "p int, lat double, lon double")
+    for n in (0, 1, 300, 3000):
+        where = np.stack([rng.uniform(-90, 90, n), rng.uniform(-180, 180, n)], axis=1)
+        places = spark.createDataFrame([(k, "c", "UTC", float(a), float(b)) for k, (a, b) in enumerate(where)],
+                                       "id int, city string, timezone string, lat double, lon double")
+        got = {r["p"]: r["place"]["id"] if r["place"] else None for r in nearest_place(pts, places).collect()}
+        assert len(got) == 151 and got[900] is None
+        for p, lat, lon in points:
+            a, b = np.radians([lat, lon]), np.radians(where)
+            term = np.sin((b[:, 0] - a[0]) / 2) ** 2 + np.cos(a[0]) * np.cos(b[:, 0]) * np.sin((b[:, 1] - a[1]) / 2) ** 2
+            assert got[p] == (int(term.argmin()) if n else None)
