@@ -13,15 +13,13 @@ from marthouse.operators.vault import (
     satellite_changes,
 )
 from marthouse.operators.windows import (
-    change_points,
-    changes,
     first_per,
     latest_rows,
     streaks,
     symmetric_pairs,
 )
 
-__all__ = ["approx_quantile_score", "change_points", "changes", "first_per", "global_row_number",
+__all__ = ["approx_quantile_score", "first_per", "global_row_number",
            "hashdiff", "hub_collisions", "hub_rows", "latest_rows", "link_key", "link_rows", "nearest_place",
            "new_hub_rows", "new_link_rows", "quantile_score", "satellite_changes", "streaks", "symmetric_pairs",
            "within_km_pairs"]

@@ -32,31 +32,6 @@ def first_per(df: DataFrame, keys: list[str], order_cols: list[str], latest: boo
         *keys, *[F.col(f"_pick.{c}").alias(c) for c in keep])
 
 
-def changes(df: DataFrame, keys: list[str], value_cols: list[str], order_cols: list) -> DataFrame:
-    """Rows whose values differ from the previous row of the same key (first row excluded).
-
-    Meant for per-key sequences already reduced to a bounded size.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    differs: Column | None = None
-    for c in value_cols:
-        d = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        differs = d if differs is None else (differs | d)
-    first = F.row_number().over(w) == 1
-    return df.where(~first & differs)
-
-
-def change_points(df: DataFrame, keys: list[str], value_cols: list[str], order_cols: list) -> DataFrame:
-    """Rows whose values differ from the previous row of the key, first row included."""
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    differs: Column | None = None
-    for c in value_cols:
-        d = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        differs = d if differs is None else (differs | d)
-    first = F.row_number().over(w) == 1
-    return df.where(first | differs)
-
-
 def streaks(days: DataFrame, keys: list[str], day_col: str = "day") -> DataFrame:
     """Runs of consecutive days per key (gaps and islands).
 

@@ -2,13 +2,11 @@
 
 from marthouse.quality.checks import (
     DataQualityError,
-    check_not_null,
     check_references,
-    check_rules,
     check_schema,
     check_unique,
     fail_on_rows,
 )
 
-__all__ = ["DataQualityError", "check_not_null", "check_references", "check_rules", "check_schema", "check_unique",
+__all__ = ["DataQualityError", "check_references", "check_schema", "check_unique",
            "fail_on_rows"]

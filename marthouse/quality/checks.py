@@ -20,12 +20,6 @@ def missing_values(df: DataFrame, required: list[str]) -> Column:
     return out if out is not None else F.lit(False)
 
 
-def check_not_null(df: DataFrame, required: list[str]):
-    """Split rows into (passing, rejected) on NOT NULL constraints; one pass, no shuffle."""
-    bad = missing_values(df, required)
-    return df.where(~bad), df.where(bad)
-
-
 def check_schema(df: DataFrame, spec: dict[str, tuple], keep: list[str]) -> DataFrame:
     """One row per (row, failed column check): NOT NULL, type and maximum length, all in one pass.
 
@@ -55,12 +49,6 @@ def check_schema(df: DataFrame, spec: dict[str, tuple], keep: list[str]) -> Data
     return df.select(*keep, F.explode(found).alias("f")).select(*keep, "f.column", "f.check")
 
 
-def check_rules(df: DataFrame, rules: dict[str, Column], keep: list[str]) -> DataFrame:
-    """One row per (row, broken rule); a rule evaluating to NULL passes.  All rules in one pass."""
-    broken = F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules.items()])
-    return (df.select(*keep, F.explode(broken).alias("rule")).where(F.col("rule").isNotNull()))
-
-
 def check_unique(df: DataFrame, keys: list[str], count_col: str = "row_count") -> DataFrame:
     """Key values held by more than one row, with their row count (NULL parts compare equal)."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
