@@ -53,7 +53,7 @@ def _predict(model: ByteCnn, names: list[str]):
             known = known if names else pa.array([False] * len(text))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pc.if_else(known, found, "und"), pc.if_else(known, score, 0.0)],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"])
+                names=[*batch.schema.names[:-1], "__lang", "__score"])
     return run
 
 
@@ -64,8 +64,8 @@ def identify(docs: DataFrame, model: ByteCnn, names: list[str], *keep: Column, t
     a text that is null or has no letter.
     """
     rows = docs.select(*keep, docs[text_col].alias("__text"))
-    fields = T.StructType([*rows.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_predict(model, names), fields)
+    fields = T.StructType([*rows.schema.fields[:-1], T.StructField("__lang", T.StringType()), T.StructField("__score", T.DoubleType())])
+    return rows.mapInArrow(_predict(model, names), fields).toDF(*rows.columns[:-1], "lang_pred", "score")
 
 
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:
