@@ -28,6 +28,8 @@ STAGING_DOCS_SCHEMA = "collection string, object_id string, object_value string,
 STAGING_API_SCHEMA = ("collection string, staged_key string, object_id string, object_value string, "
                       "update_ts timestamp_ntz")
 OUTBOX_SCHEMA = "id bigint, event_ts timestamp_ntz, event_type string, event_value string"
+BONUS_USERS_SCHEMA = "id bigint, order_user_id string"
+BONUS_RANKS_SCHEMA = "id bigint, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)"
 TS_CURSOR_SCHEMA = "workflow_key string, last_loaded_ts timestamp_ntz"
 ID_CURSOR_SCHEMA = "workflow_key string, last_loaded_id bigint"
 DAY_CURSOR_SCHEMA = "workflow_key string, last_loaded_day date"
@@ -81,54 +83,69 @@ def stage_delivery_api(spark: SparkSession, source_docs: DataFrame, out_dir: str
     """Land courier and delivery records: couriers by id, deliveries by their order id.
 
     Couriers are read whole (the list is small and refetched every run).
-    Deliveries are read for order times in ``[midnight of the cursor day,
-    midnight of run_day)``; windows overlap and the upsert absorbs it.  The
-    cursor (the run day) is saved after the data write.
+    Deliveries are read for order times in ``[midnight of the latest order
+    day loaded, midnight of run_day)``; windows overlap and the upsert
+    absorbs it.  Records of earlier days that were written since the last
+    run are read too, so late deliveries are not lost.  Both cursors are
+    saved after the data write.
     """
     staging_dir, cursor_dir = f"{out_dir}/stg_delivery_api", f"{out_dir}/cursors_delivery_api"
-    cursors = read_or_empty(spark, cursor_dir, DAY_CURSOR_SCHEMA)
-    start = cursors.where(F.col("workflow_key") == "delivery_api.deliveries").first()
-    start_day = start["last_loaded_day"] if start else None
+    cursors = read_or_empty(spark, cursor_dir, TS_CURSOR_SCHEMA)
+    saved = {r["workflow_key"]: r["last_loaded_ts"] for r in cursors.collect()}
+    last_order, last_update = saved.get("delivery_api.order_ts"), saved.get("delivery_api.update_ts")
     couriers = D.collection(source_docs, "couriers").select(
         F.lit("couriers").alias("collection"), F.col("object_id").alias("staged_key"), "object_id",
-        "object_value", "update_ts")
-    deliveries = D.collection(source_docs, "deliveries")
-    order_ts = parse_ts(F.get_json_object("object_value", "$.order_ts"))
-    if start_day is not None:
-        deliveries = deliveries.where(order_ts >= F.lit(start_day).cast("timestamp_ntz"))
-    if run_day is not None:
-        deliveries = deliveries.where(order_ts < F.lit(run_day).cast("timestamp_ntz"))
-    deliveries = deliveries.select(
+        "object_value", "update_ts", F.lit(None).cast("timestamp_ntz").alias("order_ts"))
+    deliveries = D.collection(source_docs, "deliveries").select(
         F.lit("deliveries").alias("collection"),
         F.get_json_object("object_value", "$.order_id").alias("staged_key"), "object_id",
-        "object_value", "update_ts").where(F.col("staged_key").isNotNull())
+        "object_value", "update_ts", parse_ts(F.get_json_object("object_value", "$.order_ts")).alias("order_ts")
+    ).where(F.col("staged_key").isNotNull())
+    if last_order is not None:
+        window_start = dt.datetime.combine(last_order.date(), dt.time())
+        deliveries = deliveries.where((F.col("order_ts") >= F.lit(window_start)) | (F.col("update_ts") > F.lit(last_update)))
+    if run_day is not None:
+        in_window = F.col("order_ts") < F.lit(run_day).cast("timestamp_ntz")
+        deliveries = deliveries.where(in_window | F.col("order_ts").isNull())
     batch = couriers.unionByName(deliveries).checkpoint(eager=True)
     existing = read_or_empty(spark, staging_dir, STAGING_API_SCHEMA)
     merged = merge_latest(existing, batch, ["collection", "staged_key"], "update_ts")
     table = replace_table(merged, staging_dir)
-    if run_day is not None:
-        saved = spark.createDataFrame([("delivery_api.deliveries", run_day)], DAY_CURSOR_SCHEMA)
-        replace_table(cursors.join(saved.select("workflow_key"), "workflow_key", "left_anti")
-                      .unionByName(saved), cursor_dir)
+    loaded = batch.where(F.col("collection") == "deliveries").select(
+        F.explode(F.create_map(F.lit("order_ts"), "order_ts", F.lit("update_ts"), "update_ts")).alias("cursor", "at"))
+    replace_table(advance_cursor(cursors, loaded, "cursor", "at", "delivery_api."), cursor_dir)
     return table
 
 
-def stage_bonus_outbox(spark: SparkSession, outbox: DataFrame, out_dir: str,
-                       batch_size: int | None = None) -> DataFrame:
-    """Copy outbox events after the saved id cursor, upserted by id; then save the largest id."""
-    staging_dir, cursor_dir = f"{out_dir}/stg_bonus_outbox", f"{out_dir}/cursors_outbox"
+def stage_by_id(spark: SparkSession, source: DataFrame, out_dir: str, name: str, schema: str,
+                batch_size: int | None = None) -> DataFrame:
+    """Copy the rows after the table's saved id cursor, upserted by id; then save the largest id."""
+    staging_dir, cursor_dir = f"{out_dir}/stg_{name}", f"{out_dir}/cursors_{name}"
+    existing = read_or_empty(spark, staging_dir, schema)
     cursors = read_or_empty(spark, cursor_dir, ID_CURSOR_SCHEMA)
-    saved = cursors.where(F.col("workflow_key") == "bonus_outbox").first()
-    last_id = saved["last_loaded_id"] if saved else -1
-    batch = since_id(outbox, "id", last_id, batch_size).select("id", "event_ts", "event_type", "event_value")
-    batch = batch.checkpoint(eager=True)
-    existing = read_or_empty(spark, staging_dir, OUTBOX_SCHEMA)
+    saved = cursors.first()
+    batch = since_id(source, "id", saved["last_loaded_id"] if saved else -1, batch_size)
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in existing.schema]).checkpoint(eager=True)
     table = replace_table(upsert(existing, batch, ["id"]), staging_dir)
-    new_cursors = advance_cursor(cursors, batch.withColumn("_wf", F.lit("bonus_outbox")), "_wf", "id")
-    replace_table(new_cursors, cursor_dir)
+    replace_table(advance_cursor(cursors, batch.withColumn("_wf", F.lit(name)), "_wf", "id"), cursor_dir)
     return table
 
 
+def stage_bonus_outbox(spark: SparkSession, outbox: DataFrame, out_dir: str,
+                       batch_size: int | None = None) -> DataFrame:
+    """Copy new events of the loyalty system."""
+    return stage_by_id(spark, outbox, out_dir, "bonus_outbox", OUTBOX_SCHEMA, batch_size)
+
+
+def stage_bonus_registers(spark: SparkSession, users: DataFrame, ranks: DataFrame, out_dir: str) -> DataFrame:
+    """Copy new users and ranks of the loyalty system; both staging tables as one, told apart by ``table_name``."""
+    staged_users = stage_by_id(spark, users, out_dir, "bonus_users", BONUS_USERS_SCHEMA)
+    staged_ranks = stage_by_id(spark, ranks, out_dir, "bonus_ranks", BONUS_RANKS_SCHEMA)
+    both = staged_users.withColumn("table_name", F.lit("users")).unionByName(
+        staged_ranks.withColumn("table_name", F.lit("ranks")), allowMissingColumns=True)
+    return both.select("table_name", "id", "order_user_id", "name", "bonus_percent", "min_payment_threshold")
+
+
 # ---------------------------------------------------------------- modelled layer
 
 def load_dimensions(spark: SparkSession, docs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
@@ -142,7 +159,11 @@ def load_dimensions(spark: SparkSession, docs: DataFrame, out_dir: str) -> dict[
 
 
 def load_deliveries(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert accepted deliveries by id; append rejects with the failed rule to quarantine."""
+    """Replace the deliveries of ``docs`` by their accepted current versions; quarantine the rejects.
+
+    A delivery accepted earlier leaves the table when its newer version is
+    rejected.  Documents carry their delivery's id as their own.
+    """
     accepted, rejected = M.deliveries_split(docs)
     q_dir, d_dir = f"{out_dir}/quarantine_deliveries", f"{out_dir}/dm_deliveries"
     quarantine = read_or_empty(spark, q_dir, QUARANTINE_SCHEMA)
@@ -150,7 +171,9 @@ def load_deliveries(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataF
                           ["object_id", "update_ts", "failed_rule"], "left_anti")
     replace_table(quarantine.unionByName(fresh.select(*quarantine.columns)), q_dir)
     existing = read_or_empty(spark, d_dir, DELIVERY_SCHEMA)
-    return replace_table(upsert(existing, accepted, ["delivery_id"], ["delivery_ts"]), d_dir)
+    seen = D.collection(docs, "deliveries").select(F.col("object_id").alias("delivery_id")).distinct()
+    untouched = existing.join(seen, "delivery_id", "left_anti").select(*existing.columns)
+    return replace_table(upsert(untouched, accepted, ["delivery_id"], ["delivery_ts"]), d_dir)
 
 
 def load_orders(spark: SparkSession, docs: DataFrame, accepted: DataFrame, out_dir: str) -> DataFrame:
@@ -230,6 +253,12 @@ def settlement_report_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     return refresh_settlement(spark, _outbox(spark, base_dir), _docs(spark, base_dir), out)
 
 
+def order_sales_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose loyalty sales are missing, counted twice or differ from the order."""
+    ensure_job_conf(spark)
+    return M.order_sales_reconciliation(_outbox(spark, base_dir), _docs(spark, base_dir))
+
+
 def courier_ledger_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "courier_ledger")
     docs = _docs(spark, base_dir)
@@ -366,26 +395,55 @@ def refresh_settlement(spark: SparkSession, outbox: DataFrame, docs: DataFrame,
     return table
 
 
+def _touched_months(outbox: DataFrame, docs: DataFrame, after_id: int | None, after_ts) -> list[int]:
+    """Months (``yyyymm``) of orders with newer sales, deliveries or documents (bounded by the calendar, so collected).
+
+    A delivery that moved to another order touches the months of both.
+    """
+    sales = D.bonus_sales(outbox)
+    if after_id is not None:
+        sales = sales.where(F.col("event_id") > F.lit(after_id))
+    newer = docs if after_ts is None else docs.where(F.col("update_ts") > F.lit(after_ts))
+    moved = D.collection(docs, "deliveries").join(D.collection(newer, "deliveries").select("object_id").distinct(),
+                                                  "object_id", "left_semi")
+    touched = (sales.select("order_id")
+               .union(moved.select(F.get_json_object("object_value", "$.order_id")))
+               .union(D.collection(newer, "orders").select("object_id")).distinct())
+    orders = D.current_orders(docs).join(touched, "order_id", "left_semi")
+    months = orders.select((F.year("order_ts") * 100 + F.month("order_ts")).alias("m")).distinct().collect()
+    return [r["m"] for r in months if r["m"] is not None]
+
+
 def refresh_ledger(spark: SparkSession, outbox: DataFrame, docs: DataFrame, accepted: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Recompute ledger months from the last loaded month on; upsert by courier and month.
+    """Recompute ledger months from the last loaded month on, plus months that later records touched.
 
-    Stored rows take their courier's current name, as in the settlement.
+    A recomputed month replaces the stored one whole, so a courier whose
+    deliveries went to another keeps no payout for them.  Stored rows take
+    their courier's current name, as in the settlement.
     """
     l_dir, c_dir = f"{out_dir}/courier_ledger", f"{out_dir}/cursors_ledger"
-    cursors = read_or_empty(spark, c_dir, DAY_CURSOR_SCHEMA)
-    saved = cursors.where(F.col("workflow_key") == "courier_ledger").first()
-    from_month = (saved["last_loaded_day"].year, saved["last_loaded_day"].month) if saved else None
-    rows = M.courier_ledger(outbox, docs, accepted, from_month=from_month).checkpoint(eager=True)
+    e_dir, u_dir = f"{out_dir}/cursors_ledger_events", f"{out_dir}/cursors_ledger_docs"
+    saved = read_or_empty(spark, c_dir, DAY_CURSOR_SCHEMA).first()
+    seen_docs = read_or_empty(spark, u_dir, TS_CURSOR_SCHEMA)
+    from_month, late = None, []
+    if saved:
+        from_month = (saved["last_loaded_day"].year, saved["last_loaded_day"].month)
+        last_docs = seen_docs.first()
+        late = _touched_months(outbox, docs, _event_cursor(spark, e_dir), last_docs["last_loaded_ts"] if last_docs else None)
+    rows = M.courier_ledger(outbox, docs, accepted, from_month=from_month, also_months=late).checkpoint(eager=True)
     existing = read_or_empty(spark, l_dir, LEDGER_SCHEMA)
+    kept = existing.where(~M.in_months("settlement_year", "settlement_month", from_month, late))
     names = D.current_couriers(docs).select("courier_id", F.col("courier_name").alias("_name"))
-    merged = (upsert(existing, rows, ["courier_id", "settlement_year", "settlement_month"])
-              .join(names, "courier_id", "left").withColumn("courier_name", F.col("_name"))
+    merged = (kept.unionByName(rows).join(names, "courier_id", "left").withColumn("courier_name", F.col("_name"))
               .select(*existing.columns))
     table = replace_table(merged, l_dir)
-    latest = rows.agg(F.max(F.make_date("settlement_year", "settlement_month", F.lit(1))).alias("d")).first()["d"]
+    latest = table.agg(F.max(F.make_date("settlement_year", "settlement_month", F.lit(1))).alias("d")).first()["d"]
     if latest is not None:
         replace_table(spark.createDataFrame([("courier_ledger", latest)], DAY_CURSOR_SCHEMA), c_dir)
+    _save_event_cursor(spark, outbox, e_dir, "courier_ledger.events")
+    replace_table(advance_cursor(seen_docs, docs.select(F.lit("docs").alias("w"), "update_ts"), "w", "update_ts",
+                                 "courier_ledger."), u_dir)
     return table
 
 
