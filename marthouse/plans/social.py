@@ -1,7 +1,7 @@
 """Social-network Data Vault: typed staging, hubs, links, satellites and a conversion mart.
 
-Staging validates the raw groups, membership log and messages (and a user
-register when one is supplied), writes the passing rows laid out by day and
+Staging validates the raw groups, membership log, messages and user
+register, writes the passing rows laid out by day and
 key hash and the rejected ones to a quarantine table, and fails the job on
 any inconsistency instead of carrying on.  The vault loads are insert-only:
 each adds unseen keys, new links and changed satellite rows, so a reload
@@ -11,12 +11,15 @@ new keys for collisions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.functions.scalar import hash_key
 from marthouse.operators.vault import (hub_collisions, hub_rows, link_rows, new_hub_rows, new_link_rows,
                                        satellite_changes)
+from marthouse.operators.windows import first_per
 from marthouse.quality.checks import DataQualityError, check_references, fail_on_rows, missing_values
 from marthouse.session import ensure_job_conf, new_run_dir
 from marthouse.sinks.tables import append_rows, cluster_by_partition, read_appended, write_partitions
@@ -26,13 +29,15 @@ LOAD_SRC = "s3"
 # Load time stamped on vault rows by the whole-table jobs.
 VAULT_AS_OF = "2023-01-01 00:00:00"
 
-# Staged tables: mandatory columns, the column giving the day layout, the key.
+# Staged tables: mandatory columns, the column giving the day layout, the key that spreads a day's rows.
 STAGING = {
     "groups": (["id", "admin_id", "group_name", "registration_dt", "is_private"], "registration_dt", "id"),
     "group_log": (["group_id", "user_id", "event", "datetime"], "datetime", "group_id"),
     "dialogs": (["message_id", "message_ts", "message_from", "message_to"], "message_ts", "message_id"),
     "users": (["id"], "registration_dt", "id"),
 }
+# Columns that tell a table's rows apart; rows of the log have no key, so all columns do.
+ROW_KEYS = {"groups": ["id"], "dialogs": ["message_id"], "users": ["id"]}
 STAGING_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 
 _STAMP = "load_dt timestamp_ntz, load_src string"
@@ -61,10 +66,12 @@ VAULT_SCHEMAS = {
 def stage_table(spark: SparkSession, name: str, rows: DataFrame, staging_dir: str) -> dict:
     """Validate and stage one raw table; return its read, loaded and rejected counts.
 
-    Passing rows replace the days they cover, laid out by day and key hash;
-    rejected rows are appended to ``quarantine/<name>`` with the load's
-    count.  Raises if a mandatory column is absent or the written table does
-    not hold exactly the rows that passed.
+    Passing rows are merged into the days they cover, laid out by day and
+    key hash: a stored row stays unless the batch holds it too, so several
+    increments of a day add up and a reload changes nothing.  Rows without a
+    day share one folder.  Rejected rows are appended to
+    ``quarantine/<name>``.  Raises if a mandatory column is absent or the
+    written days do not hold exactly the merged rows.
     """
     mandatory, day_col, key_col = STAGING[name]
     absent = [c for c in mandatory + [day_col] if c not in rows.columns]
@@ -72,21 +79,28 @@ def stage_table(spark: SparkSession, name: str, rows: DataFrame, staging_dir: st
         raise DataQualityError(f"{name}: mandatory columns missing from the source: {absent}")
     bad = missing_values(rows, mandatory)
     # One pass for the counts and the loaded days (bounded by the calendar).
-    counts = rows.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(bad, F.lit(1))).alias("rejected"),
+    counts = rows.agg(F.count(F.lit(1)).alias("read"), F.count_if(bad).alias("rejected"),
+                      F.count_if(~bad & F.col(day_col).isNull()).alias("undated"),
                       F.collect_set(F.when(~bad, F.to_date(day_col))).alias("days")).first()
     passing = rows.where(~bad).withColumn("day", F.to_date(day_col))
+    touched = F.col("day").isin(list(counts["days"])) | (F.lit(counts["undated"] > 0) & F.col("day").isNull())
+    loaded = counts["read"] - counts["rejected"]
     target = f"{staging_dir}/{name}"
-    spread = F.xxhash64(F.col(key_col))
-    laid_out = cluster_by_partition(passing, ["day"], spread=spread).sortWithinPartitions("day", spread)
-    write_partitions(laid_out, target, ["day"], cluster=False)
+    # Checkpointed because the write replaces the files that these rows are read from.
+    stored = read_appended(spark, target, passing.schema).where(touched)
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ROW_KEYS.get(name, rows.columns)]
+    kept = stored.alias("s").join(passing.alias("b"), same, "left_anti").select(*passing.columns).checkpoint(eager=True)
+    if loaded:
+        spread = F.xxhash64(F.col(key_col))
+        laid_out = cluster_by_partition(kept.unionByName(passing), ["day"], spread=spread).sortWithinPartitions("day", spread)
+        write_partitions(laid_out, target, ["day"], cluster=False)
     if counts["rejected"]:
         append_rows(rows.where(bad).withColumn("rejected_reason", F.lit("mandatory value missing")),
                     f"{staging_dir}/quarantine/{name}")
-    loaded = counts["read"] - counts["rejected"]
-    days = list(counts["days"])
-    written = spark.read.parquet(target).where(F.col("day").isin(days)).count() if loaded else 0
-    if written != loaded:
-        raise DataQualityError(f"{name}: {loaded} rows passed but {written} were written")
+    expected = loaded + kept.count()
+    written = read_appended(spark, target, passing.schema).where(touched).count()
+    if written != expected:
+        raise DataQualityError(f"{name}: {expected} rows should be stored but {written} are")
     return {"table_name": name, "rows_read": counts["read"], "rows_loaded": loaded,
             "rows_rejected": counts["rejected"]}
 
@@ -97,8 +111,9 @@ def stage_social(spark: SparkSession, sources: dict[str, DataFrame], staging_dir
     return spark.createDataFrame(report, STAGING_REPORT_SCHEMA)
 
 
-def read_staged(spark: SparkSession, staging_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{staging_dir}/{name}").drop("day")
+def read_staged(spark: SparkSession, staging_dir: str, name: str, like: DataFrame) -> DataFrame:
+    """A staged table; empty, with the columns of ``like``, if no row has passed yet."""
+    return read_appended(spark, f"{staging_dir}/{name}", like.schema)
 
 
 def passing_rows(name: str, rows: DataFrame) -> DataFrame:
@@ -166,7 +181,9 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
     """Append one batch to a vault table by its rule; return the number of rows added.
 
     Hub loads first check the new keys for hash collisions and refuse to
-    load (writing the offending keys to ``_collisions/<table>``) if any.
+    load (writing the offending keys to ``_collisions/<table>``) if any.  A
+    satellite refuses a change that is not later than the key's stored rows,
+    because the latest of them could then not be told.
     """
     kind, batch, keys, attrs = rule
     path = f"{vault_dir}/{name}"
@@ -187,6 +204,8 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
         fresh = new_link_rows(existing, batch, keys, as_of, load_src)
     else:
         fresh = satellite_changes(existing, batch, keys, attrs, as_of, load_src)
+        not_earlier = existing.where(F.col("load_dt") >= F.lit(as_of).cast("timestamp_ntz"))
+        fail_on_rows(fresh.join(not_earlier, keys, "left_semi"), f"{name}: changes must be loaded at a later time than {as_of}")
     # Written in one pass; the added count comes from stored row counts,
     # which Parquet answers from file footers.
     before = existing.count()
@@ -195,11 +214,12 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
 
 
 def load_vault(spark: SparkSession, vault_dir: str, groups: DataFrame, group_log: DataFrame, dialogs: DataFrame,
-               users: DataFrame | None = None, as_of=VAULT_AS_OF, tables: list[str] | None = None) -> DataFrame:
+               users: DataFrame | None = None, as_of=None, tables: list[str] | None = None) -> DataFrame:
     """Load every (or the named) vault table from validated rows; report rows added and stored.
 
-    Log rows naming unknown groups are appended to ``_rejected/group_log``.
+    Rows are stamped with ``as_of``, by default the current time in UTC.  Log rows naming unknown groups are appended to ``_rejected/group_log``.
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rules = batches(groups, group_log, dialogs, users)
     names = tables or list(rules)
     if {"l_user_group_activity", "s_auth_history"} & set(names):
@@ -214,8 +234,11 @@ def load_vault(spark: SparkSession, vault_dir: str, groups: DataFrame, group_log
 
 
 def report_unknown_groups(unknown: DataFrame, vault_dir: str) -> None:
-    """Keep the log rows that name unknown groups (this load's ones) for follow-up."""
-    unknown.write.mode("append").parquet(f"{vault_dir}/_rejected/group_log")
+    """Keep the log rows that name unknown groups for follow-up, each reported once."""
+    path = f"{vault_dir}/_rejected/group_log"
+    reported = read_appended(unknown.sparkSession, path, unknown.schema)
+    same = [F.col(f"u.{c}").eqNullSafe(F.col(f"r.{c}")) for c in unknown.columns]
+    append_rows(unknown.alias("u").join(reported.alias("r"), same, "left_anti"), path)
 
 
 def read_vault(spark: SparkSession, vault_dir: str, name: str) -> DataFrame:
@@ -248,6 +271,22 @@ def group_conversion(h_groups: DataFrame, s_auth_history: DataFrame, l_groups_di
             .orderBy(F.col("group_conversion").desc_nulls_last(), "group_id"))
 
 
+def audience_profile(groups: DataFrame, group_log: DataFrame, users: DataFrame) -> DataFrame:
+    """Current members of every registered group by country: ``group_id, country, members, avg_age``.
+
+    A user's latest log rows in a group decide: any ``leave`` among them ends
+    the membership.  Country names are compared without case and outer
+    spaces; members whose country is unknown form a row of their own.
+    """
+    known, _ = known_group_log(group_log, groups)
+    left = F.coalesce(F.col("event") == "leave", F.lit(False)).alias("left")
+    members = (known.groupBy("group_id", "user_id").agg(F.max(F.struct("datetime", left)).alias("last"))
+               .where(~F.col("last.left")))
+    people = users.select(F.col("id").alias("user_id"), F.lower(F.trim("country")).alias("country"), "age")
+    return (members.join(people, "user_id", "left").groupBy("group_id", "country")
+            .agg(F.count(F.lit(1)).alias("members"), F.avg("age").alias("avg_age")))
+
+
 # ---------------------------------------------------------------- jobs
 #
 # Each job reads the raw tables below ``base_dir``, writes below a fresh run
@@ -256,7 +295,8 @@ def group_conversion(h_groups: DataFrame, s_auth_history: DataFrame, l_groups_di
 def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {"groups": read_table(spark, base_dir, "social_groups"),
             "group_log": read_table(spark, base_dir, "group_log"),
-            "dialogs": read_table(spark, base_dir, "dialogs")}
+            "dialogs": read_table(spark, base_dir, "dialogs"),
+            "users": read_table(spark, base_dir, "social_users")}
 
 
 def _vault_job(spark: SparkSession, base_dir: str, out_dir: str | None, tables: list[str], as_of) -> str:
@@ -264,7 +304,7 @@ def _vault_job(spark: SparkSession, base_dir: str, out_dir: str | None, tables:
     out = out_dir or new_run_dir(spark, "social_vault")
     raw = _raw(spark, base_dir)
     load_vault(spark, out, passing_rows("groups", raw["groups"]), passing_rows("group_log", raw["group_log"]),
-               passing_rows("dialogs", raw["dialogs"]), as_of=as_of, tables=tables)
+               passing_rows("dialogs", raw["dialogs"]), passing_rows("users", raw["users"]), as_of=as_of, tables=tables)
     return out
 
 
@@ -294,7 +334,31 @@ def social_staging_load_job(spark: SparkSession, base_dir: str, out_dir: str | N
     """Stage the raw groups, membership log and messages; one report row per table."""
     ensure_job_conf(spark)
     out = out_dir or new_run_dir(spark, "social_staging")
-    return stage_social(spark, _raw(spark, base_dir), f"{out}/staging")
+    raw = _raw(spark, base_dir)
+    return stage_social(spark, {name: raw[name] for name in ("groups", "group_log", "dialogs")}, f"{out}/staging")
+
+
+def social_vault_load_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=VAULT_AS_OF) -> DataFrame:
+    """Stage all raw social tables and load the whole vault from them; one report row per table."""
+    ensure_job_conf(spark)
+    return stage_and_load(spark, _raw(spark, base_dir), out_dir or new_run_dir(spark, "social_vault"), as_of)
+
+
+def social_users_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=VAULT_AS_OF) -> DataFrame:
+    """Load the user hub with its chat-name and socio-demographic satellites; return each user with the latest of both."""
+    tables = ["h_users", "s_user_chatinfo", "s_user_socdem"]
+    out = _vault_job(spark, base_dir, out_dir, tables, as_of)
+    hub, chat, socdem = [read_vault(spark, out, t) for t in tables]
+    return (hub.join(first_per(chat.drop("load_src"), ["hk_user_id"], ["load_dt"], latest=True).drop("load_dt"), "hk_user_id", "left")
+            .join(first_per(socdem.drop("load_src"), ["hk_user_id"], ["load_dt"], latest=True).drop("load_dt"), "hk_user_id", "left")
+            .select("hk_user_id", "user_id", "registration_dt", "chat_name", "country", "age", "load_dt", "load_src"))
+
+
+def group_audience_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current members of every community by country, with their mean age."""
+    ensure_job_conf(spark)
+    raw = _raw(spark, base_dir)
+    return audience_profile(raw["groups"], raw["group_log"], raw["users"])
 
 
 def group_log_reference_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,10 +375,10 @@ def group_conversion_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return group_conversion(*[read_vault(spark, out, n) for n in needed])
 
 
-def stage_and_load(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str, as_of=VAULT_AS_OF) -> DataFrame:
+def stage_and_load(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str, as_of=None) -> DataFrame:
     """Full run: stage the raw tables, then load the vault from staging; one report row per table."""
     staging = stage_social(spark, sources, f"{out_dir}/staging").withColumn("layer", F.lit("staging"))
-    staged = {name: read_staged(spark, f"{out_dir}/staging", name) for name in sources}
+    staged = {name: read_staged(spark, f"{out_dir}/staging", name, df) for name, df in sources.items()}
     vault = load_vault(spark, f"{out_dir}/vault", staged["groups"], staged["group_log"], staged["dialogs"],
                        staged.get("users"), as_of=as_of)
     return (staging.select("layer", "table_name", F.col("rows_loaded").alias("rows_added"),
@@ -409,6 +473,20 @@ SELECT a.group_id, a.cnt_added_users, s.cnt_users_in_group_with_messages,
 FROM added a LEFT JOIN senders s USING (group_id)
 """
 
+SOCIAL_USERS_SQL = f"""
+SELECT {_hk_sql('id')} AS hk_user_id, id AS user_id, registration_dt, chat_name, country, CAST(age AS INTEGER) AS age, {_STAMP_SQL}
+FROM social_users
+"""
+
+GROUP_AUDIENCE_PROFILE_SQL = """
+WITH last AS (
+  SELECT group_id, user_id, event FROM group_log WHERE group_id IN (SELECT id FROM social_groups)
+  QUALIFY datetime = max(datetime) OVER (PARTITION BY group_id, user_id)),
+member AS (SELECT group_id, user_id FROM last GROUP BY ALL HAVING NOT bool_or(event = 'leave'))
+SELECT group_id, lower(trim(country)) AS country, count(*) AS members, avg(age) AS avg_age
+FROM member LEFT JOIN social_users ON id = user_id GROUP BY ALL
+"""
+
 GROUP_LOG_REFERENCE_CHECK_SQL = """
 SELECT * FROM group_log g
 WHERE g.group_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM social_groups s WHERE s.id = g.group_id)
@@ -468,7 +546,7 @@ def hub_key_collisions(groups: DataFrame, group_log: DataFrame, dialogs: DataFra
 def social_hub_key_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hash-key collisions over every id of the raw social tables."""
     raw = _raw(spark, base_dir)
-    return hub_key_collisions(raw["groups"], raw["group_log"], raw["dialogs"])
+    return hub_key_collisions(raw["groups"], raw["group_log"], raw["dialogs"], raw["users"])
 
 
 SOCIAL_HUB_KEY_COLLISIONS_SQL = f"""
@@ -479,7 +557,8 @@ WITH ids AS (
   UNION SELECT 'h_users', message_to FROM dialogs
   UNION SELECT 'h_users', user_id FROM group_log
   UNION SELECT 'h_users', user_id_from FROM group_log
-  UNION SELECT 'h_users', admin_id FROM social_groups),
+  UNION SELECT 'h_users', admin_id FROM social_groups
+  UNION SELECT 'h_users', id FROM social_users),
 h AS (SELECT hub, k, {_hk_sql('k')} AS hash_key FROM ids WHERE k IS NOT NULL)
 SELECT hub, hash_key, k AS business_key FROM h
 WHERE (hub, hash_key) IN (SELECT hub, hash_key FROM h GROUP BY hub, hash_key HAVING count(*) > 1)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marthouse.functions.scalar import epoch_seconds
+from marthouse.sinks.tables import read_appended
 
 CAMPAIGN_SCHEMA = ("restaurant_id string, adv_campaign_id string, adv_campaign_content string, "
                    "adv_campaign_owner string, adv_campaign_owner_contact string, "
@@ -41,6 +42,7 @@ NOTIFICATION_COLUMNS = CAMPAIGN_FIELDS + ["client_id", "trigger_datetime_created
 # Fields of a published message: the notification without owner and contact.
 MESSAGE_FIELDS = ["restaurant_id", "adv_campaign_id", "adv_campaign_content", "adv_campaign_datetime_start",
                   "adv_campaign_datetime_end", "datetime_created", "client_id", "trigger_datetime_created"]
+FEEDBACK_SCHEMA = f"{CAMPAIGN_SCHEMA}, client_id string, trigger_datetime_created bigint, feedback string, batch_id bigint"
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
                 "timestampType int")
 WATERMARK_DELAY = "10 minutes"
@@ -188,8 +190,8 @@ def run_notifications(spark: SparkSession, messages: DataFrame, subscribers: Dat
 
 
 def read_feedback(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every notification written so far, without the feedback and batch columns."""
-    return spark.read.parquet(f"{out_dir}/subscribers_feedback").select(*NOTIFICATION_COLUMNS)
+    """Every notification written so far, without the feedback and batch columns; none if nothing was sent."""
+    return read_appended(spark, f"{out_dir}/subscribers_feedback", FEEDBACK_SCHEMA).select(*NOTIFICATION_COLUMNS)
 
 
 def topic_stream(spark: SparkSession, folder: str | None = None, kafka_options: dict[str, str] | None = None,

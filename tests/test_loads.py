@@ -169,3 +169,37 @@ def test_social_vault_reload_adds_nothing(spark, small_dir, out_dir):
     assert all(added == stored for added, stored in first.values())
     assert {t: v[1] for t, v in first.items()} == {t: v[1] for t, v in second.items()}
     assert all(added == 0 for added, _ in second.values())
+
+
+LOG_SCHEMA = "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz"
+
+
+def test_increments_of_one_day_add_up_in_social_staging(spark, out_dir):
+    morning = spark.createDataFrame([(1, 5, None, "add", T0), (1, 5, None, "add", T0)], LOG_SCHEMA)
+    evening = spark.createDataFrame([(1, 6, 5, "add", T0 + dt.timedelta(hours=9))], LOG_SCHEMA)
+    for part in (morning, evening, morning):
+        social.stage_table(spark, "group_log", part, out_dir)
+    assert social.read_staged(spark, out_dir, "group_log", morning).count() == 3
+    # Made-up users: one has no registration time.
+    users = spark.createDataFrame([(1, T0), (2, None)], "id bigint, registration_dt timestamp_ntz")
+    for _ in range(2):
+        assert social.stage_table(spark, "users", users, out_dir)["rows_loaded"] == 2
+    assert social.read_staged(spark, out_dir, "users", users).count() == 2
+
+
+def test_satellite_reloads_and_unknown_groups_add_nothing(spark, out_dir):
+    log = spark.createDataFrame([(99, 5, None, "add", T0)], LOG_SCHEMA)
+    dialogs = spark.createDataFrame([], "message_id bigint, message_ts timestamp_ntz, message_from bigint, message_to bigint, "
+                                        "message_group bigint")
+
+    def load(name, **kwargs):
+        groups = spark.createDataFrame([(1, 5, name, T0, True)], "id bigint, admin_id bigint, group_name string, "
+                                                                "registration_dt timestamp_ntz, is_private boolean")
+        social.load_vault(spark, out_dir, groups, log, dialogs, tables=["s_group_name", "s_auth_history"], **kwargs)
+
+    for name in ("b", "a", "a", "a"):
+        load(name)
+    assert social.read_vault(spark, out_dir, "s_group_name").count() == 2
+    assert spark.read.parquet(f"{out_dir}/_rejected/group_log").count() == 1
+    with pytest.raises(DataQualityError):
+        load("c", as_of=T0)
