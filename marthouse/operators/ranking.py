@@ -70,37 +70,32 @@ def quantile_score(df: DataFrame, value_col: str, key_col: str, buckets: int = 5
 
 
 def approx_quantile_score(df: DataFrame, value_col: str, key_col: str, buckets: int = 5,
-                          out_col: str = "score", sample_rows: int = 1_000_000,
-                          seed: int = 17) -> DataFrame:
-    """Equal-count buckets from boundaries estimated on a bounded sample.
-
-    Boundaries are ``(value, key)`` pairs, so ties in the value are split by
-    key exactly as the exact score does, and the score is monotone in the
-    value.  With at most ``sample_rows`` rows the whole frame is the sample
-    and the result is exact; beyond it the boundary positions carry a
-    relative error of about ``1/sqrt(sample_rows)``.  Scoring itself is a
-    projection against ``buckets - 1`` literal boundaries: no shuffle.
+                          out_col: str = "score", accuracy: int = 10_000) -> DataFrame:
+    """Equal-count buckets from approximate boundaries: no sort and no shuffle of the rows.
+
+    A boundary is a value and, among the rows tied at it, a key, both from
+    ``percentile_approx``; each is off by at most ``1/accuracy`` of the rows.
+    Ties are split by key as in the exact score, and the score never falls
+    as the value grows.  Values and keys are numbers, dates or times; a NULL
+    value gets bucket 1.
     """
     total = df.count()
-    if total == 0:
-        return df.withColumn(out_col, F.lit(None).cast("int"))
-    pairs = df.select(F.col(value_col).alias("_v"), F.col(key_col).alias("_k"))
-    sample = pairs if total <= sample_rows else pairs.sample(fraction=sample_rows / total, seed=seed)
-    ranked = global_row_number(sample, [F.col("_v"), F.col("_k")], "_pos")
-    s = ranked.count()
-    q, rem = divmod(s, buckets)
-    cut_positions, pos = [], 0
-    for b in range(buckets - 1):
-        pos += q + (1 if b < rem else 0)
-        cut_positions.append(pos)
-    cuts = {r["_pos"]: (r["_v"], r["_k"]) for r in
-            ranked.where(F.col("_pos").isin(cut_positions)).collect()}
-    vtype, ktype = df.schema[value_col].dataType, df.schema[key_col].dataType
-    row = F.struct(F.col(value_col).alias("v"), F.col(key_col).alias("k"))
+    q, rem = divmod(total, buckets)
+    cuts = [c for c in (b * q + min(b, rem) for b in range(1, buckets)) if 0 < c < total]
+    if not cuts:
+        return df.withColumn(out_col, F.lit(1))
+    value, key = F.col(value_col), F.col(key_col)
+    bounds = df.agg(F.percentile_approx(value, [(c - 0.5) / total for c in cuts], accuracy).alias("v")).first()["v"]
+    if bounds is None:
+        return df.withColumn(out_col, F.lit(1))
+    bounds = [F.lit(v).cast(df.schema[value_col].dataType) for v in bounds]
+    sizes = df.agg(*[F.count_if(value < v) for v in bounds], *[F.count_if(value == v) for v in bounds]).first()
+    # The share of the tied rows that still belongs below the boundary.
+    shares = [(c - below - 0.5) / tied if tied else 0.0 for c, below, tied in zip(cuts, sizes, sizes[len(cuts):])]
+    keys = df.agg(*[F.percentile_approx(F.when(value == v, key), min(max(share, 0.0), 1.0), accuracy)
+                    for v, share in zip(bounds, shares)]).first()
     score = F.lit(1)
-    for p in cut_positions:
-        if p in cuts and p > 0:
-            v, k = cuts[p]
-            bound = F.struct(F.lit(v).cast(vtype).alias("v"), F.lit(k).cast(ktype).alias("k"))
-            score = score + F.when(row > bound, 1).otherwise(0)
-    return df.withColumn(out_col, score.cast("int"))
+    for v, k, share in zip(bounds, keys, shares):
+        tie_above = F.lit(True) if share < 0 or k is None else key > F.lit(k).cast(df.schema[key_col].dataType)
+        score = score + F.when((value > v) | ((value == v) & tie_above), 1).otherwise(0)
+    return df.withColumn(out_col, score)

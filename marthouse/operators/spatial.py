@@ -9,6 +9,8 @@ from marthouse.functions.scalar import EARTH_RADIUS_KM, haversine_km
 
 # Half the diagonal of a one-degree cell at the equator, where it is longest, rounded up.
 CELL_REACH_KM = 80.0
+# Points of one grid cell that are compared in one piece.
+CELL_BLOCK = 1000
 
 
 def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -52,8 +54,9 @@ def within_km_pairs(points: DataFrame, radius_km: float, id_col: str = "id", gro
     Points are binned into cubic cells over Earth-centred x, y, z with side
     equal to the radius.  A chord is never longer than its arc, so partners
     lie in one of the 27 neighbouring cells; the join is an equi-join on
-    ``(group, cell)`` and only near pairs are ever formed.  No special case
-    is needed at the poles or the date line.  With ``group_col`` pairs must
+    ``(group, cell)`` and only near pairs are ever formed.  A crowded cell is
+    split into blocks, which spread over the tasks.  No special case is
+    needed at the poles or the date line.  With ``group_col`` pairs must
     share a group; a pair found in several groups appears once.
     """
     side = max(radius_km, 1e-6)
@@ -72,6 +75,9 @@ def within_km_pairs(points: DataFrame, radius_km: float, id_col: str = "id", gro
     right = base.select(*( [group_col] if group_col else []), F.col("_id").alias("_r"),
                         F.col("_lat").alias("_rlat"), F.col("_lon").alias("_rlon"), "_cx", "_cy", "_cz")
     keys = ([group_col] if group_col else []) + ["_cx", "_cy", "_cz"]
-    joined = left.join(right, keys, "inner").where(F.col("_l") < F.col("_r"))
+    blocks = right.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / CELL_BLOCK).alias("_blocks"))
+    left = left.join(blocks, keys).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+    right = right.join(blocks, keys).withColumn("_block", F.pmod(F.xxhash64("_r"), "_blocks"))
+    joined = left.drop("_blocks").join(right.drop("_blocks"), [*keys, "_block"], "inner").where(F.col("_l") < F.col("_r"))
     near = joined.where(haversine_km("_llat", "_llon", "_rlat", "_rlon") <= F.lit(radius_km))
     return near.select(F.col("_l").alias("left"), F.col("_r").alias("right")).distinct()

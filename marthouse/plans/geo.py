@@ -199,13 +199,13 @@ def last_position(normalized: DataFrame) -> DataFrame:
                                                                              "timezone")])
 
 
-def contacts(normalized: DataFrame) -> DataFrame:
-    """Unordered pairs with a direct message in either direction, located or not."""
-    direct = normalized.where(F.col("event_type") == "message_direct")
-    return symmetric_pairs(direct, "user_id", "message_to", "user_left", "user_right")
+def contacts(events: DataFrame) -> DataFrame:
+    """Unordered pairs with a direct message in either direction, whether its time and place are known or not."""
+    direct = events.where(F.col("event_type") == "message").select("event.message_from", "event.message_to")
+    return symmetric_pairs(direct, "message_from", "message_to", "user_left", "user_right")
 
 
-def friend_suggestions(normalized: DataFrame, as_of, radius_km: float = 1.0) -> DataFrame:
+def friend_suggestions(normalized: DataFrame, events: DataFrame, as_of, radius_km: float = 1.0) -> DataFrame:
     """Pairs sharing a located channel subscription, never in direct contact, last seen within the radius.
 
     Candidates come from an equi-join on (channel, grid cell) of the users'
@@ -222,7 +222,7 @@ def friend_suggestions(normalized: DataFrame, as_of, radius_km: float = 1.0) ->
     subscribers = subs.join(positions.select("user_id", "lat", "lon"), "user_id")
     near = within_km_pairs(subscribers, radius_km, id_col="user_id", group_col="channel_id")
     pairs = (near.select(F.col("left").alias("user_left"), F.col("right").alias("user_right"))
-             .join(contacts(normalized), ["user_left", "user_right"], "left_anti"))
+             .join(contacts(events), ["user_left", "user_right"], "left_anti"))
     stamp = F.lit(as_of).cast("timestamp_ntz")
     return (pairs.join(positions.select(F.col("user_id").alias("user_left"), "timezone"), "user_left")
             .select("user_left", "user_right", stamp.alias("processed_dttm"),
@@ -253,7 +253,7 @@ def daily_run(spark: SparkSession, events: DataFrame, cities: DataFrame, out_dir
     return {
         "users_geo_mart": write_snapshot(users_geo_mart(normalized), f"{out_dir}/users_geo_mart", end),
         "zones_mart": write_snapshot(zones_mart(normalized), f"{out_dir}/zones_mart", end),
-        "friend_suggestions": write_snapshot(friend_suggestions(normalized, stamp), f"{out_dir}/friend_suggestions",
+        "friend_suggestions": write_snapshot(friend_suggestions(normalized, window, stamp), f"{out_dir}/friend_suggestions",
                                              end),
     }
 
@@ -308,7 +308,8 @@ def zones_mart_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def friend_suggestions_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            as_of: str = AS_OF) -> DataFrame:
     normalized, out = _normalized_job(spark, base_dir, out_dir, "friend_suggestions")
-    return write_snapshot(friend_suggestions(normalized, as_of), f"{out}/friend_suggestions", as_of[:10])
+    events, _ = _inputs(spark, base_dir)
+    return write_snapshot(friend_suggestions(normalized, events, as_of), f"{out}/friend_suggestions", as_of[:10])
 
 
 def geo_last_position_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -472,8 +473,9 @@ subs AS (SELECT DISTINCT user_id, channel_id FROM located
          WHERE event_type = 'subscriptions' AND channel_id IS NOT NULL),
 pairs AS (SELECT DISTINCT a.user_id AS l, b.user_id AS r FROM subs a JOIN subs b
           ON a.channel_id = b.channel_id AND a.user_id < b.user_id),
-contacts AS (SELECT DISTINCT least(user_id, message_to) AS l, greatest(user_id, message_to) AS r FROM norm
-             WHERE event_type = 'message_direct' AND user_id <> message_to)
+contacts AS (SELECT DISTINCT least(event.message_from, event.message_to) AS l,
+                    greatest(event.message_from, event.message_to) AS r
+             FROM geo_events WHERE event_type = 'message' AND event.message_from <> event.message_to)
 SELECT p.l AS user_left, p.r AS user_right, TIMESTAMP '{AS_OF}' AS processed_dttm, pl.timezone AS zone_id,
        timezone(pl.timezone, timezone('UTC', TIMESTAMP '{AS_OF}')) AS local_time
 FROM pairs p JOIN pos pl ON pl.user_id = p.l JOIN pos pr ON pr.user_id = p.r

@@ -14,7 +14,7 @@ and the file sink's commit log:
   ``dropDuplicates`` on (table, key) keeps each key's first appearance in
   the state store, so replays add nothing;
 * satellites: per (satellite, key) the state holds the latest attribute
-  hash; ``applyInPandasWithState`` walks the key's rows of the micro-batch in
+  hash and message time, so an older message sent again is skipped; ``applyInPandasWithState`` walks the key's rows of the micro-batch in
   message order and emits the rows that change it;
 * product events: one event per message and product, written as JSON
   records to the counters' input topic.
@@ -124,24 +124,27 @@ def satellite_rows(orders: DataFrame) -> DataFrame:
     )
     sats = (orders.select("offset", "partition", F.col("update_ts").alias("effective_ts"), F.explode(rows).alias("s"))
             .select("offset", "partition", "effective_ts", "s.*").where(F.col("business_key").isNotNull()))
-    return sats.withColumn("hashdiff", hashdiff("name", "login", "cost", "payment", "status"))
+    return (sats.withColumn("hashdiff", hashdiff("name", "login", "cost", "payment", "status"))
+            .withColumn("sent_us", F.unix_micros(F.col("effective_ts").cast("timestamp"))))
 
 
 _SAT_OUTPUT = ("satellite string, business_key string, effective_ts timestamp_ntz, name string, login string, "
                "cost decimal(19,5), payment decimal(19,5), status string, hashdiff string")
-_SAT_STATE = "hashdiff string"
+_SAT_STATE = "hashdiff string, sent_us bigint"
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Rows of one satellite key whose attributes differ from the previous row (state seeds the first)."""
-    frames = [b for b in batches if not b.empty]
+    seen_hash, seen_us = state.get if state.exists else (None, None)
+    frames = [b if seen_us is None else b[b["sent_us"] >= seen_us] for b in batches]
+    frames = [b for b in frames if not b.empty]
     if not frames:
         return
     rows = pd.concat(frames, ignore_index=True).sort_values(["effective_ts", "offset", "partition"], kind="stable")
     previous = rows["hashdiff"].shift(1)
-    previous.iloc[0] = state.get[0] if state.exists else None
+    previous.iloc[0] = seen_hash
     changed = rows[rows["hashdiff"] != previous]
-    state.update((rows["hashdiff"].iloc[-1],))
+    state.update((rows["hashdiff"].iloc[-1], int(rows["sent_us"].iloc[-1])))
     if not changed.empty:
         yield changed[["satellite", "business_key", "effective_ts", "name", "login", "cost", "payment", "status",
                        "hashdiff"]]
@@ -153,6 +156,30 @@ def satellite_changes(orders: DataFrame) -> DataFrame:
             .applyInPandasWithState(_changes, _SAT_OUTPUT, _SAT_STATE, "append", GroupStateTimeout.NoTimeout))
 
 
+def orders_as_of(orders: DataFrame, as_of) -> DataFrame:
+    """Every order as it stood at a past moment, from the decoded messages sent by then.
+
+    User, amounts and status come from the order's latest message, its date
+    from the first.  ``status_since`` is the time from which on the status
+    stayed the same; ``products`` counts the distinct products of all its
+    messages.  Later messages and replayed ones change nothing.
+    """
+    sent = orders.where(F.col("update_ts") <= F.lit(as_of).cast("timestamp_ntz"))
+    latest = sent.groupBy("order_id").agg(
+        F.min(F.struct("update_ts", "order_dt")).alias("first"),
+        F.max(F.struct("update_ts", "user_id", "cost", "payment", "status")).alias("last"))
+    statuses = sent.select("order_id", "update_ts", "status").join(
+        latest.select("order_id", F.col("last.status").alias("current")), "order_id")
+    changed = (statuses.where(~F.col("status").eqNullSafe(F.col("current")))
+               .groupBy("order_id").agg(F.max("update_ts").alias("changed")))
+    since = (sent.join(changed, "order_id", "left").where("changed is null or update_ts > changed")
+             .groupBy("order_id").agg(F.min("update_ts").alias("status_since")))
+    products = (sent.select("order_id", F.explode_outer("products.id").alias("product"))
+                .groupBy("order_id").agg(F.count_distinct("product").alias("products")))
+    return latest.join(since, "order_id").join(products, "order_id").select(
+        "order_id", "first.order_dt", "last.user_id", "last.cost", "last.payment", "last.status", "status_since", "products")
+
+
 def product_events(orders: DataFrame) -> DataFrame:
     """One event per message and product: the order, its user and the product with its category."""
     return (orders.select("order_id", "user_id", "update_ts", F.explode("products").alias("p"))

@@ -11,11 +11,11 @@ from marthouse.plans import transactions as TX
 from marthouse.sources.tables import read_table
 
 
-def test_sampled_quintiles_are_monotone_and_balanced(spark):
+def test_approximate_quintiles_are_monotone_and_balanced(spark):
     rnd = random.Random(5)
     rows = [(rnd.randint(0, 300), i) for i in range(20000)]
     df = spark.createDataFrame(rows, "v int, k int")
-    scored = approx_quantile_score(df, "v", "k", 5, sample_rows=2000)
+    scored = approx_quantile_score(df, "v", "k", 5, accuracy=200)
     got = sorted(((r["v"], r["k"], r["score"]) for r in scored.collect()))
     scores = [s for _, _, s in got]
     assert scores == sorted(scores)  # monotone in (value, key)

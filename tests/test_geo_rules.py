@@ -47,3 +47,31 @@ def test_home_city_and_travel_example(spark):
     normalized = geo.with_city(geo.normalize_events(spark.createDataFrame(rows, SCHEMA), located_only=False), cities)
     r = geo.users_geo_mart(normalized).first()
     assert (r["act_city"], r["home_city"], r["travel_count"], r["travel_array"]) == ("C", "B", 2, ["B", "C"])
+
+
+def test_no_suggestion_after_a_message_without_a_time(spark):
+    # Made-up users 1 to 3 in one place with a common channel; 1 wrote to 2 at an unreadable time.
+    cities = spark.createDataFrame([(1, "A", "0,0", "0,0", "UTC")], "id int, city string, lat string, lng string, timezone string")
+    rows = [((None, None, None, None, "2022-05-01 12:00:00", str(u), None, 7), "subscription", 0.0, 0.0, D) for u in (1, 2, 3)]
+    rows.append(((1, 2, None, "not a time", None, None, None, None), "message", 0.0, 0.0, D))
+    events = spark.createDataFrame(rows, SCHEMA)
+    normalized = geo.with_city(geo.normalize_events(events, located_only=False), cities)
+    got = sorted((r["user_left"], r["user_right"]) for r in geo.friend_suggestions(normalized, events, "2022-06-01").collect())
+    assert got == [(1, 3), (2, 3)]
+
+
+def test_marts_without_rows_are_empty_snapshots(spark, out_dir):
+    cities = spark.createDataFrame([], "id int, city string, lat string, lng string, timezone string")
+    marts = geo.daily_run(spark, spark.createDataFrame([], SCHEMA), cities, out_dir, D, 3)
+    assert {name: mart.count() for name, mart in marts.items()} == {"users_geo_mart": 0, "zones_mart": 0, "friend_suggestions": 0}
+
+
+def test_pairs_in_a_crowded_cell(spark, monkeypatch):
+    from marthouse.operators import spatial
+    monkeypatch.setattr(spatial, "CELL_BLOCK", 7)
+    places = [(i, 10 + (i % 20) * 0.0005, 20 + (i // 20) * 0.0005) for i in range(200)]
+    points = spark.createDataFrame(places, "id int, lat double, lon double")
+    got = {tuple(r) for r in spatial.within_km_pairs(points, 0.2).collect()}
+    a, b = points.toDF("a", "alat", "alon"), points.toDF("b", "blat", "blon")
+    want = a.join(b, a.a < b.b).where(spatial.haversine_km("alat", "alon", "blat", "blon") <= 0.2).select("a", "b")
+    assert got == {tuple(r) for r in want.collect()} and got

@@ -94,3 +94,22 @@ def test_order_vault_and_counters_survive_replays(spark, out_dir):
     names = sorted(r["name"] for r in O.read_satellites(spark, out).where(F.col("business_key") == "x")
                    .where(F.col("satellite") == "s_product_names").collect())
     assert names == ["green tea", "tea"]
+
+
+def test_orders_as_of_a_past_moment(spark):
+    # A made-up order whose status goes A, A, B, A, with the second message sent again later.
+    def at(hour):
+        return dt.datetime(2022, 5, 1, hour)
+    rows = [(h, s, [(p,)]) for h, s, p in [(1, "A", "x"), (2, "A", "y"), (3, "B", "x"), (4, "A", "x"), (2, "A", "y"), (9, "C", "z")]]
+    orders = spark.createDataFrame([("o", at(h), at(0), "u", h, h, s, p) for h, s, p in rows],
+                                   "order_id string, update_ts timestamp_ntz, order_dt timestamp_ntz, user_id string, cost int, "
+                                   "payment int, status string, products array<struct<id:string>>")
+    r = O.orders_as_of(orders, at(5)).collect()
+    assert [(x["status"], x["status_since"], x["cost"], x["products"]) for x in r] == [("A", at(4), 4, 2)]
+
+
+def test_no_running_campaign_gives_no_notifications(spark, out_dir):
+    subs = spark.createDataFrame([(1, "c1", "r1")], "id bigint, client_id string, restaurant_id string")
+    _records(spark, [(0, _campaign("r1", "old", 1, end=AS_OF - 1))]).write.parquet(f"{out_dir}/topic")
+    C.run_notifications(spark, C.topic_stream(spark, f"{out_dir}/topic"), subs, f"{out_dir}/out", f"{out_dir}/ck", as_of=AS_OF)
+    assert C.read_feedback(spark, f"{out_dir}/out").count() == 0
