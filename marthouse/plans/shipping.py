@@ -121,7 +121,6 @@ def load_shipping(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFram
     stable and the other tables are recomputed whole from the log.
     """
     ensure_job_conf(spark)
-    log = log.checkpoint(eager=True)
     rates = _dimension(spark, country_rates(log), ["shipping_country", "shipping_country_base_rate"],
                        f"{out_dir}/shipping_country_rates",
                        "id bigint, shipping_country string, shipping_country_base_rate decimal(14,2)")

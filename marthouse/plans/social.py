@@ -367,12 +367,18 @@ def group_log_reference_check_job(spark: SparkSession, base_dir: str) -> DataFra
     return check_references(raw["group_log"], raw["groups"], ["group_id"], ["id"])
 
 
-def group_conversion_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         as_of=VAULT_AS_OF) -> DataFrame:
-    """Load the vault tables the mart needs, then report conversion for the ten oldest groups."""
-    needed = ["h_groups", "s_auth_history", "l_groups_dialogs", "l_user_message"]
-    out = _vault_job(spark, base_dir, out_dir, needed, as_of)
-    return group_conversion(*[read_vault(spark, out, n) for n in needed])
+def group_conversion_job(spark: SparkSession, base_dir: str, oldest: int = 10) -> DataFrame:
+    """Conversion of the oldest groups, from vault rows of these groups alone: nothing else is hashed or written."""
+    ensure_job_conf(spark)
+    raw = {name: passing_rows(name, df) for name, df in _raw(spark, base_dir).items()}
+    ids = (raw["groups"].groupBy("id").agg(F.min("registration_dt").alias("since")).orderBy("since", "id")
+           .limit(oldest).select("id"))
+    groups = raw["groups"].join(ids, "id", "left_semi")
+    log = raw["group_log"].join(ids, F.col("group_id") == F.col("id"), "left_semi")
+    dialogs = raw["dialogs"].join(ids, F.col("message_group") == F.col("id"), "left_semi")
+    rules = batches(groups, log, dialogs)
+    return group_conversion(*[rules[name][1] for name in ("h_groups", "s_auth_history", "l_groups_dialogs", "l_user_message")],
+                            oldest=oldest)
 
 
 def stage_and_load(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str, as_of=None) -> DataFrame:

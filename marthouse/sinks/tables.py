@@ -242,10 +242,13 @@ def write_clustered(df: DataFrame, path: str, table_name: str, day_col: str, buc
     bucket column read one bucket file per day; sorted files give tight
     Parquet min/max statistics on ``sort_col``.  Each rewrite goes to a new
     version folder below ``path`` (returned), registered as ``table_name``;
-    earlier layouts stay readable until dropped.
+    earlier layouts stay readable until dropped.  Rows are first gathered by
+    day and bucket, so that each pair gets one file, or a few if it is large.
     """
     version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
-    (df.write.mode("overwrite").format("parquet").option("path", version)
+    gathered = (df.withColumn("_bucket", F.pmod(F.hash(bucket_col), F.lit(buckets)))
+                .hint("rebalance", day_col, "_bucket").drop("_bucket"))
+    (gathered.write.mode("overwrite").format("parquet").option("path", version)
      .partitionBy(day_col).bucketBy(buckets, bucket_col).sortBy(sort_col)
      .saveAsTable(table_name))
     return version

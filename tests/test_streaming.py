@@ -113,3 +113,16 @@ def test_no_running_campaign_gives_no_notifications(spark, out_dir):
     _records(spark, [(0, _campaign("r1", "old", 1, end=AS_OF - 1))]).write.parquet(f"{out_dir}/topic")
     C.run_notifications(spark, C.topic_stream(spark, f"{out_dir}/topic"), subs, f"{out_dir}/out", f"{out_dir}/ck", as_of=AS_OF)
     assert C.read_feedback(spark, f"{out_dir}/out").count() == 0
+
+
+def test_satellite_skips_an_older_message_sent_again(spark, out_dir):
+    # A made-up order that changes its status; its first message comes again after a restart.
+    def message(status, hour):
+        return json.dumps({"object_id": "o", "object_type": "order", "sent_dttm": f"2022-05-01 0{hour}:00:00",
+                           "payload": {"id": "o", "date": "2022-05-01 00:00:00", "status": status}})
+    for rows in ([(0, message("open", 1)), (1, message("closed", 2))], [(2, message("open", 1))]):
+        _records(spark, rows).coalesce(1).write.mode("append").parquet(f"{out_dir}/topic")
+        O.run_all(spark, C.topic_stream(spark, f"{out_dir}/topic"), f"{out_dir}/out", f"{out_dir}/ck",
+                  queries=("satellites",), counters=False)
+    statuses = O.read_satellites(spark, f"{out_dir}/out").where("satellite = 's_order_status'")
+    assert sorted(r["status"] for r in statuses.collect()) == ["closed", "open"]
