@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marthouse.llm.copies import copies_in_batch, own_number
 from marthouse.llm.repeated_text import cut_ranges, merged_ranges
 from marthouse.llm.shingles import mix, powers
 from marthouse.llm.storage import table
@@ -58,7 +59,7 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
         for row, data, offsets in text_blocks(batch.column(1), 1 << 20):
             ends = chunk_ends(data, offsets)
             if not len(ends):
@@ -71,9 +72,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.cumsum(numbers[data] * up[:len(data)], out=sums[1:])
                 digests.append(mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)).view(np.int64))
             text = np.searchsorted(offsets, starts, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests[0]), pa.array(digests[1]), pa.array(ids[row + text]), pa.array(starts - offsets[text]),
-                 pa.array(ends - offsets[text])], names=["d1", "d2", "doc_id", "start", "end"])
+            found.append((*digests, ids[row + text], starts - offsets[text], ends - offsets[text]))
+        if found:
+            d1, d2, doc, start, end = (np.concatenate(x) for x in zip(*found))
+            copy = copies_in_batch((d1, d2), doc, start)
+            d1 = np.where(copy, own_number(doc, start), d1)
+            yield pa.RecordBatch.from_arrays([pa.array(d1), pa.array(d2, mask=copy), pa.array(doc), pa.array(start), pa.array(end)],
+                                             names=["d1", "d2", "doc_id", "start", "end"])
 
 
 def repeated_chunks(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -87,7 +92,7 @@ def repeated_chunks(docs: DataFrame, least: int = LEAST) -> DataFrame:
     found = texts.mapInArrow(_chunks, "d1 long, d2 long, doc_id long, start long, end long")
     same = Window.partitionBy("d1", "d2").orderBy("doc_id", "start")
     again = (found.withColumn("head", F.first(F.struct("doc_id", "start")).over(same))
-             .where(F.col("head") != F.struct("doc_id", "start")).select("doc_id", "start", "end"))
+             .where(F.col("d2").isNull() | (F.col("head") != F.struct("doc_id", "start"))).select("doc_id", "start", "end"))
     return merged_ranges(again, least)
 
 

@@ -6,7 +6,8 @@
 2. A neighbourhood whose bytes are the same as an earlier one's is repeated as a whole; one of each
    such class goes on.
 3. The neighbourhoods that differ but share a hash (where a repeated passage begins, ends or was
-   edited) are brought together and their suffixes are sorted blockwise (``suffixes``).
+   edited) are brought together and their suffixes are sorted blockwise (``suffixes``).  Where very
+   many texts share a passage, these are dealt to the tasks window by window.
 4. Repeated windows are merged into maximal ranges for each document.
 """
 
@@ -16,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marthouse.llm.copies import copies_in_batch, own_number
 from marthouse.llm.shingles import mix, powers
 from marthouse.llm.storage import table, written
 from marthouse.llm.suffixes import repeated
@@ -27,6 +30,10 @@ from marthouse.llm.texts import text_blocks
 LENGTH, GRAM = 100, 32
 #: Bytes of neighbourhoods whose suffixes are sorted together.
 SORT_BYTES = 4 << 20
+#: Bytes of differing neighbourhoods under one hash from which they are dealt to many tasks window by window.
+CROWDED_BYTES = 16 << 20
+#: Crowded neighbourhoods that are cut into windows together.
+SPREAD_ROWS = 1024
 _byte = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)
 
 
@@ -71,15 +78,46 @@ def _neighbourhoods(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
 
 
 def _cut(length: int):
+    """Neighbourhoods of each text; the digest is null where an earlier one of the same batch is equal."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
             for row, data, offsets in text_blocks(batch.column(1), 1 << 20):
                 if len(data) >= length:
                     key, digest, text, first, last, periodic = _neighbourhoods(data, offsets, length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(ids[row + text]),
-                         pa.array(first << 32 | (last - first) << 1 | periodic)], names=["h", "digest", "doc_id", "span"])
+                    found.append((key.view(np.int64), digest.view(np.int64), ids[row + text], first << 32 | (last - first) << 1 | periodic))
+            if found:
+                key, digest, doc, span = (np.concatenate(x) for x in zip(*found))
+                copy = copies_in_batch((key, digest), doc, span)
+                key = np.where(copy, own_number(doc, span), key)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(digest, mask=copy), pa.array(doc), pa.array(span)],
+                                                 names=["h", "digest", "doc_id", "span"])
+    return run
+
+
+def _spread(length: int):
+    """Cuts crowded neighbourhoods into their windows and deals these by content, one row for each.
+
+    A window that equals an earlier one of the same batch is settled: it goes on without its bytes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            crowded = batch.column("crowded")
+            yield batch.filter(pc.invert(crowded)).select(["h", "doc_id", "first", "part"])
+            many = batch.filter(crowded).sort_by([("doc_id", "ascending"), ("first", "ascending")])
+            for at in range(0, len(many), SPREAD_ROWS):
+                some = many.slice(at, SPREAD_ROWS)
+                views = [np.lib.stride_tricks.sliding_window_view(np.frombuffer(x, np.uint8), length) for x in some.column("part").to_pylist()]
+                sizes = np.array([len(v) for v in views])
+                ids = np.repeat(some.column("doc_id").to_numpy(), sizes)
+                first = np.repeat(some.column("first").to_numpy() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                windows = np.concatenate(views).view(f"V{length}").ravel()
+                _, head, same = np.unique(windows, return_index=True, return_inverse=True)
+                copy = head[same] != np.arange(len(windows))
+                parts = pa.array([None if c else w.tobytes() for c, w in zip(copy.tolist(), windows)], pa.binary())
+                by_content = (np.frombuffer(windows.tobytes(), np.uint8).reshape(-1, length) * powers(length)[0][:length]).sum(axis=1, dtype=np.uint64)
+                key = np.where(copy, own_number(ids, first), mix(by_content).view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids), pa.array(first), parts], names=["h", "doc_id", "first", "part"])
     return run
 
 
@@ -106,6 +144,11 @@ def _sort_blocks(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
+            settled = pc.is_null(batch.column("part"))
+            if pc.any(settled).as_py():
+                ids, first = (batch.filter(settled).column(c) for c in ("doc_id", "first"))
+                yield pa.RecordBatch.from_arrays([ids, first, pc.add(first, length)], names=["doc_id", "start", "end"])
+                batch = batch.filter(pc.invert(settled))
             keys = batch.column("h").to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)] if len(keys) else []
             if held and len(keys) and size >= SORT_BYTES and held[-1].column("h")[-1].as_py() != keys[0]:
@@ -144,13 +187,18 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     judged = written(
         runs.withColumn("head", F.first(F.struct("doc_id", "span")).over(same))
         .withColumn("mixed", F.min("digest").over(group) != F.max("digest").over(group))
-        .withColumn("copy", F.col("head") != F.struct("doc_id", "span"))
+        .withColumn("copy", F.col("digest").isNull() | (F.col("head") != F.struct("doc_id", "span")))
         .where("copy or mixed or span % 2 = 1")
         .select("h", "doc_id", "copy", F.shiftright("span", 32).alias("first"),
                 F.expr("shiftright(span & 4294967295, 1)").alias("more")), "neighbourhoods")
-    parts = (judged.where("not copy").distinct().join(texts, "doc_id")
-             .select("h", "doc_id", "first", F.expr(f"substring(cast(text as binary), cast(first + 1 as int), cast(more + {length} as int))").alias("part")))
-    sorted_ = (parts.repartition("h").sortWithinPartitions("h")
+    unsettled = judged.where("not copy").select("h", "doc_id", "first", "more").distinct()
+    crowded = written(unsettled.groupBy("h").agg(F.sum(F.col("more") + length).alias("bytes"))
+                      .where(F.col("bytes") >= CROWDED_BYTES).select("h", F.lit(True).alias("crowded")), "crowded")
+    parts = (unsettled.join(crowded, "h", "left").join(texts, "doc_id")
+             .select("h", "doc_id", "first", F.coalesce("crowded", F.lit(False)).alias("crowded"),
+                     F.expr(f"substring(cast(text as binary), cast(first + 1 as int), cast(more + {length} as int))").alias("part")))
+    sorted_ = (parts.mapInArrow(_spread(length), "h long, doc_id long, first long, part binary")
+               .repartition("h").sortWithinPartitions("h")
                .mapInArrow(_sort_blocks(length), "doc_id long, start long, end long"))
     ranges = judged.where("copy").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end"))
     return merged_ranges(ranges.union(sorted_))

@@ -237,3 +237,15 @@ def test_stages_keep_columns_and_clean_documents(spark, small_dir):
         assert kept.columns == given.columns and kept.count() > 0.7 * docs.count()
         docs = kept
     assert set(given.columns) < set(corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).columns)
+
+
+def test_crowded_passages_are_dealt_by_window(spark, docs, monkeypatch):
+    rng = random.Random(8)
+    passage = " ".join(words(rng, 50))
+    rows = [(k, f"{' '.join(words(rng, 30))} {'ab'[k % 2]} {passage} {' '.join(words(rng, 30))}") for k in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    plain = [sorted(repeated_text.repeated_ranges(x).collect()) for x in (texts, docs)]
+    monkeypatch.setattr(repeated_text, "CROWDED_BYTES", 500)
+    monkeypatch.setattr(repeated_text, "SPREAD_ROWS", 7)
+    assert [sorted(repeated_text.repeated_ranges(x).collect()) for x in (texts, docs)] == plain
+    assert len(plain[0]) == 299
