@@ -5,10 +5,10 @@ topic, partition, offset, timestamp, timestampType``).  Each micro-batch
 decodes them, keeps the campaigns running at the batch's clock, fans them
 out to the restaurant's subscribers and emits each notification once:
 
-* ``notification_stream`` keeps, per notification key, whether it was
-  already emitted in the streaming state store (``applyInPandasWithState``)
-  and emits the row of the key's smallest offset; the state is
-  checkpointed, so a restart neither repeats nor loses notifications.
+* ``notification_stream`` takes each campaign's first message of the
+  micro-batch, fans it out and drops the notifications whose key was emitted
+  before (``dropDuplicates``); that state is checkpointed, so a restart
+  neither repeats nor loses notifications.
 * ``windowed_notification_stream`` uses ``dropDuplicatesWithinWatermark``
   on the publish time: a key is forgotten once the watermark (ten minutes
   behind the latest publish time) passes it, so the state stays bounded.
@@ -71,55 +71,33 @@ def active_campaigns(messages: DataFrame, clock: Column) -> DataFrame:
 def fan_out(campaigns: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Every running campaign joined to each subscriber of its restaurant (repeated subscribers once).
 
-    The subscriber list is broadcast only after a size check; otherwise the
-    micro-batch is shuffle-joined with it.
+    Spark chooses the join of every micro-batch by the size of the subscriber list.
     """
     subs = subscribers.select("restaurant_id", "client_id").where(F.col("client_id").isNotNull()).distinct()
     return campaigns.join(subs, "restaurant_id")
 
 
-_STATE_SCHEMA = "emitted boolean"
-_STATE_OUTPUT = ("restaurant_id string, adv_campaign_id string, adv_campaign_content string, client_id string, "
-                 "adv_campaign_owner string, adv_campaign_owner_contact string, adv_campaign_datetime_start bigint, "
-                 "adv_campaign_datetime_end bigint, datetime_created bigint, trigger_datetime_created bigint")
-
-
-def _emit_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per notification key: emit the smallest-offset row the first time the key is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values(["offset", "partition"], kind="stable").iloc[[0]]
-        if best is None or (row["offset"].iloc[0], row["partition"].iloc[0]) < (best["offset"].iloc[0],
-                                                                              best["partition"].iloc[0]):
-            best = row
-    if best is None:
-        return
-    state.update((True,))
-    yield best[["restaurant_id", "adv_campaign_id", "adv_campaign_content", "client_id", "adv_campaign_owner",
-                "adv_campaign_owner_contact", "adv_campaign_datetime_start", "adv_campaign_datetime_end",
-                "datetime_created", "trigger_datetime_created"]]
+def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The message with the smallest offset among a campaign's messages of one micro-batch; keeps no state."""
+    firsts = [pdf.sort_values(["offset", "partition"], kind="stable").iloc[[0]] for pdf in batches if len(pdf)]
+    if firsts:
+        yield pd.concat(firsts).sort_values(["offset", "partition"], kind="stable").iloc[[0]][CAMPAIGN_FIELDS]
 
 
 def notification_stream(messages: DataFrame, subscribers: DataFrame, as_of: int | None = None) -> DataFrame:
     """Streaming notifications, each key emitted once from its smallest offset.
 
-    The state holds one flag per emitted key; the grouping is a hash
-    shuffle on the key, so even the busiest restaurant's notifications
-    spread over all state partitions.
+    Repeated messages of a campaign are reduced to the first one before the
+    fan-out, where there are few rows.  The notifications themselves stay in
+    Spark: ``dropDuplicates`` keeps the emitted keys in its state store,
+    spread by a hash of the whole key.
     """
     clock = batch_clock(as_of)
-    candidates = fan_out(active_campaigns(messages, clock), subscribers) \
-        .withColumn("trigger_datetime_created", clock)
-    return (candidates.groupBy(*NOTIFICATION_KEY)
-            .applyInPandasWithState(_emit_once, _STATE_OUTPUT, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout)
-            .select(*NOTIFICATION_COLUMNS))
+    firsts = (active_campaigns(messages, clock).select("offset", "partition", *CAMPAIGN_FIELDS)
+              .groupBy(*[c for c in NOTIFICATION_KEY if c != "client_id"])
+              .applyInPandasWithState(_first_message, CAMPAIGN_SCHEMA, "unused boolean", "append", GroupStateTimeout.NoTimeout))
+    return (fan_out(firsts, subscribers).dropDuplicates(NOTIFICATION_KEY)
+            .withColumn("trigger_datetime_created", clock).select(*NOTIFICATION_COLUMNS))
 
 
 def windowed_notification_stream(messages: DataFrame, subscribers: DataFrame, as_of: int | None = None,
