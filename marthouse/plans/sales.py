@@ -3,9 +3,9 @@
 Input: an order-log increment ``date_time, customer_id, first_name,
 last_name, city_id, city_name, item_id, item_name, quantity,
 payment_amount[, status]``.  A missing ``status`` column defaults to
-``shipped``.  Loading stages the increment into the accumulated log (day
-partitions of the increment replace the stored ones), appends unseen item,
-city and customer ids to their dimensions, overwrites the sales fact for
+``shipped``.  Loading adds the increment to the accumulated log (its days
+replace earlier loads of the same days), appends unseen item, city and
+customer ids to their dimensions, overwrites the sales fact for
 the loaded days and recomputes retention for the weeks those days touch.
 Loading day by day, in any order and with repeats, equals one full load.
 """
@@ -13,13 +13,14 @@ Loading day by day, in any order and with repeats, equals one full load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.operators.windows import first_per
 from marthouse.session import ensure_job_conf
-from marthouse.sinks.tables import write_partitions
+from marthouse.sinks.tables import append_rows, read_appended, write_partitions
 
 SHIPPED, REFUNDED = "shipped", "refunded"
 LOG_COLUMNS = ["date_time", "customer_id", "first_name", "last_name", "city_id", "city_name", "item_id",
@@ -108,32 +109,48 @@ def _read_or_none(spark: SparkSession, path: str):
         raise
 
 
+LOADS_SCHEMA = "day date, load string, number long"
 STAR_PARTS = ("dimensions", "fact", "retention")
 
 
-def _day_filter(days: list) -> F.Column:
-    """Partition filter for the given days; a NULL entry selects the partition of undated rows."""
-    dated = [d for d in days if d is not None]
-    cond = F.col("day").isin(dated)
-    return (cond | F.col("day").isNull()) if len(dated) < len(days) else cond
+def _week_of(day):
+    """The Monday of a day's ISO week."""
+    return None if day is None else day - dt.timedelta(days=day.isoweekday() - 1)
 
 
-def stage_increment(spark: SparkSession, increment: DataFrame, star_dir: str) -> list:
-    """Write the increment into the accumulated log, replacing its days; return those days.
+def stage_increment(spark: SparkSession, increment: DataFrame, star_dir: str) -> tuple[DataFrame, list]:
+    """Add the increment to the log; return its stored rows and their days.
 
+    Every load has its own folder, split by ISO week, as weeks are what gets
+    recomputed.  Nothing stored is rewritten: the list of loads says which load
+    holds a day's current rows, and a load counts once it is in that list.
     The days are collected to the driver: their number is bounded by the
     calendar, not by the data.
     """
-    batch = prepare_increment(increment).select(*LOG_COLUMNS).withColumn("day", F.to_date("date_time"))
-    loaded = [r["day"] for r in batch.select("day").distinct().collect()]
-    if loaded:
-        write_partitions(batch, f"{star_dir}/stg_user_order_log", ["day"])
-    return loaded
-
-
-def read_log_days(spark: SparkSession, star_dir: str, days: list) -> DataFrame:
-    """The accumulated log restricted (by partition pruning) to the given days."""
-    return spark.read.parquet(f"{star_dir}/stg_user_order_log").where(_day_filter(days))
+    load = f"load-{uuid.uuid4().hex}"
+    batch = prepare_increment(increment).select(*LOG_COLUMNS).withColumn("week", F.to_date(F.date_trunc("week", "date_time")))
+    folder = f"{star_dir}/stg_user_order_log/load={load}"
+    write_partitions(batch, folder, ["week"])
+    staged = read_appended(spark, folder, batch.schema)
+    days = [r["day"] for r in staged.select(F.to_date("date_time").alias("day")).distinct().collect()]
+    if days:
+        earlier = read_appended(spark, f"{star_dir}/stg_user_order_loads", LOADS_SCHEMA).agg(F.max("number")).first()[0]
+        append_rows(spark.createDataFrame([(d, load, (earlier or 0) + 1) for d in days], LOADS_SCHEMA).coalesce(1),
+                    f"{star_dir}/stg_user_order_loads")
+    return staged, days
+
+
+def read_log_weeks(spark: SparkSession, star_dir: str, days: list) -> DataFrame:
+    """The current log rows of the ISO weeks that contain ``days``; a NULL day stands for undated rows."""
+    weeks = {_week_of(d) for d in days}
+    current = (read_appended(spark, f"{star_dir}/stg_user_order_loads", LOADS_SCHEMA)
+               .groupBy("day").agg(F.max_by("load", "number").alias("load")).collect())
+    current = [(r["day"], r["load"]) for r in current if _week_of(r["day"]) in weeks]
+    valid = spark.createDataFrame(current, "valid_day date, valid_load string")
+    in_weeks = F.col("week").isin([w for w in weeks if w is not None]) | (F.lit(None in weeks) & F.col("week").isNull())
+    log = (spark.read.parquet(f"{star_dir}/stg_user_order_log")
+           .where(in_weeks & F.col("load").isin(sorted({load for _, load in current}))))
+    return log.join(valid, (F.col("load") == F.col("valid_load")) & F.to_date("date_time").eqNullSafe(F.col("valid_day")), "left_semi")
 
 
 def refresh_dimensions(spark: SparkSession, staged: DataFrame, star_dir: str) -> None:
@@ -151,28 +168,21 @@ def refresh_fact(staged: DataFrame, star_dir: str) -> None:
 
 
 def refresh_retention(spark: SparkSession, star_dir: str, days: list) -> None:
-    """Recompute the ISO weeks that contain ``days`` from the accumulated log and overwrite them.
-
-    The weeks are expanded to their days, a static filter on the log's
-    partition column, so only those day folders are read.
-    """
-    week_days = sorted({d - dt.timedelta(days=d.isoweekday() - 1) + dt.timedelta(days=i)
-                        for d in days if d is not None for i in range(7)})
-    touched = read_log_days(spark, star_dir, week_days + ([None] if None in days else []))
+    """Recompute the ISO weeks that contain ``days`` from the log and overwrite them."""
+    touched = read_log_weeks(spark, star_dir, days)
     write_partitions(customer_retention(touched), f"{star_dir}/f_customer_retention", ["period_year", "period_id"])
 
 
 def load_increment(spark: SparkSession, increment: DataFrame, star_dir: str, parts=STAR_PARTS) -> None:
     """Stage one order-log increment and refresh dimensions, fact days and retention weeks.
 
-    Reading the staged days back from the log cuts the lineage for the loads
+    Reading the staged rows back from the log cuts the lineage for the loads
     that follow and pins the increment if the source changes meanwhile.
     """
     ensure_job_conf(spark)
-    loaded = stage_increment(spark, increment, star_dir)
+    staged, loaded = stage_increment(spark, increment, star_dir)
     if not loaded:
         return
-    staged = read_log_days(spark, star_dir, loaded)
     if "dimensions" in parts:
         refresh_dimensions(spark, staged, star_dir)
     if "fact" in parts:

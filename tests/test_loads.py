@@ -115,6 +115,17 @@ def _log(spark, rows):
         "item_id int, item_name string, quantity bigint, payment_amount decimal(10,2), status string")
 
 
+def test_corrected_sales_day_replaces_the_earlier_load(spark, out_dir):
+    # Made-up sales: day 1 is sent again with another amount, day 0 of the same week stays.
+    undated = _log(spark, [(0, 5, 7, "9.00", "shipped")]).withColumn("date_time", F.lit(None).cast("timestamp"))
+    first = _log(spark, [(0, 1, 7, "10.00", "shipped"), (1, 2, 7, "5.00", "shipped")]).unionByName(undated)
+    sales.load_increment(spark, first, out_dir)
+    sales.load_increment(spark, _log(spark, [(1, 2, 7, "6.00", "shipped")]), out_dir)
+    sales.load_increment(spark, undated, out_dir)
+    assert sorted(r["payment_amount"] for r in sales.read_fact(spark, out_dir).collect()) == [6, 9, 10]
+    assert sorted(r["new_customers_revenue"] for r in sales.read_retention(spark, out_dir).collect()) == [9, 16]
+
+
 def test_sales_day_by_day_equals_one_load(spark, out_dir):
     # Two weeks of made-up sales: repeats, a refund, a NULL amount and a NULL status.
     rows = [(0, 1, 7, "10.00", "shipped"), (0, 1, 7, "10.00", "shipped"), (1, 2, 7, "5.00", "refunded"),
