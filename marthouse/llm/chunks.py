@@ -22,6 +22,8 @@ from marthouse.llm.storage import table
 from marthouse.llm.texts import text_blocks
 
 RADIUS = 20
+#: Bytes before a cut that decide on it: hashes of ``RADIUS`` places, each over 16 bytes.
+REACH = RADIUS + 15
 #: Repeated chunks in a row are removed from this many bytes on; shorter ones may be common phrases.
 LEAST = 64
 _gear = np.random.default_rng(5).integers(1, 2**16, 256, np.uint16)
@@ -46,14 +48,21 @@ def _rolling_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Ends of all chunks of a block of texts; the end of a text always ends a chunk."""
+    """Ends of all chunks of a block of texts; the end of a text always ends a chunk.
+
+    Other cuts need all bytes that decide on them in one text, so equal texts are cut alike
+    whatever texts are beside them.
+    """
     n = len(data)
     ends = offsets[1:]
     if n > 2 * RADIUS:
         low = _rolling_min(gear := gear_hashes(data), RADIUS)
         middle = gear[RADIUS:n - RADIUS]
         cut = (middle < low[:len(middle)]) & (middle <= low[RADIUS + 1:RADIUS + 1 + len(middle)])
-        ends = np.concatenate([ends, np.flatnonzero(cut) + RADIUS + 1])
+        at = np.flatnonzero(cut) + RADIUS
+        text = np.searchsorted(offsets, at, "right") - 1
+        inside = (at - REACH >= offsets[text]) & (at + RADIUS < offsets[text + 1])
+        ends = np.concatenate([ends, at[inside] + 1])
     return np.unique(ends[ends > 0])
 
 

@@ -116,6 +116,17 @@ def test_repeated_chunks_find_shared_passages_only(docs, none):
     assert chunks.repeated_chunks(none).count() == 0
 
 
+def test_copies_are_removed_whole_beside_any_texts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, n)) for n in range(15, 75)]
+    others = [" ".join(words(rng, 30)) for _ in texts]
+    copies = [t for pair in zip(rng.sample(texts, len(texts)), others) for t in pair]
+    rows = list(enumerate(texts + copies))
+    found = {r.doc_id: [tuple(s) for s in r.spans]
+             for r in chunks.repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert found == {k: [(0, len(t.encode()))] for k, t in rows[len(texts):] if t in texts}
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 16))
