@@ -222,6 +222,20 @@ def test_licences_by_notice(spark, none):
     assert licenses.licence_notices(none).count() == 0
 
 
+def test_every_wording_names_its_own_licence(spark):
+    notices = [(name, t) for name, texts in licenses.NOTICES.items() for t in ([texts] if isinstance(texts, str) else texts)]
+    usual = [("MIT", "Licensed under the MIT License"), ("MIT", "SPDX-License-Identifier: MIT"), ("ISC", "under the ISC licence"),
+             ("GPL-2.0", "licensed under the GNU General Public License, version 2"), ("MPL-2.0", "Licensed under the MPL 2.0"),
+             ("GPL-2.0 header", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+                 General Public License as published by the Free Software Foundation; either version 2 of the License"""),
+             ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    rows = list(enumerate(notices + usual))
+    texts = spark.createDataFrame([(k, f"Some words. {t}, and more") for k, (_, t) in rows], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.licence_notices(texts).collect()}
+    both = {"Apache-2.0 header": ["Apache-2.0", "Apache-2.0 header"]}
+    assert found == {k: both.get(name, [name]) for k, (name, _) in rows}
+
+
 def test_models_on_held_out_documents(spark, data_root):
     small_dir = f"{data_root}/sf0.01"
     langs = language.languages_job(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id")
