@@ -7,26 +7,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marthouse.llm.byte_cnn import ByteCnn, log_chances, sample_windows, window_logits
 from marthouse.llm.storage import table
 
-#: Bound of the training sample, in documents; every document is scored.
-TRAIN_DOCS = 2000
+#: Bound of the training sample, in documents of each language; every document is scored.
+TRAIN_DOCS = 500
 
 
 def train(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[ByteCnn, list[str]]:
-    """Fits the network on about ``train_docs`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
+    """Fits the network on up to ``train_docs`` documents of each language in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    The sample is drawn by a hash of the id before any text is read.  Rows without a language or text
-    are passed over.  Without any usable row the model knows no language.
+    Rare languages are thus known however large the corpus is, and the sample grows with the number of
+    languages only.  It is drawn by a hash of the id before any text is read.  Rows without an id, a
+    language or text are passed over.  Without any usable row the model knows no language.
     """
-    drawn = labelled.where("lang is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(train_docs)
-    rows = (labelled.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
-            .where("lang is not null and length(text) > 0").select("text", "lang").toPandas().sort_values(["lang", "text"]))
+    usable = labelled.where("doc_id is not null and lang is not null and length(text) > 0")
+    by_lang = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = (labelled.where("doc_id is not null and lang is not null").select("doc_id", "lang").distinct()
+             .withColumn("place", F.row_number().over(by_lang)).where(F.col("place") <= train_docs).drop("place"))
+    rows = usable.join(F.broadcast(drawn), ["doc_id", "lang"]).select("text", "lang").toPandas().sort_values(["lang", "text"])
     names = sorted(rows.lang.unique())
     model = ByteCnn(max(1, len(names)))
     if names:

@@ -244,6 +244,12 @@ def test_models_on_held_out_documents(spark, data_root):
     assert marks.where("held_out").selectExpr("avg(int(quality = predicted))").first()[0] > 0.9
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language.ByteCnn, "fit", lambda *_: None)  # only the drawn languages matter here
+    rows = [(k, f"some words {k}", "fi" if k in (700, 1400) else "en") for k in range(2000)]
+    assert language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)[1] == ["en", "fi"]
+
+
 def test_models_take_odd_and_empty_tables(docs, none):
     model, names = language.train(docs.where("lang = 'en'"))
     found = language.identify(docs, model, names, docs.doc_id, docs.score).collect()
