@@ -4,24 +4,28 @@ Every job reads the raw tables from a folder, writes its tables below an
 output folder (a fresh run folder under the session's shared folder when
 none is given) and returns the table it produced.
 
-Load protocol (no transactions on Parquet): data first, cursor last.  A
-job interrupted between the two repeats its increment on restart; every
-merge is an upsert or insert-if-absent, so the repeat changes nothing.
+Staging, orders, sales and reports are tables in key buckets with a change
+feed (``sinks.keyed``).  How far a table's sources are read is saved with the
+table's own load, so an interrupted job repeats its increment on restart and
+nothing is counted twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.functions.scalar import parse_ts
+from marthouse.operators.windows import first_per
 from marthouse.plans import delivery as M
 from marthouse.plans import documents as D
 from marthouse.session import ensure_job_conf, new_run_dir
-from marthouse.sinks.tables import (advance_cursor, assign_keys, merge_latest, read_or_empty, replace_table,
-                                    upsert)
+from marthouse.sinks.keyed import KeyedTable, matching
+from marthouse.sinks.tables import advance_cursor, assign_keys, read_or_empty, replace_table
 from marthouse.sources.tables import docs_since, read_table, since_id
 
 STAGING_DOCS_SCHEMA = "collection string, object_id string, object_value string, update_ts timestamp_ntz"
@@ -31,8 +35,6 @@ OUTBOX_SCHEMA = "id bigint, event_ts timestamp_ntz, event_type string, event_val
 BONUS_USERS_SCHEMA = "id bigint, order_user_id string"
 BONUS_RANKS_SCHEMA = "id bigint, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)"
 TS_CURSOR_SCHEMA = "workflow_key string, last_loaded_ts timestamp_ntz"
-ID_CURSOR_SCHEMA = "workflow_key string, last_loaded_id bigint"
-DAY_CURSOR_SCHEMA = "workflow_key string, last_loaded_day date"
 FACT_SCHEMA = ("event_id bigint, item_position int, order_id string, product_id string, count int, "
                "price decimal(14,2), total_sum decimal(14,2), bonus_payment decimal(14,2), "
                "bonus_grant decimal(14,2)")
@@ -41,8 +43,10 @@ DELIVERY_SCHEMA = ("delivery_id string, order_id string, courier_id string, addr
                    "tip_sum decimal(14,2)")
 QUARANTINE_SCHEMA = "object_id string, update_ts timestamp_ntz, object_value string, failed_rule string"
 ORDERS_DIM_SCHEMA = ("order_key string, order_status string, restaurant_id string, user_id string, "
-                     "ts timestamp_ntz, courier_id string, rate int, tip_sum decimal(14,2)")
+                     "ts timestamp_ntz, courier_id string, rate int, tip_sum decimal(14,2), sold_items bigint, "
+                     "sold_total decimal(30,8), sold_bonus_payment decimal(30,8), sold_bonus_grant decimal(30,8)")
 ORDER_SYSTEM = ("restaurants", "users", "orders")
+DELIVERY_SYSTEM = ("couriers", "deliveries")
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -53,94 +57,72 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 # ---------------------------------------------------------------- staging
 
 def stage_order_system(spark: SparkSession, source_docs: DataFrame, out_dir: str,
-                       collections=ORDER_SYSTEM) -> DataFrame:
-    """Land order-system documents: one current version per (collection, object_id).
+                       collections=ORDER_SYSTEM) -> KeyedTable:
+    """Land documents by their own id: one current version per (collection, object_id).
 
-    Reads rows newer than each collection's saved cursor (all rows on the
-    first run), upserts them by update time, writes the table, then saves
-    the cursors.  Returns the staging table.
+    Reads the rows newer than each collection's mark (all rows on the first
+    run) and keeps the later version of each document.
     """
-    staging_dir, cursor_dir = f"{out_dir}/stg_order_system", f"{out_dir}/cursors_order_system"
-    cursors = read_or_empty(spark, cursor_dir, TS_CURSOR_SCHEMA)
-    src = source_docs.where(F.col("collection").isin(list(collections)))
-    bounds = cursors.select(F.regexp_replace("workflow_key", r"^source_docs\.", "").alias("collection"),
-                            "last_loaded_ts")
-    # The cursor table has one row per collection: a broadcast of bounded size.
-    batch = (src.join(F.broadcast(bounds), "collection", "left")
-             .where(F.col("last_loaded_ts").isNull() | (F.col("update_ts") > F.col("last_loaded_ts")))
-             .drop("last_loaded_ts")).select("collection", "object_id", "object_value", "update_ts")
-    batch = batch.checkpoint(eager=True)
-    existing = read_or_empty(spark, staging_dir, STAGING_DOCS_SCHEMA)
-    merged = merge_latest(existing, batch, ["collection", "object_id"], "update_ts")
-    table = replace_table(merged, staging_dir)
-    new_cursors = advance_cursor(cursors, batch, "collection", "update_ts", "source_docs.")
-    replace_table(new_cursors, cursor_dir)
+    table = KeyedTable(spark, f"{out_dir}/stg_order_system", STAGING_DOCS_SCHEMA, ["collection", "object_id"])
+    fresh = [(F.col("collection") == c) & (F.col("update_ts") > F.lit(table.marks[c]).cast("timestamp_ntz")) if c in table.marks
+             else F.col("collection") == c for c in collections]
+    batch = source_docs.where(reduce(Column.__or__, fresh))
+    last = batch.groupBy("collection").agg(F.max("update_ts").alias("last")).collect()
+    table.merge(batch, newer="update_ts", marks={r["collection"]: r["last"].isoformat() for r in last})
     return table
 
 
 def stage_delivery_api(spark: SparkSession, source_docs: DataFrame, out_dir: str,
-                       run_day: dt.date | None = None) -> DataFrame:
+                       run_day: dt.date | None = None) -> KeyedTable:
     """Land courier and delivery records: couriers by id, deliveries by their order id.
 
     Couriers are read whole (the list is small and refetched every run).
     Deliveries are read for order times in ``[midnight of the latest order
-    day loaded, midnight of run_day)``; windows overlap and the upsert
+    day loaded, midnight of run_day)``; windows overlap and the merge
     absorbs it.  Records of earlier days that were written since the last
-    run are read too, so late deliveries are not lost.  Both cursors are
-    saved after the data write.
+    run are read too, so late deliveries are not lost.
     """
-    staging_dir, cursor_dir = f"{out_dir}/stg_delivery_api", f"{out_dir}/cursors_delivery_api"
-    cursors = read_or_empty(spark, cursor_dir, TS_CURSOR_SCHEMA)
-    saved = {r["workflow_key"]: r["last_loaded_ts"] for r in cursors.collect()}
-    last_order, last_update = saved.get("delivery_api.order_ts"), saved.get("delivery_api.update_ts")
+    table = KeyedTable(spark, f"{out_dir}/stg_delivery_api", STAGING_API_SCHEMA, ["collection", "staged_key"])
     couriers = D.collection(source_docs, "couriers").select(
-        F.lit("couriers").alias("collection"), F.col("object_id").alias("staged_key"), "object_id",
-        "object_value", "update_ts", F.lit(None).cast("timestamp_ntz").alias("order_ts"))
+        F.lit("couriers").alias("collection"), F.col("object_id").alias("staged_key"), "object_id", "object_value", "update_ts")
     deliveries = D.collection(source_docs, "deliveries").select(
         F.lit("deliveries").alias("collection"),
         F.get_json_object("object_value", "$.order_id").alias("staged_key"), "object_id",
         "object_value", "update_ts", parse_ts(F.get_json_object("object_value", "$.order_ts")).alias("order_ts")
     ).where(F.col("staged_key").isNotNull())
-    if last_order is not None:
-        window_start = dt.datetime.combine(last_order.date(), dt.time())
-        deliveries = deliveries.where((F.col("order_ts") >= F.lit(window_start)) | (F.col("update_ts") > F.lit(last_update)))
+    if table.marks:
+        day, seen = (F.lit(table.marks[k]).cast("timestamp_ntz") for k in ("order_ts", "update_ts"))
+        deliveries = deliveries.where((F.col("order_ts") >= F.date_trunc("day", day)) | (F.col("update_ts") > seen))
     if run_day is not None:
         in_window = F.col("order_ts") < F.lit(run_day).cast("timestamp_ntz")
         deliveries = deliveries.where(in_window | F.col("order_ts").isNull())
-    batch = couriers.unionByName(deliveries).checkpoint(eager=True)
-    existing = read_or_empty(spark, staging_dir, STAGING_API_SCHEMA)
-    merged = merge_latest(existing, batch, ["collection", "staged_key"], "update_ts")
-    table = replace_table(merged, staging_dir)
-    loaded = batch.where(F.col("collection") == "deliveries").select(
-        F.explode(F.create_map(F.lit("order_ts"), "order_ts", F.lit("update_ts"), "update_ts")).alias("cursor", "at"))
-    replace_table(advance_cursor(cursors, loaded, "cursor", "at", "delivery_api."), cursor_dir)
+    last = deliveries.agg(F.max("order_ts").alias("order_ts"), F.max("update_ts").alias("update_ts")).first().asDict()
+    marks = {k: max(v.isoformat(), table.marks.get(k, "")) for k, v in last.items() if v}
+    table.merge(couriers.unionByName(deliveries.drop("order_ts")), newer="update_ts", marks=marks if len(marks) == 2 else None)
     return table
 
 
 def stage_by_id(spark: SparkSession, source: DataFrame, out_dir: str, name: str, schema: str,
-                batch_size: int | None = None) -> DataFrame:
-    """Copy the rows after the table's saved id cursor, upserted by id; then save the largest id."""
-    staging_dir, cursor_dir = f"{out_dir}/stg_{name}", f"{out_dir}/cursors_{name}"
-    existing = read_or_empty(spark, staging_dir, schema)
-    cursors = read_or_empty(spark, cursor_dir, ID_CURSOR_SCHEMA)
-    saved = cursors.first()
-    batch = since_id(source, "id", saved["last_loaded_id"] if saved else -1, batch_size)
-    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in existing.schema]).checkpoint(eager=True)
-    table = replace_table(upsert(existing, batch, ["id"]), staging_dir)
-    replace_table(advance_cursor(cursors, batch.withColumn("_wf", F.lit(name)), "_wf", "id"), cursor_dir)
+                batch_size: int | None = None) -> KeyedTable:
+    """Append the rows after the table's largest id."""
+    table = KeyedTable(spark, f"{out_dir}/stg_{name}", schema, ["id"])
+    batch = since_id(source, "id", table.marks.get("id", -1), batch_size)
+    last = batch.agg(F.max("id")).first()[0]
+    if last is not None:
+        table.append(batch.where(F.col("id") <= last).dropDuplicates(["id"]), {"id": last})
     return table
 
 
 def stage_bonus_outbox(spark: SparkSession, outbox: DataFrame, out_dir: str,
-                       batch_size: int | None = None) -> DataFrame:
+                       batch_size: int | None = None) -> KeyedTable:
     """Copy new events of the loyalty system."""
     return stage_by_id(spark, outbox, out_dir, "bonus_outbox", OUTBOX_SCHEMA, batch_size)
 
 
 def stage_bonus_registers(spark: SparkSession, users: DataFrame, ranks: DataFrame, out_dir: str) -> DataFrame:
     """Copy new users and ranks of the loyalty system; both staging tables as one, told apart by ``table_name``."""
-    staged_users = stage_by_id(spark, users, out_dir, "bonus_users", BONUS_USERS_SCHEMA)
-    staged_ranks = stage_by_id(spark, ranks, out_dir, "bonus_ranks", BONUS_RANKS_SCHEMA)
+    staged_users = stage_by_id(spark, users, out_dir, "bonus_users", BONUS_USERS_SCHEMA).read()
+    staged_ranks = stage_by_id(spark, ranks, out_dir, "bonus_ranks", BONUS_RANKS_SCHEMA).read()
     both = staged_users.withColumn("table_name", F.lit("users")).unionByName(
         staged_ranks.withColumn("table_name", F.lit("ranks")), allowMissingColumns=True)
     return both.select("table_name", "id", "order_user_id", "name", "bonus_percent", "min_payment_threshold")
@@ -158,38 +140,73 @@ def load_dimensions(spark: SparkSession, docs: DataFrame, out_dir: str) -> dict[
             for name, build in builders.items()}
 
 
-def load_deliveries(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
+def load_deliveries(spark: SparkSession, docs: DataFrame, out_dir: str) -> KeyedTable:
     """Replace the deliveries of ``docs`` by their accepted current versions; quarantine the rejects.
 
     A delivery accepted earlier leaves the table when its newer version is
     rejected.  Documents carry their delivery's id as their own.
     """
     accepted, rejected = M.deliveries_split(docs)
-    q_dir, d_dir = f"{out_dir}/quarantine_deliveries", f"{out_dir}/dm_deliveries"
-    quarantine = read_or_empty(spark, q_dir, QUARANTINE_SCHEMA)
-    fresh = rejected.join(quarantine.select("object_id", "update_ts", "failed_rule"),
-                          ["object_id", "update_ts", "failed_rule"], "left_anti")
-    replace_table(quarantine.unionByName(fresh.select(*quarantine.columns)), q_dir)
-    existing = read_or_empty(spark, d_dir, DELIVERY_SCHEMA)
-    seen = D.collection(docs, "deliveries").select(F.col("object_id").alias("delivery_id")).distinct()
-    untouched = existing.join(seen, "delivery_id", "left_anti").select(*existing.columns)
-    return replace_table(upsert(untouched, accepted, ["delivery_id"], ["delivery_ts"]), d_dir)
+    quarantine = KeyedTable(spark, f"{out_dir}/quarantine_deliveries", QUARANTINE_SCHEMA, ["object_id", "update_ts", "failed_rule"], ["object_id"])
+    quarantine.merge(rejected)
+    table = KeyedTable(spark, f"{out_dir}/dm_deliveries", DELIVERY_SCHEMA, ["delivery_id"])
+    accepted = first_per(accepted, ["delivery_id"], ["delivery_ts"], latest=True).withColumn("_gone", F.lit(False))
+    out = rejected.select(F.col("object_id").alias("delivery_id")).distinct().join(accepted, "delivery_id", "left_anti")
+    updates = accepted.unionByName(out.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+    table.merge(updates, gone=updates["_gone"])
+    return table
 
 
-def load_orders(spark: SparkSession, docs: DataFrame, accepted: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert the order dimension, rebuilding orders whose delivery arrived later."""
-    o_dir = f"{out_dir}/dm_orders"
-    existing = read_or_empty(spark, o_dir, ORDERS_DIM_SCHEMA)
-    rows = M.orders_dimension(docs, accepted)
-    return replace_table(upsert(existing, rows, ["order_key"]), o_dir)
+def orders_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The order dimension: one row per order with its delivery and the sums of its sales."""
+    return KeyedTable(spark, f"{out_dir}/dm_orders", ORDERS_DIM_SCHEMA, ["order_key"])
 
 
-def load_sales_fact(spark: SparkSession, outbox: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert the product sales fact keyed on (event_id, item_position): never appended twice."""
-    f_dir = f"{out_dir}/fct_product_sales"
-    existing = read_or_empty(spark, f_dir, FACT_SCHEMA)
-    rows = M.product_sales(outbox, docs)
-    return replace_table(upsert(existing, rows, ["event_id", "item_position"]), f_dir)
+def load_orders(spark: SparkSession, docs: DataFrame, deliveries: DataFrame | None, outbox: DataFrame | None, out_dir: str) -> KeyedTable:
+    """Bring the order dimension up to date with whole tables of documents, deliveries and loyalty events."""
+    table = orders_table(spark, out_dir)
+    deliveries = spark.createDataFrame([], DELIVERY_SCHEMA) if deliveries is None else deliveries
+    sums = spark.createDataFrame([], M.ORDER_SUMS) if outbox is None else M.order_sums(outbox)
+    table.merge(M.orders_dimension(docs, deliveries, sums))
+    return table
+
+
+def update_orders(spark: SparkSession, docs: KeyedTable, deliveries: KeyedTable, outbox: KeyedTable, out_dir: str) -> KeyedTable:
+    """Bring the order dimension up to date with what staging has received since its last load.
+
+    An order is rebuilt if its document, a delivery that is or was its own, or its sales changed.  New sales
+    are added to the sums so far; the marks, saved with the rows, keep them from being added twice.
+    """
+    table = orders_table(spark, out_dir)
+    marks = {"documents": docs.last_load, "events": outbox.marks.get("id", -1)}
+    sums = M.order_sums(outbox.read().where(F.col("id") > table.marks.get("events", -1)))
+    order_docs, accepted = docs.read(), deliveries.read()
+    if table.last_load:
+        changed = docs.changes(table.marks["documents"]).select(F.explode(F.array("old", "new")).alias("doc")).select("doc.*")
+        of_delivery = F.get_json_object("object_value", "$.order_id")
+        ids = (D.collection(changed, "orders").select(F.col("object_id").alias("order_id"))
+               .union(D.collection(changed, "deliveries").select(of_delivery)).union(sums.select("order_id"))
+               .where("order_id is not null").distinct().checkpoint())
+        order_docs = docs.rows_of(ids.select(F.lit("orders").alias("collection"), F.col("order_id").alias("object_id")))
+        accepted = accepted.join(ids, "order_id", "left_semi")
+        so_far = table.rows_of(ids.select(F.col("order_id").alias("order_key"))).where("sold_items is not null")
+        added = [F.sum(c).cast(t).alias(c) for c, t in (("sold_items", "bigint"), *[(f"sold_{k}", "decimal(30,8)") for k in (
+            "total", "bonus_payment", "bonus_grant")])]
+        sums = (sums.union(so_far.select("order_key", "sold_items", "sold_total", "sold_bonus_payment", "sold_bonus_grant"))
+                .groupBy("order_id").agg(*added))
+    table.merge(M.orders_dimension(order_docs, accepted, sums), marks=marks)
+    return table
+
+
+def load_sales_fact(spark: SparkSession, outbox: DataFrame, docs: DataFrame, out_dir: str,
+                    products: DataFrame | None = None) -> KeyedTable:
+    """Append the sold items of events that the product sales fact doesn't have yet."""
+    table = KeyedTable(spark, f"{out_dir}/fct_product_sales", FACT_SCHEMA, ["event_id", "item_position"], ["event_id"])
+    fresh = outbox.where(F.col("id") > table.marks.get("events", -1))
+    last = fresh.agg(F.max("id")).first()[0]
+    if last is not None:
+        table.append(M.product_sales(fresh.where(F.col("id") <= last), docs, products), {"events": last})
+    return table
 
 
 # ---------------------------------------------------------------- registered jobs over raw tables
@@ -233,24 +250,26 @@ def dm_couriers_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def dm_deliveries_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "dm_deliveries")
-    return load_deliveries(spark, _docs(spark, base_dir), out)
+    return load_deliveries(spark, _docs(spark, base_dir), out).read()
 
 
 def dm_orders_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "dm_orders")
     docs = _docs(spark, base_dir)
-    accepted = load_deliveries(spark, docs, out)
-    return load_orders(spark, docs, accepted, out)
+    orders = load_orders(spark, docs, load_deliveries(spark, docs, out).read(), None, out)
+    return orders.read().select("order_key", "order_status", "restaurant_id", "user_id", "ts", "courier_id", "rate", "tip_sum")
 
 
 def fct_product_sales_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "fct_product_sales")
-    return load_sales_fact(spark, _outbox(spark, base_dir), _docs(spark, base_dir), out)
+    return load_sales_fact(spark, _outbox(spark, base_dir), _docs(spark, base_dir), out).read()
 
 
 def settlement_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "settlement_report")
-    return refresh_settlement(spark, _outbox(spark, base_dir), _docs(spark, base_dir), out)
+    docs = _docs(spark, base_dir)
+    orders = load_orders(spark, docs, None, _outbox(spark, base_dir), out)
+    return refresh_settlement(spark, orders, D.current_restaurants(docs), out).read()
 
 
 def order_sales_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,8 +281,20 @@ def order_sales_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFr
 def courier_ledger_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "courier_ledger")
     docs = _docs(spark, base_dir)
-    accepted = load_deliveries(spark, docs, out)
-    return refresh_ledger(spark, _outbox(spark, base_dir), docs, accepted, out)
+    orders = load_orders(spark, docs, load_deliveries(spark, docs, out).read(), _outbox(spark, base_dir), out)
+    return refresh_ledger(spark, orders, D.current_couriers(docs), out).read()
+
+
+def payout_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each nightly run owes every restaurant or takes back."""
+    ensure_job_conf(spark)
+    return M.payout_runs(_outbox(spark, base_dir), _docs(spark, base_dir))
+
+
+def bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers order together, with how much more often than chance."""
+    ensure_job_conf(spark)
+    return M.bought_together(_docs(spark, base_dir))
 
 
 def delivery_schema_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,20 +334,20 @@ def outbox_increment_since_id_job(spark: SparkSession, base_dir: str, cursor: in
 
 def order_system_staging_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "order_system_staging")
-    return stage_order_system(spark, _docs(spark, base_dir), out).select(
+    return stage_order_system(spark, _docs(spark, base_dir), out).read().select(
         "collection", "object_id", "object_value", "update_ts")
 
 
 def delivery_api_staging_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              run_day: dt.date | None = None) -> DataFrame:
     out = _out(spark, out_dir, "delivery_api_staging")
-    return stage_delivery_api(spark, _docs(spark, base_dir), out, run_day).select(
+    return stage_delivery_api(spark, _docs(spark, base_dir), out, run_day).read().select(
         "collection", "staged_key", "object_value", "update_ts")
 
 
 def bonus_outbox_staging_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "bonus_outbox_staging")
-    return stage_bonus_outbox(spark, _outbox(spark, base_dir), out)
+    return stage_bonus_outbox(spark, _outbox(spark, base_dir), out).read()
 
 
 def load_cursor_advance_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -349,126 +380,66 @@ LEDGER_SCHEMA = ("courier_id string, courier_name string, settlement_year int, s
                  "courier_tips_sum decimal(19,5), courier_reward_sum decimal(19,5)")
 
 
-def _late_event_days(outbox: DataFrame, docs: DataFrame, after_id: int | None) -> list:
-    """Order days of loyalty events newer than ``after_id`` (bounded by the calendar, so collected)."""
-    if after_id is None:
-        return []
-    fresh = M.sales_with_orders(outbox.where(F.col("id") > F.lit(after_id)), docs)
-    return [r["d"] for r in fresh.select(F.to_date("order_ts").alias("d")).distinct().collect() if r["d"]]
-
-
-def _event_cursor(spark: SparkSession, path: str):
-    saved = read_or_empty(spark, path, ID_CURSOR_SCHEMA).first()
-    return saved["last_loaded_id"] if saved else None
-
-
-def _save_event_cursor(spark: SparkSession, outbox: DataFrame, path: str, key: str) -> None:
-    last = outbox.agg(F.max("id").alias("m")).first()["m"]
-    if last is not None:
-        replace_table(spark.createDataFrame([(key, last)], ID_CURSOR_SCHEMA), path)
-
-
-def refresh_settlement(spark: SparkSession, outbox: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
-    """Recompute settlement days from the last loaded day on, plus days late events touched; upsert.
-
-    Every stored row then takes its restaurant's current name, so a rename
-    reaches days that were not recomputed; the table is rewritten as a new
-    version on each run either way.
-    """
-    r_dir, c_dir = f"{out_dir}/settlement_report", f"{out_dir}/cursors_settlement"
-    e_dir = f"{out_dir}/cursors_settlement_events"
-    cursors = read_or_empty(spark, c_dir, DAY_CURSOR_SCHEMA)
-    saved = cursors.where(F.col("workflow_key") == "settlement_report").first()
-    from_day = saved["last_loaded_day"] if saved else None
-    late = _late_event_days(outbox, docs, _event_cursor(spark, e_dir)) if from_day is not None else []
-    rows = M.settlement_report(outbox, docs, from_date=from_day, also_dates=late).checkpoint(eager=True)
-    existing = read_or_empty(spark, r_dir, SETTLEMENT_SCHEMA)
-    names = D.current_restaurants(docs).select("restaurant_id", F.col("restaurant_name").alias("_name"))
-    merged = (upsert(existing, rows, ["restaurant_id", "settlement_date"]).join(names, "restaurant_id", "left")
-              .withColumn("restaurant_name", F.col("_name")).select(*existing.columns))
-    table = replace_table(merged, r_dir)
-    latest = rows.agg(F.max("settlement_date").alias("d")).first()["d"]
-    if latest is not None:
-        saved_row = spark.createDataFrame([("settlement_report", latest)], DAY_CURSOR_SCHEMA)
-        replace_table(saved_row, c_dir)
-    _save_event_cursor(spark, outbox, e_dir, "settlement_report.events")
-    return table
-
-
-def _touched_months(outbox: DataFrame, docs: DataFrame, after_id: int | None, after_ts) -> list[int]:
-    """Months (``yyyymm``) of orders with newer sales, deliveries or documents (bounded by the calendar, so collected).
+def _refresh(report: KeyedTable, orders: KeyedTable, groups: Callable[[DataFrame], DataFrame],
+             rows: Callable[[DataFrame], DataFrame], names: DataFrame, name: str) -> KeyedTable:
+    """Recompute the rows that the old or the new version of a changed order belongs to, and rows with an old name.
 
-    A delivery that moved to another order touches the months of both.
+    An order that moves to another group thus leaves the group that it was in.  Groups without sales leave the report.
     """
-    sales = D.bonus_sales(outbox)
-    if after_id is not None:
-        sales = sales.where(F.col("event_id") > F.lit(after_id))
-    newer = docs if after_ts is None else docs.where(F.col("update_ts") > F.lit(after_ts))
-    moved = D.collection(docs, "deliveries").join(D.collection(newer, "deliveries").select("object_id").distinct(),
-                                                  "object_id", "left_semi")
-    touched = (sales.select("order_id")
-               .union(moved.select(F.get_json_object("object_value", "$.order_id")))
-               .union(D.collection(newer, "orders").select("object_id")).distinct())
-    orders = D.current_orders(docs).join(touched, "order_id", "left_semi")
-    months = orders.select((F.year("order_ts") * 100 + F.month("order_ts")).alias("m")).distinct().collect()
-    return [r["m"] for r in months if r["m"] is not None]
-
-
-def refresh_ledger(spark: SparkSession, outbox: DataFrame, docs: DataFrame, accepted: DataFrame,
-                   out_dir: str) -> DataFrame:
-    """Recompute ledger months from the last loaded month on, plus months that later records touched.
-
-    A recomputed month replaces the stored one whole, so a courier whose
-    deliveries went to another keeps no payout for them.  Stored rows take
-    their courier's current name, as in the settlement.
-    """
-    l_dir, c_dir = f"{out_dir}/courier_ledger", f"{out_dir}/cursors_ledger"
-    e_dir, u_dir = f"{out_dir}/cursors_ledger_events", f"{out_dir}/cursors_ledger_docs"
-    saved = read_or_empty(spark, c_dir, DAY_CURSOR_SCHEMA).first()
-    seen_docs = read_or_empty(spark, u_dir, TS_CURSOR_SCHEMA)
-    from_month, late = None, []
-    if saved:
-        from_month = (saved["last_loaded_day"].year, saved["last_loaded_day"].month)
-        last_docs = seen_docs.first()
-        late = _touched_months(outbox, docs, _event_cursor(spark, e_dir), last_docs["last_loaded_ts"] if last_docs else None)
-    rows = M.courier_ledger(outbox, docs, accepted, from_month=from_month, also_months=late).checkpoint(eager=True)
-    existing = read_or_empty(spark, l_dir, LEDGER_SCHEMA)
-    kept = existing.where(~M.in_months("settlement_year", "settlement_month", from_month, late))
-    names = D.current_couriers(docs).select("courier_id", F.col("courier_name").alias("_name"))
-    merged = (kept.unionByName(rows).join(names, "courier_id", "left").withColumn("courier_name", F.col("_name"))
-              .select(*existing.columns))
-    table = replace_table(merged, l_dir)
-    latest = table.agg(F.max(F.make_date("settlement_year", "settlement_month", F.lit(1))).alias("d")).first()["d"]
-    if latest is not None:
-        replace_table(spark.createDataFrame([("courier_ledger", latest)], DAY_CURSOR_SCHEMA), c_dir)
-    _save_event_cursor(spark, outbox, e_dir, "courier_ledger.events")
-    replace_table(advance_cursor(seen_docs, docs.select(F.lit("docs").alias("w"), "update_ts"), "w", "update_ts",
-                                 "courier_ledger."), u_dir)
-    return table
+    marks = {"orders": orders.last_load}
+    if report.last_load is None:
+        report.merge(rows(orders.read()), marks=marks)
+        return report
+    changed = orders.changes(report.marks["orders"]).select(F.explode(F.array("old", "new")).alias("o")).where("o is not null").select("o.*")
+    touched = groups(changed).select(*report.keys).distinct().checkpoint()
+    of_groups = matching(groups(orders.read()), touched, report.keys, "left_semi").select(*orders.fields.names)
+    new = rows(of_groups).withColumn("_gone", F.lit(False)).checkpoint()
+    empty = matching(touched, new, report.keys, "left_anti").withColumn("_gone", F.lit(True))
+    current = names.select(F.col(report.keys[0]).alias("_id"), F.col(name).alias("_name"))
+    renamed = matching(report.read(), touched, report.keys, "left_anti").join(current, F.col(report.keys[0]) == F.col("_id"))
+    renamed = (renamed.where(~F.col(name).eqNullSafe(F.col("_name"))).withColumn(name, F.col("_name")).withColumn("_gone", F.lit(False))
+               .select(*new.columns))
+    updates = new.unionByName(renamed).unionByName(empty, allowMissingColumns=True)
+    report.merge(updates, gone=updates["_gone"], marks=marks)
+    return report
+
+
+def refresh_settlement(spark: SparkSession, orders: KeyedTable, restaurants: DataFrame, out_dir: str) -> KeyedTable:
+    """Bring the settlement report up to date with the order dimension."""
+    report = KeyedTable(spark, f"{out_dir}/settlement_report", SETTLEMENT_SCHEMA, ["restaurant_id", "settlement_date"], ["restaurant_id"])
+    names = restaurants.select("restaurant_id", "restaurant_name")
+    return _refresh(report, orders, M.settlement_groups, lambda o: M.settlement_report(o, names), names, "restaurant_name")
+
+
+def refresh_ledger(spark: SparkSession, orders: KeyedTable, couriers: DataFrame, out_dir: str) -> KeyedTable:
+    """Bring the courier ledger up to date with the order dimension."""
+    ledger = KeyedTable(spark, f"{out_dir}/courier_ledger", LEDGER_SCHEMA, ["courier_id", "settlement_year", "settlement_month"], ["courier_id"])
+    names = couriers.select("courier_id", "courier_name")
+    return _refresh(ledger, orders, M.ledger_groups, lambda o: M.courier_ledger(o, names), names, "courier_name")
 
 
 # ---------------------------------------------------------------- nightly run
 
-def nightly_run(spark: SparkSession, source_docs: DataFrame, outbox: DataFrame, warehouse_dir: str,
-                run_day: dt.date | None = None) -> DataFrame:
+def nightly_run(spark: SparkSession, source_docs: DataFrame, outbox: DataFrame, warehouse_dir: str) -> DataFrame:
     """One incremental night: staging, modelled layer, settlement report and courier ledger.
 
-    Every step resumes from its own cursor in ``warehouse_dir``; re-running a
-    night (or a night interrupted half way) converges to the same tables.
-    Returns one row per table with its row count.
+    Only changed documents and new events pass on to the next layer.  The order dimension's marks tell
+    what the layer has seen; they are saved last, so a night interrupted half way is repeated and
+    ends in the same tables.  Returns one row per table with its row count.
     """
     ensure_job_conf(spark)
-    stg_docs = stage_order_system(spark, source_docs, warehouse_dir)
-    stg_api = stage_delivery_api(spark, source_docs, warehouse_dir, run_day)
-    stg_outbox = stage_bonus_outbox(spark, outbox, warehouse_dir)
-    docs = stg_docs.unionByName(stg_api.select("collection", "object_id", "object_value", "update_ts"))
-    tables = load_dimensions(spark, docs, warehouse_dir)
-    accepted = load_deliveries(spark, docs, warehouse_dir)
-    tables["dm_deliveries"] = accepted
-    tables["dm_orders"] = load_orders(spark, docs, accepted, warehouse_dir)
-    tables["fct_product_sales"] = load_sales_fact(spark, stg_outbox, docs, warehouse_dir)
-    tables["settlement_report"] = refresh_settlement(spark, stg_outbox, docs, warehouse_dir)
-    tables["courier_ledger"] = refresh_ledger(spark, stg_outbox, docs, accepted, warehouse_dir)
+    docs = stage_order_system(spark, source_docs, warehouse_dir, ORDER_SYSTEM + DELIVERY_SYSTEM)
+    events = stage_bonus_outbox(spark, outbox, warehouse_dir)
+    seen = orders_table(spark, warehouse_dir).marks.get("documents")
+    changed = docs.changes(seen).where("new is not null").select("new.*")
+    tables = load_dimensions(spark, changed, warehouse_dir)
+    deliveries = load_deliveries(spark, changed, warehouse_dir)
+    sales = load_sales_fact(spark, events.read(), docs.read(), warehouse_dir, tables["dm_products"])
+    orders = update_orders(spark, docs, deliveries, events, warehouse_dir)
+    report = refresh_settlement(spark, orders, tables["dm_restaurants"], warehouse_dir)
+    ledger = refresh_ledger(spark, orders, tables["dm_couriers"], warehouse_dir)
+    tables |= {"dm_deliveries": deliveries.read(), "dm_orders": orders.read(), "fct_product_sales": sales.read(),
+               "settlement_report": report.read(), "courier_ledger": ledger.read()}
     counts = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

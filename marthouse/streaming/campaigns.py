@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marthouse.functions.scalar import epoch_seconds
+from marthouse.session import ensure_job_conf
 from marthouse.sinks.tables import read_appended
 
 CAMPAIGN_SCHEMA = ("restaurant_id string, adv_campaign_id string, adv_campaign_content string, "
@@ -189,6 +190,31 @@ def active_campaigns_job(spark: SparkSession, base_dir: str, as_of: int | None =
     return active_campaigns(feed, batch_clock(moment)).select("offset", *CAMPAIGN_FIELDS)
 
 
+def campaign_reach(messages: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """How often each campaign was published and live, how many subscribers it reached and when first.
+
+    A message is live if its campaign runs at its publish time.  Campaigns that reached nobody keep their row.
+    """
+    published = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    live = F.coalesce((F.col("adv_campaign_datetime_start") <= F.floor(published / 1000000))
+                      & (F.ceil(published / 1000000) <= F.col("adv_campaign_datetime_end")), F.lit(False))
+    campaigns = (decode_campaigns(messages).withColumn("live", live).groupBy("restaurant_id", "adv_campaign_id")
+                 .agg(F.count(F.lit(1)).alias("publications"), F.count_if("live").alias("live_publications"),
+                      F.min(F.when(F.col("live"), F.col("timestamp"))).cast("timestamp_ntz").alias("first")))
+    followers = subscribers.groupBy("restaurant_id").agg(F.count_distinct("client_id").alias("followers"))
+    reached = F.when(F.col("live_publications") > 0, F.coalesce("followers", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    return (campaigns.join(followers, "restaurant_id", "left").withColumn("subscribers_reached", reached)
+            .select("restaurant_id", "adv_campaign_id", "publications", "live_publications", "subscribers_reached",
+                    F.when(F.col("subscribers_reached") > 0, F.col("first")).alias("first_reached_at")))
+
+
+def campaign_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reach of every campaign of ``campaign_feed`` among the restaurants' subscribers."""
+    from marthouse.sources.tables import read_table
+    ensure_job_conf(spark)
+    return campaign_reach(read_table(spark, base_dir, "campaign_feed"), read_table(spark, base_dir, "restaurant_subscribers"))
+
+
 # The clock the whole-table jobs run the feed at (2023-03-05 07:06:40 UTC),
 # a moment inside the feed's month.
 DEFAULT_AS_OF = 1678000000
@@ -225,3 +251,23 @@ FROM fan
 QUALIFY row_number() OVER (PARTITION BY restaurant_id, adv_campaign_id, adv_campaign_content, client_id
                            ORDER BY "offset", "partition") = 1
 """
+
+CAMPAIGN_REACH_SQL = """
+WITH f AS (SELECT timestamp AS sent, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM campaign_feed),
+m AS (
+  SELECT json_extract_string(j, '$.restaurant_id') AS restaurant_id, json_extract_string(j, '$.adv_campaign_id') AS adv_campaign_id, sent,
+         coalesce(epoch_us(sent) BETWEEN 1000000 * TRY_CAST(json_extract(j, '$.adv_campaign_datetime_start') AS BIGINT)
+                  AND 1000000 * TRY_CAST(json_extract(j, '$.adv_campaign_datetime_end') AS BIGINT), false) AS live
+  FROM f),
+g AS (
+  SELECT restaurant_id, adv_campaign_id, count(*) AS publications, count(*) FILTER (WHERE live) AS live_publications,
+         min(sent) FILTER (WHERE live) AS first
+  FROM m GROUP BY ALL),
+r AS (
+  SELECT g.*, CASE WHEN live_publications > 0 THEN
+              (SELECT count(DISTINCT client_id) FROM restaurant_subscribers s WHERE s.restaurant_id = g.restaurant_id) ELSE 0 END AS subscribers_reached
+  FROM g)
+SELECT restaurant_id, adv_campaign_id, publications, live_publications, subscribers_reached,
+       CASE WHEN subscribers_reached > 0 THEN CAST(first AS TIMESTAMP) END AS first_reached_at
+FROM r
+"""

@@ -9,11 +9,24 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marthouse.plans import delivery as M
 from marthouse.plans import delivery_jobs as DJ
+from marthouse.sinks.keyed import KeyedTable
 from marthouse.sinks.tables import current_version
 from marthouse.sources.tables import read_table
 
 
+TABLES = {"stg_order_system": DJ.STAGING_DOCS_SCHEMA, "stg_bonus_outbox": DJ.OUTBOX_SCHEMA, "dm_deliveries": DJ.DELIVERY_SCHEMA,
+          "quarantine_deliveries": DJ.QUARANTINE_SCHEMA, "dm_orders": DJ.ORDERS_DIM_SCHEMA, "fct_product_sales": DJ.FACT_SCHEMA,
+          "settlement_report": DJ.SETTLEMENT_SCHEMA, "courier_ledger": DJ.LEDGER_SCHEMA}
+
+
+def stored(spark, folder, name):
+    if name in TABLES:
+        return KeyedTable(spark, f"{folder}/{name}", TABLES[name], []).read()
+    return spark.read.parquet(current_version(spark, f"{folder}/{name}"))
+
+
 def test_two_nights_equal_one_full_load(spark, small_dir, out_dir):
     docs, outbox = read_table(spark, small_dir, "source_docs"), read_table(spark, small_dir, "bonus_outbox")
     mid = docs.agg(F.expr("percentile_approx(unix_micros(cast(update_ts as timestamp)), 0.5)").alias("m")).first()
@@ -23,16 +36,15 @@ def test_two_nights_equal_one_full_load(spark, small_dir, out_dir):
                    nightly)
     DJ.nightly_run(spark, docs, outbox, nightly)
     DJ.nightly_run(spark, docs, outbox, full)
-    tables = [t for t in os.listdir(full.replace("file:", "", 1)) if current_version(spark, f"{full}/{t}")]
-    assert {"settlement_report", "courier_ledger", "dm_orders", "fct_product_sales"} <= set(tables)
+    tables = os.listdir(full.replace("file:", "", 1))
+    assert set(TABLES) <= set(tables)
     for t in tables:
         # Surrogate ids follow the order keys were first seen in, so they are
         # left out; every other column must agree.
-        a = spark.read.parquet(current_version(spark, f"{nightly}/{t}"))
-        b = spark.read.parquet(current_version(spark, f"{full}/{t}"))
+        a, b = stored(spark, nightly, t), stored(spark, full, t)
         cols = [c for c in b.columns if c != "id"]
         a, b = a.select(*cols), b.select(*cols)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
+        assert (b.head(1) or t == "quarantine_deliveries") and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
 
 
 def _doc(collection, key, day, /, **fields):
@@ -46,15 +58,15 @@ def _delivery(key, order, courier, day, order_day, rate=5):
                 delivery_ts=at, rate=rate, sum=100, tip_sum=10)
 
 
-def _order(key, order_day):
-    return _doc("orders", key, 1, date=f"2022-{order_day} 12:00:00", final_status="CLOSED", restaurant={"id": "r"},
+def _order(key, order_day, day=1, restaurant="r"):
+    return _doc("orders", key, day, date=f"2022-{order_day} 12:00:00", final_status="CLOSED", restaurant={"id": restaurant},
                 user={"id": "u"}, order_items=[{"id": "p", "name": "tea", "price": 100, "quantity": 1}], cost=100)
 
 
-def _sale(number, order):
+def _sale(number, order, day=1):
     value = {"user_id": 1, "order_id": order, "product_payments": [
         {"product_id": "p", "price": 100, "quantity": 1, "bonus_payment": 0, "bonus_grant": 0}]}
-    return number, dt.datetime(2022, 6, 1), "bonus_transaction", json.dumps(value)
+    return number, dt.datetime(2022, 6, day), "bonus_transaction", json.dumps(value)
 
 
 def test_second_night_with_changed_and_late_records_equals_one_load(spark, out_dir):
@@ -75,21 +87,49 @@ def test_second_night_with_changed_and_late_records_equals_one_load(spark, out_d
     DJ.nightly_run(spark, early, outbox.where("id < 5"), nightly)
     DJ.nightly_run(spark, docs, outbox, nightly)
     DJ.nightly_run(spark, docs, outbox, full)
-    for t in ["stg_delivery_api", "dm_deliveries", "dm_orders", "courier_ledger", "settlement_report"]:
-        a, b = [sorted(map(str, spark.read.parquet(current_version(spark, f"{d}/{t}")).collect())) for d in (nightly, full)]
+    for t in ["stg_order_system", "dm_deliveries", "dm_orders", "courier_ledger", "settlement_report"]:
+        a, b = [sorted(map(str, stored(spark, d, t).collect())) for d in (nightly, full)]
         assert a == b, t
     ledger = {(r["courier_id"], r["settlement_month"]): r["orders_count"]
-              for r in spark.read.parquet(current_version(spark, f"{nightly}/courier_ledger")).collect()}
+              for r in stored(spark, nightly, "courier_ledger").collect()}
     assert ledger == {("c1", 4): 1, ("c2", 4): 2, ("c2", 6): 1}
 
 
+def test_moved_orders_are_paid_once(spark, out_dir):
+    # Made-up documents. Later nights move o1 to another month, o2 to another restaurant and o3 to a day of its own,
+    # rename a restaurant, and sell o4 once more. o1 has two deliveries by different couriers from the start.
+    first = [_doc("restaurants", "r", 1, name="R", menu=[]), _doc("restaurants", "q", 1, name="Q", menu=[]),
+             _doc("couriers", "c1", 1, name="A"), _doc("couriers", "c2", 1, name="B"), *[_order(f"o{i}", "04-10") for i in range(1, 5)],
+             _delivery("d1", "o1", "c1", 1, "04-10"), _delivery("d1b", "o1", "c2", 1, "04-11"),
+             *[_delivery(f"d{i}", f"o{i}", "c1", 1, "04-10") for i in range(2, 5)]]
+    second = [_order("o1", "06-02", 3), _order("o2", "04-10", 3, "q"), _doc("restaurants", "r", 3, name="R2", menu=[])]
+    third = [_order("o3", "04-12", 5), _delivery("d1b", "o1", "c2", 5, "04-11", rate=0)]
+    sales = [_sale(i, f"o{i}") for i in range(1, 5)] + [_sale(5, "o4", 3)]
+    docs_schema = "collection string, object_id string, object_value string, update_ts timestamp_ntz"
+    docs, outbox = spark.createDataFrame(first + second + third, docs_schema), spark.createDataFrame(sales, DJ.OUTBOX_SCHEMA)
+    nightly, full = f"{out_dir}/nightly", f"{out_dir}/full"
+    for day in (2, 4, 6):
+        DJ.nightly_run(spark, docs.where(f"update_ts < '2022-06-0{day}'"), outbox.where(f"event_ts < '2022-06-0{day}'"), nightly)
+    DJ.nightly_run(spark, docs, outbox, full)
+    for t in TABLES:
+        assert sorted(map(str, stored(spark, nightly, t).collect())) == sorted(map(str, stored(spark, full, t).collect())), t
+    report = {(r.restaurant_id, r.restaurant_name, str(r.settlement_date)): int(r.orders_total_sum)
+              for r in stored(spark, nightly, "settlement_report").collect()}
+    assert report == {("r", "R2", "2022-06-02"): 100, ("q", "Q", "2022-04-10"): 100, ("r", "R2", "2022-04-12"): 100, ("r", "R2", "2022-04-10"): 200}
+    ledger = {(r.courier_id, r.settlement_month): r.orders_count for r in stored(spark, nightly, "courier_ledger").collect()}
+    assert ledger == {("c1", 4): 3, ("c1", 6): 1}
+    runs = M.payout_runs(outbox, docs).collect()
+    assert sorted((str(r.run_date), r.restaurant_id, str(r.settlement_date), int(r.previous_reward), int(r.payout)) for r in runs) == [
+        ("2022-06-02", "r", "2022-04-10", 0, 300), ("2022-06-04", "q", "2022-04-10", 0, 75), ("2022-06-04", "r", "2022-04-10", 300, -75),
+        ("2022-06-04", "r", "2022-06-02", 0, 75), ("2022-06-06", "r", "2022-04-10", 225, -75), ("2022-06-06", "r", "2022-04-12", 0, 75)]
+
+
 def test_ledger_fails_on_a_sale_of_an_unknown_order(spark, out_dir):
     docs = spark.createDataFrame([_order("o1", "04-10"), _delivery("d1", "o1", "c1", 1, "04-10")],
                                  "collection string, object_id string, object_value string, update_ts timestamp_ntz")
     outbox = spark.createDataFrame([_sale(1, "o1"), _sale(2, "missing")], DJ.OUTBOX_SCHEMA)
-    accepted = DJ.load_deliveries(spark, docs, out_dir)
     with pytest.raises(Exception, match="unknown order missing"):
-        DJ.refresh_ledger(spark, outbox, docs, accepted, out_dir)
+        DJ.nightly_run(spark, docs, outbox, out_dir)
 
 
 def test_registers_resume_from_their_own_cursor(spark, out_dir):
