@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder.  Callers pass only folders that they wrote themselves in the same run."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """An append-only table, or an empty frame of ``schema`` before its first load."""
     if not path_exists(spark, path):

@@ -7,7 +7,7 @@ An order-service topic carries one JSON message per order version::
                  "restaurant": {"id", "name"}, "user": {"id", "name"},
                  "products": [{"id", "name", "category"}]}}
 
-Four streaming queries consume it, each exactly once through its checkpoint
+Streaming queries consume it, each exactly once through its checkpoint
 and the file sink's commit log:
 
 * hubs and links: every message is exploded into hub and link rows, and
@@ -17,13 +17,16 @@ and the file sink's commit log:
   hash and message time, so an older message sent again is skipped; ``applyInPandasWithState`` walks the key's rows of the micro-batch in
   message order and emits the rows that change it;
 * product events: one event per message and product, written as JSON
-  records to the counters' input topic.
+  records to the counters' input topic;
+* unreadable: messages without a readable order, order id or message time
+  are set aside with the reason, and the other queries pass over them.
 
 The counters consume that topic: ``dropDuplicates`` on (user, product,
 order) then ``count`` in update mode, so a replayed or repeated message never
 raises a count.  Each micro-batch's updated counters are appended as the
-batch's own partition (replaced on replay); the table's current value is
-each key's row of the latest batch.
+batch's own partition (replaced on replay), and every ``FOLD_BATCHES`` batches
+the new partitions are folded into a base table in key buckets.  A key's current
+value is its row of the latest batch, or else that of the base table.
 """
 
 from __future__ import annotations
@@ -38,7 +41,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marthouse.functions.scalar import md5_uuid, parse_ts, uuid5_key
 from marthouse.operators.vault import hashdiff
+from marthouse.operators.windows import first_per
+from marthouse.sinks.keyed import KeyedTable
+from marthouse.sinks.tables import path_exists, read_appended, remove_folder
 
+# Micro-batches whose counter updates are folded into the base table at once.
+FOLD_BATCHES = 20
 # Namespace of the vault's name-based keys (the RFC 4122 OID namespace).
 ORDER_NS = str(uuid.NAMESPACE_OID)
 LOAD_SRC = "stg-service-orders"
@@ -50,17 +58,24 @@ ORDER_MESSAGE_SCHEMA = (
 EVENT_SCHEMA = ("object_id string, object_type string, sent_dttm string, "
                 "payload struct<user_id: string, product_id: string, product_name: string, category_name: string>")
 HUB_COLUMNS = ["hub", "business_key", "hub_key", "order_dt", "load_src", "load_dt"]
+HUB_SCHEMA = "hub string, business_key string, hub_key string, order_dt timestamp_ntz, load_src string, load_dt timestamp_ntz"
 LINK_COLUMNS = ["link", "left_key", "right_key", "link_key"]
 SATELLITE_COLUMNS = ["satellite", "business_key", "effective_ts", "name", "login", "cost", "payment", "status"]
 EVENT_COLUMNS = ["object_id", "object_type", "user_id", "product_id", "product_name", "category_name"]
 
 
-def decode_orders(messages: DataFrame) -> DataFrame:
-    """Typed order messages: record position, message time and the payload fields."""
+def _parsed_orders(messages: DataFrame) -> DataFrame:
     m = F.from_json(F.col("value").cast("string"), ORDER_MESSAGE_SCHEMA)
-    return messages.select("offset", "partition", m.alias("m")).select(
-        "offset", "partition",
-        parse_ts(F.col("m.sent_dttm")).alias("update_ts"),
+    return messages.select("offset", "partition", "value", m.alias("m")).withColumn("update_ts", parse_ts(F.col("m.sent_dttm")))
+
+
+def decode_orders(messages: DataFrame) -> DataFrame:
+    """Typed order messages: record position, message time and the payload fields.
+
+    Unreadable messages are left out; ``unreadable_messages`` has them.
+    """
+    return _parsed_orders(messages).where("m.payload.id is not null and update_ts is not null").select(
+        "offset", "partition", "update_ts",
         F.col("m.payload.id").alias("order_id"),
         parse_ts(F.col("m.payload.date")).alias("order_dt"),
         F.col("m.payload.cost").alias("cost"), F.col("m.payload.payment").alias("payment"),
@@ -69,7 +84,14 @@ def decode_orders(messages: DataFrame) -> DataFrame:
         F.col("m.payload.restaurant.id").alias("restaurant_id"),
         F.col("m.payload.restaurant.name").alias("restaurant_name"),
         F.coalesce(F.col("m.payload.products"), F.array()).alias("products"),
-    ).where(F.col("order_id").isNotNull())
+    )
+
+
+def unreadable_messages(messages: DataFrame) -> DataFrame:
+    """Messages that no table of the vault can take, with the first ``reason``: no order, no order id or no message time."""
+    reason = (F.when(F.expr("m is null or m.payload is null"), "no order").when(F.expr("m.payload.id is null"), "no order id")
+              .when(F.col("update_ts").isNull(), "no message time"))
+    return _parsed_orders(messages).select("partition", "offset", "value", reason.alias("reason")).where("reason is not null")
 
 
 def hub_rows(orders: DataFrame, ns: str = ORDER_NS) -> DataFrame:
@@ -220,7 +242,7 @@ def _file_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: list
     return w.start(path)
 
 
-VAULT_QUERIES = ("hubs", "links", "satellites", "product_events")
+VAULT_QUERIES = ("hubs", "links", "satellites", "product_events", "unreadable")
 
 
 def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns: str = ORDER_NS,
@@ -234,8 +256,10 @@ def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns
                           .select(*LINK_COLUMNS), ["link"]),
         "satellites": lambda: (_stamp(satellite_changes(orders)), ["satellite"]),
         "product_events": lambda: (event_records(product_events(orders)), None),
+        "unreadable": lambda: (unreadable_messages(messages), None),
     }
-    folders = {"hubs": "hubs", "links": "links", "satellites": "satellites", "product_events": "product_events_topic"}
+    folders = {"hubs": "hubs", "links": "links", "satellites": "satellites", "product_events": "product_events_topic",
+               "unreadable": "unreadable_messages"}
     started = {}
     for name in queries:
         stream, partition_by = plans[name]()
@@ -244,20 +268,54 @@ def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns
     return started
 
 
-def _batch_partition_writer(path: str, columns: list[str]):
+def _base(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """The folded updates of a counter table; the first two columns of ``schema`` are the key."""
+    keys = [field.split()[0] for field in schema.split(",")[:2]]
+    return KeyedTable(spark, f"{path}/base", f"{schema}, batch_id bigint", keys)
+
+
+def _updates(spark: SparkSession, path: str, schema: str, after: int) -> DataFrame:
+    """Each key's row of the latest micro-batch among those after ``after``."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/updates").where(F.col("batch_id") > after)
+    return first_per(rows, rows.columns[:2], ["batch_id"], latest=True)
+
+
+def _counter_writer(path: str, schema: str):
+    """Writes each micro-batch's updates and folds them into the base table from time to time.
+
+    Partitions that an earlier fold has taken are removed if this run wrote them; one
+    generation stays for readers that have started already.
+    """
+    columns = [field.split()[0] for field in schema.split(",")]
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        (batch.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{path}/updates"))
+        written.append(batch_id)
+        spark = batch.sparkSession
+        base = _base(spark, path, schema)
+        folded = base.marks.get("batch", -1)
+        if batch_id - folded >= FOLD_BATCHES:
+            base.merge(_updates(spark, path, schema, folded), newer="batch_id", marks={"batch": batch_id})
+            for old in [b for b in written if b <= folded]:
+                remove_folder(spark, f"{path}/updates/batch_id={old}")
+                written.remove(old)
     return write
 
 
-def _update_sink(stream: DataFrame, path: str, checkpoint: str, columns: list[str], available_now: bool):
-    w = (stream.writeStream.outputMode("update").foreachBatch(_batch_partition_writer(path, columns))
+def _update_sink(stream: DataFrame, path: str, checkpoint: str, schema: str, available_now: bool):
+    w = (stream.writeStream.outputMode("update").foreachBatch(_counter_writer(path, schema))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="25 seconds")
     return w.start()
 
 
+PRODUCT_COUNTS = "user_id string, product_id string, order_cnt bigint"
+PRODUCT_NAMES = "user_id string, product_id string, product_name string"
+CATEGORY_COUNTS = "user_id string, category_name string, order_cnt bigint"
+
+
 def start_counters(event_records_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> dict:
     """Start the per-user product and category counter queries over the event topic."""
@@ -273,52 +331,56 @@ def start_counters(event_records_stream: DataFrame, out_dir: str, checkpoint_dir
                        .groupBy("user_id", "category_name").agg(F.count(F.lit(1)).alias("order_cnt")))
     return {
         "product_counts": _update_sink(product_counts, f"{out_dir}/user_product_counts",
-                                       f"{checkpoint_dir}/product_counts", ["user_id", "product_id", "order_cnt"],
-                                       available_now),
+                                       f"{checkpoint_dir}/product_counts", PRODUCT_COUNTS, available_now),
         "product_names": _update_sink(product_names, f"{out_dir}/user_product_names",
-                                      f"{checkpoint_dir}/product_names", ["user_id", "product_id", "product_name"],
-                                      available_now),
+                                      f"{checkpoint_dir}/product_names", PRODUCT_NAMES, available_now),
         "category_counts": _update_sink(category_counts, f"{out_dir}/user_category_counts",
-                                        f"{checkpoint_dir}/category_counts",
-                                        ["user_id", "category_name", "order_cnt"], available_now),
+                                        f"{checkpoint_dir}/category_counts", CATEGORY_COUNTS, available_now),
     }
 
 
-def _current(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's row from the latest micro-batch that updated it."""
-    latest = spark.read.parquet(path).groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def _current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Each key's row from the latest micro-batch that updated it; nothing before the first one."""
+    base = _base(spark, path, schema)
+    rows = base.read()
+    if path_exists(spark, f"{path}/updates"):
+        rows = rows.unionByName(_updates(spark, path, schema, base.marks.get("batch", -1)))
+    return first_per(rows, rows.columns[:2], ["batch_id"], latest=True).drop("batch_id")
 
 
 def read_user_product_counters(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = _current(spark, f"{out_dir}/user_product_counts", ["user_id", "product_id"], ["order_cnt"])
-    names = _current(spark, f"{out_dir}/user_product_names", ["user_id", "product_id"], ["product_name"])
+    counts = _current(spark, f"{out_dir}/user_product_counts", PRODUCT_COUNTS)
+    names = _current(spark, f"{out_dir}/user_product_names", PRODUCT_NAMES)
     return counts.join(names, ["user_id", "product_id"], "left").select(
         md5_uuid(F.col("user_id")).alias("user_id"), md5_uuid(F.col("product_id")).alias("product_id"),
         "product_name", F.col("order_cnt").cast("bigint").alias("order_cnt"))
 
 
 def read_user_category_counters(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = _current(spark, f"{out_dir}/user_category_counts", ["user_id", "category_name"], ["order_cnt"])
+    counts = _current(spark, f"{out_dir}/user_category_counts", CATEGORY_COUNTS)
     return counts.select(md5_uuid(F.col("user_id")).alias("user_id"),
                          md5_uuid(F.col("category_name")).alias("category_id"), "category_name",
                          F.col("order_cnt").cast("bigint").alias("order_cnt"))
 
 
 def read_hubs(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/hubs").select(*HUB_COLUMNS)
+    return read_appended(spark, f"{out_dir}/hubs", HUB_SCHEMA)
 
 
 def read_links(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/links").select(*LINK_COLUMNS)
+    return read_appended(spark, f"{out_dir}/links", "link string, left_key string, right_key string, link_key string")
 
 
 def read_satellites(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/satellites").select(*SATELLITE_COLUMNS)
+    return read_appended(spark, f"{out_dir}/satellites", _SAT_OUTPUT).select(*SATELLITE_COLUMNS)
 
 
 def read_product_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return decode_events(spark.read.parquet(f"{out_dir}/product_events_topic")).select(*EVENT_COLUMNS)
+    return decode_events(read_appended(spark, f"{out_dir}/product_events_topic", "key binary, value binary")).select(*EVENT_COLUMNS)
+
+
+def read_unreadable(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_appended(spark, f"{out_dir}/unreadable_messages", "partition int, offset bigint, value binary, reason string")
 
 
 def run_all(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint_dir: str, ns: str = ORDER_NS,

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from marthouse.sinks.keyed import KeyedTable
 from marthouse.streaming import campaigns as C
 from marthouse.streaming import orders as O
 
@@ -96,6 +97,34 @@ def test_order_vault_and_counters_survive_replays(spark, out_dir):
     assert names == ["green tea", "tea"]
 
 
+def test_counters_are_folded_into_a_base_table(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(O, "FOLD_BATCHES", 2)
+    for n in range(6):
+        events = [(f"o{n}", "order", "u1", p, f"{p}{n}", "c", dt.datetime(2022, 5, 1, n)) for p in ("x", "y")[:1 + n % 2]]
+        events = spark.createDataFrame(events, "object_id string, object_type string, user_id string, product_id string, product_name string, "
+                                               "category_name string, update_ts timestamp_ntz")
+        O.event_records(events).coalesce(1).write.mode("append").parquet(f"{out_dir}/events")
+    stream = (spark.readStream.schema("key binary, value binary").option("maxFilesPerTrigger", 1).parquet(f"{out_dir}/events"))
+    for q in O.start_counters(stream, f"{out_dir}/out", f"{out_dir}/ck").values():
+        q.awaitTermination()
+    assert {r.product_name: r.order_cnt for r in O.read_user_product_counters(spark, f"{out_dir}/out").collect()} == {"x5": 6, "y5": 3}
+    updates = spark.read.parquet(f"{out_dir}/out/user_product_counts/updates")
+    assert updates.agg(F.min("batch_id")).first()[0] > 0
+    assert KeyedTable(spark, f"{out_dir}/out/user_product_counts/base", f"{O.PRODUCT_COUNTS}, batch_id bigint", []).read().count() == 2
+
+
+def test_unreadable_messages_are_set_aside(spark, out_dir):
+    # Made-up messages: cut short, without an id, with an unreadable time, and a good one.
+    good = _order("o1", "u1", [("x", "tea", "drinks")], "2022-05-01 10:00:00")
+    bad = [good[:40], None, good.replace('"id": "o1"', '"id": null'), good.replace("2022-05-01 10", "2022-35-01 10", 1), good]
+    _records(spark, list(enumerate(bad))).write.parquet(f"{out_dir}/topic")
+    O.run_all(spark, C.topic_stream(spark, f"{out_dir}/topic"), f"{out_dir}/out", f"{out_dir}/ck",
+              queries=("satellites", "unreadable"), counters=False)
+    assert O.read_satellites(spark, f"{out_dir}/out").count() == 5
+    found = {r.offset: r.reason for r in O.read_unreadable(spark, f"{out_dir}/out").collect()}
+    assert found == {0: "no order", 1: "no order", 2: "no order id", 3: "no message time"}
+
+
 def test_orders_as_of_a_past_moment(spark):
     # A made-up order whose status goes A, A, B, A, with the second message sent again later.
     def at(hour):
