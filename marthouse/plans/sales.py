@@ -25,10 +25,10 @@ from marthouse.sinks.tables import append_rows, read_appended, write_partitions
 SHIPPED, REFUNDED = "shipped", "refunded"
 LOG_COLUMNS = ["date_time", "customer_id", "first_name", "last_name", "city_id", "city_name", "item_id",
                "item_name", "quantity", "payment_amount", "status"]
-FACT_COLUMNS = ["date_id", "item_id", "customer_id", "city_id", "quantity", "payment_amount"]
-RETENTION_COLUMNS = ["period_name", "period_year", "period_id", "item_id", "new_customers_count",
-                     "returning_customers_count", "refunded_customer_count", "new_customers_revenue",
-                     "returning_customers_revenue", "customers_refunded"]
+FACT_SCHEMA = "date_id int, item_id int, customer_id bigint, city_id int, quantity bigint, payment_amount decimal(10,2)"
+RETENTION_SCHEMA = ("period_name string, period_year int, period_id int, item_id int, new_customers_count bigint, "
+                    "returning_customers_count bigint, refunded_customer_count bigint, new_customers_revenue decimal(20,2), "
+                    "returning_customers_revenue decimal(20,2), customers_refunded decimal(20,2)")
 
 
 def with_default_status(increment: DataFrame, default: str = SHIPPED) -> DataFrame:
@@ -85,7 +85,7 @@ def customer_retention(log: DataFrame) -> DataFrame:
         F.sum(F.when(is_new, F.col("_shipped"))).cast(money).alias("new_customers_revenue"),
         F.sum(F.when(is_ret, F.col("_shipped"))).cast(money).alias("returning_customers_revenue"),
         F.sum(F.when(F.col("_refunded"), F.col("_refund_sum"))).cast(money).alias("customers_refunded"),
-    ).select(F.lit("weekly").alias("period_name"), *RETENTION_COLUMNS[1:])
+    ).select(F.lit("weekly").alias("period_name"), "*")
 
 
 def _dimension_rows(log: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -193,9 +193,9 @@ def load_increment(spark: SparkSession, increment: DataFrame, star_dir: str, par
 
 def read_fact(spark: SparkSession, star_dir: str) -> DataFrame:
     """The sales fact over every loaded day."""
-    return spark.read.parquet(f"{star_dir}/f_sales").select(*FACT_COLUMNS)
+    return read_appended(spark, f"{star_dir}/f_sales", FACT_SCHEMA)
 
 
 def read_retention(spark: SparkSession, star_dir: str) -> DataFrame:
     """The weekly retention table over every loaded week."""
-    return spark.read.parquet(f"{star_dir}/f_customer_retention").select(*RETENTION_COLUMNS)
+    return read_appended(spark, f"{star_dir}/f_customer_retention", RETENTION_SCHEMA)

@@ -57,8 +57,9 @@ def stage_rows(spark: SparkSession, source: DataFrame, staging_dir: str, keys: l
     current = existing.join(F.broadcast(touched), "day", "left_semi") if existing is not None else None
     merged = batch.dropDuplicates(keys) if current is None else \
         current.unionByName(new_rows(current, batch, keys))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if current is not None:
+        merged = merged.checkpoint(eager=True)  # the write replaces folders that it would still read
+    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(staging_dir))
     return spark.read.schema(batch.schema).parquet(staging_dir).select(*columns)
 
@@ -201,7 +202,7 @@ def transaction_metrics_job(spark: SparkSession, base_dir: str, out_dir: str | N
     metrics_dir = f"{out}/global_metrics"
     (metrics.withColumn("day", F.col("date_update")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(metrics_dir))
-    return spark.read.parquet(metrics_dir).select(
+    return spark.read.schema(metrics.schema).parquet(metrics_dir).select(
         "date_update", "currency_from", "amount_total", "cnt_transactions", "avg_transactions_per_account",
         "cnt_accounts_make_transactions")
 
@@ -216,4 +217,4 @@ def transactions_clustered_layout_job(spark: SparkSession, base_dir: str, out_di
     table = "transactions_clustered_" + out.rstrip("/").split("/")[-1].replace("-", "_")
     version = write_clustered(tx.withColumn("day", F.to_date("transaction_dt")), path, table, "day",
                               "account_number_from", "transaction_dt", buckets)
-    return spark.read.parquet(version).select(*TX_COLUMNS)
+    return spark.read.schema(tx.schema).parquet(version).select(*TX_COLUMNS)

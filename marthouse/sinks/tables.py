@@ -68,10 +68,9 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """An append-only table, or an empty frame of ``schema`` before its first load."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    """The columns of ``schema`` of an append-only table, or an empty frame before its first load."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
 def append_rows(df: DataFrame, path: str) -> None:
