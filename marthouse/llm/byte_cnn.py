@@ -19,17 +19,20 @@ PAD = max(WIDTHS)
 
 
 def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes laid out so that every text starts a new window, and the first window of each text.
+    """One row of ``WINDOW + PAD`` bytes for each window of every text, and the first window of each text.
 
-    A text without bytes has one window of zeros; the last window of a text is filled with zeros.
+    The last ``PAD`` bytes are the next window's first ones.  Beyond a text's end there are zeros, so its rows
+    don't depend on the texts beside it; a text without bytes has one window of zeros.
     """
     sizes = np.diff(offsets)
     count = np.maximum(1, -(-sizes // WINDOW))
     first = np.concatenate([[0], np.cumsum(count)])
-    out = np.zeros(int(first[-1]) * WINDOW + PAD, np.uint8)
+    laid = np.zeros(int(first[-1]) * WINDOW + PAD, np.uint8)
     for a, n, w in zip(offsets[:-1].tolist(), sizes.tolist(), first[:-1].tolist()):
-        out[w * WINDOW:w * WINDOW + n] = data[a:a + n]
-    return out, first
+        laid[w * WINDOW:w * WINDOW + n] = data[a:a + n]
+    rows = np.lib.stride_tricks.sliding_window_view(laid, WINDOW + PAD)[::WINDOW].copy()
+    rows[first[1:] - 1, WINDOW:] = 0
+    return rows, first
 
 
 class ByteCnn:
@@ -90,19 +93,19 @@ class ByteCnn:
             out[w] = [(by_byte[j][:, None] + by_byte[j + 1][None]).reshape(65536, FILTERS) for j in range(0, w, 2)]
         return out
 
-    def logits(self, padded: np.ndarray, tables: dict[int, list[np.ndarray]]) -> np.ndarray:
-        """One row of class values for each window of the layout that ``windows`` gives."""
-        pairs = padded[:-1].astype(np.int32) * 256 + padded[1:]
-        n = (len(padded) - PAD) // WINDOW
+    def logits(self, rows: np.ndarray, tables: dict[int, list[np.ndarray]]) -> np.ndarray:
+        """One row of class values for each row that ``windows`` gives."""
+        n = len(rows)
         hidden = np.empty((n, FILTERS * len(WIDTHS)), np.float32)
         for at in range(0, n, 16):
             end = min(n, at + 16)
+            pairs = rows[at:end, :-1].astype(np.int32) * 256 + rows[at:end, 1:]
             for k, w in enumerate(WIDTHS):
-                answers = tables[w][0].take(pairs[at * WINDOW:end * WINDOW], axis=0)
+                answers = tables[w][0].take(pairs[:, :WINDOW], axis=0)
                 for j, more in enumerate(tables[w][1:], 1):
-                    answers += more.take(pairs[at * WINDOW + 2 * j:end * WINDOW + 2 * j], axis=0)
+                    answers += more.take(pairs[:, 2 * j:2 * j + WINDOW], axis=0)
                 hidden[at:end, k * FILTERS:(k + 1) * FILTERS] = (
-                    answers.reshape(end - at, WINDOW, FILTERS).max(axis=1) + self.params[f"b{w}"])
+                    answers.max(axis=1) + self.params[f"b{w}"])
         return np.maximum(hidden, 0) @ self.params["out"] + self.params["bias"]
 
 
@@ -121,8 +124,8 @@ def window_logits(model: ByteCnn, column: pa.Array) -> Iterator[tuple[np.ndarray
     """For each block of texts: (values of all its windows, first window of each text)."""
     tables = model.tables()
     for _, data, offsets in text_blocks(column):
-        padded, first = windows(data, offsets)
-        yield model.logits(padded, tables), first
+        rows, first = windows(data, offsets)
+        yield model.logits(rows, tables), first
 
 
 def sample_windows(texts: list[str], labels: np.ndarray, per_text: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:

@@ -60,52 +60,66 @@ def _pieces(items: list[tuple[int, str]], errors: float) -> ahocorasick.Automato
     return automaton
 
 
-def _search(items: list[tuple[int, str]], errors: float):
+def _inside_word(text: str, begin: int, end: int) -> bool:
+    return text[begin - 1:begin].isalnum() and text[begin].isalnum() or text[end - 1].isalnum() and text[end:end + 1].isalnum()
+
+
+def _found(text: str, automaton: ahocorasick.Automaton) -> set[int]:
+    seen: set[int] = set()
+    tried: set[tuple[int, int]] = set()
+    for end, uses in automaton.iter(text):
+        for item_id, item, piece_end, allowed in uses:
+            begin = end + 1 - piece_end
+            if item_id in seen or (item_id, begin) in tried:
+                continue
+            tried.add((item_id, begin))
+            if not allowed:
+                if not _inside_word(text, begin, end + 1):
+                    seen.add(item_id)
+                continue
+            around = text[max(0, begin - allowed):begin + len(item) + allowed]
+            if edit_distance(item, around) <= allowed:
+                seen.add(item_id)
+    return seen
+
+
+def _search(items: list[tuple[int, str]], errors: float, text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _pieces(items, errors)
         for batch in batches:
-            hits = []
-            for value in batch.column(1):
-                text, seen, tried = normal(value.as_py() or ""), set(), set()
-                for end, uses in automaton.iter(text) if items else ():
-                    for item_id, item, piece_end, allowed in uses:
-                        begin = end + 1 - piece_end
-                        if item_id in seen or (item_id, begin) in tried:
-                            continue
-                        tried.add((item_id, begin))
-                        around = text[max(0, begin - allowed):begin + len(item) + allowed]
-                        if edit_distance(item, around) <= allowed:
-                            seen.add(item_id)
-                hits.append(sorted(seen))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hits, pa.list_(pa.int64()))], names=["doc_id", "item_ids"])
+            before = batch.column(batch.num_columns - 1).to_pylist()
+            hits = [sorted({*known, *_found(normal(value.as_py() or ""), automaton)}) if items else known
+                    for value, known in zip(batch.column(text_at), before)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(hits, pa.list_(pa.int64()))], names=batch.schema.names)
     return run
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
-    """``doc_id`` and ``item_ids``, the benchmark items found in it, for every row of ``docs``.
+def with_hits(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
+    """The rows of ``docs`` with a last column ``__hits``: the benchmark items found in the text.
 
     Case and the kind of white space don't count.  Null and empty items match nothing, null
-    texts hold nothing.  The benchmark is a stated set: it reaches the tasks in blocks of at most
-    ``BLOCK_ITEMS`` items.  With several blocks, rows that repeat an id are merged.
+    texts hold nothing.  Items that are too short for errors match whole words only.  The benchmark is a stated set:
+    it reaches the tasks in blocks of about ``BLOCK_ITEMS`` items, and each block passes over the rows once.
     """
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
     items = benchmark.select(benchmark["item_id"].cast("long").alias("item_id"), benchmark["text"].alias("text")).where("item_id is not null")
-    blocks = 1 + items.count() // BLOCK_ITEMS * 2
-    out = None
+    blocks = 1 + items.count() // BLOCK_ITEMS
+    out, text_at = docs.withColumn("__hits", F.array().cast("array<long>")), docs.columns.index("text")
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toLocalIterator()
         known = [(r.item_id, item) for r in rows if (item := normal(r.text or ""))]
-        found = texts.mapInArrow(_search(known, errors), "doc_id long, item_ids array<long>")
-        out = found if out is None else out.union(found)
-    if blocks == 1:
-        return out
-    return out.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+        out = out.mapInArrow(_search(known, errors, text_at), out.schema)
+    return out
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
+    """``doc_id`` and ``item_ids``, the benchmark items found in it, for every row of ``docs`` (as ``with_hits``)."""
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
+    return with_hits(texts, benchmark, errors).select("doc_id", F.col("__hits").alias("item_ids"))
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
-    """The rows of ``docs`` whose id has no benchmark item in any of its texts; columns as they are."""
-    found = benchmark_hits(docs, benchmark, errors).where("size(item_ids) > 0").select(F.col("doc_id").alias("__id"))
-    return docs.join(found, docs.doc_id == F.col("__id"), "left_anti")
+    """The rows of ``docs`` whose text holds no benchmark item, those without an id included; columns as they are."""
+    return with_hits(docs, benchmark, errors).where("size(__hits) = 0").select(*docs.columns)
 
 
 def contaminated_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,9 @@ from marthouse.llm.components import components
 from marthouse.llm.shingles import mix, shingle_sets
 from marthouse.llm.storage import table, written
 
-BANDS, ROWS = 20, 6
-REGISTERS = BANDS * ROWS  # at similarity 0.85 a pair misses all bands once in 10,000
+REGISTERS = 120
+#: Chance with which a pair at the threshold may agree on no band and be missed.
+MISSED = 1e-4
 BASE, RATE = 1.001, 20.0
 #: Standard errors by which an estimate may fall below the threshold and still be checked exactly.
 SLACK = 4.0
@@ -33,7 +34,13 @@ SLACK = 4.0
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 20
 _rng = np.random.default_rng(7)
 _SEEDS = _rng.integers(1, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_SEEDS = _rng.integers(1, 2**64, (BANDS, ROWS), np.uint64)
+_BAND_SEEDS = _rng.integers(1, 2**64, REGISTERS, np.uint64)
+
+
+def band_rows(percent: int) -> int:
+    """The most registers in a band for which a pair at the threshold is missed no more often than ``MISSED``."""
+    fits = [r for r in range(1, 13) if REGISTERS % r == 0 and (1 - (percent / 100)**r)**(REGISTERS // r) <= MISSED]
+    return max(fits, default=1)
 
 
 def smallest_hashes(found: np.ndarray) -> np.ndarray:
@@ -71,24 +78,28 @@ def likely(sizes_a: np.ndarray, sizes_b: np.ndarray, more: np.ndarray, less: np.
 SKETCH = "doc_id long, n_shingles long, d1 long, d2 long, registers binary, bands array<long>"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, lows = [], [], []
-        for found in shingle_sets(batch.column(1)):
-            sizes.append(len(found))
-            digests.append((found.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(found + np.uint64(len(found))))))
-            lows.append(smallest_hashes(found))
-        if not sizes:
-            continue
-        regs = registers(np.stack(lows))
-        keys = mix((regs.reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_SEEDS).sum(axis=2, dtype=np.uint64)
-                   + np.arange(BANDS, dtype=np.uint64))
-        digest = np.array(digests, np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-             pa.array([r.tobytes() for r in regs], pa.binary()),
-             pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())],
-            names=["doc_id", "n_shingles", "d1", "d2", "registers", "bands"])
+def _sketch(rows: int):
+    bands = REGISTERS // rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, lows = [], [], []
+            for found in shingle_sets(batch.column(1)):
+                sizes.append(len(found))
+                digests.append((found.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(found + np.uint64(len(found))))))
+                lows.append(smallest_hashes(found))
+            if not sizes:
+                continue
+            regs = registers(np.stack(lows))
+            keys = mix((regs.astype(np.uint64) * _BAND_SEEDS).reshape(-1, bands, rows).sum(axis=2, dtype=np.uint64)
+                       + np.arange(bands, dtype=np.uint64))
+            digest = np.array(digests, np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
+                 pa.array([r.tobytes() for r in regs], pa.binary()),
+                 pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel())],
+                names=["doc_id", "n_shingles", "d1", "d2", "registers", "bands"])
+    return run
 
 
 def _root(parent: list[int], x: int) -> int:
@@ -159,7 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     id links with nothing, has no component and is kept.  Other columns of ``docs`` are not read.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    sketches = written(texts.mapInArrow(_sketch, SKETCH), "sketches")
+    sketches = written(texts.mapInArrow(_sketch(band_rows(percent)), SKETCH), "sketches")
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = written(full.groupBy("d1", "d2").agg(F.min("doc_id").alias("rep")), "classes")
     reps = full.join(classes, (full.doc_id == classes.rep) & (full.d1 == classes.d1) & (full.d2 == classes.d2), "left_semi")

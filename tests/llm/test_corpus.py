@@ -9,6 +9,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -199,6 +200,32 @@ def test_benchmark_items_are_found_despite_errors(spark, docs, none):
     assert decontaminate.clean(docs, items.limit(0)).count() == docs.count() and decontaminate.clean(none, items).count() == 0
 
 
+def test_benchmark_hits_are_the_same_in_any_number_of_blocks(spark, monkeypatch):
+    passages = [" ".join(words(random.Random(k), 12)) for k in range(30)]
+    items = spark.createDataFrame([*enumerate(passages), (30, "and"), (31, passages[0])], "item_id long, text string")
+    rows = [(1, passages[3]), (1, passages[4]), (None, passages[5] + " " + passages[0]), (2, "sand band"), (3, "(AND)"), (4, "x")]
+    texts = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, item_ids string")
+    want = [(None, [0, 5, 31]), (1, [3]), (1, [4]), (2, []), (3, [30]), (4, [])]
+    for size in (20_000, 7):
+        monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", size)
+        found = [(r.doc_id, r.item_ids) for r in decontaminate.benchmark_hits(texts, items).collect()]
+        assert sorted(found, key=lambda r: (r[0] or 0, r[1])) == want
+        assert {r.doc_id for r in decontaminate.clean(texts, items).collect()} == {2, 4}
+
+
+def test_scores_do_not_depend_on_the_texts_beside_a_text(spark):
+    rng = random.Random(6)
+    texts = [" ".join(words(rng, rng.randint(0, 200))) for _ in range(60)] + ["a" * n for n in (252, 253, 255, 256, 257, 512)]
+    model = quality.QualityModel(quality.ByteCnn(2), np.array([0.1, 1.0, 0.5, -0.5]))
+    alone = [model.scores(pa.array([t]))[0] for t in texts]
+    order = rng.sample(range(len(texts)), len(texts))
+    assert np.allclose(model.scores(pa.array([texts[k] for k in order])), [alone[k] for k in order], atol=1e-6)
+
+
+def test_bands_follow_the_threshold():
+    assert [near_duplicates.band_rows(p) for p in (80, 85, 95)] == [5, 6, 10]
+
+
 def test_mixture_keeps_every_source_within_one_block(spark, none):
     rows = [(k, "t", None, None if k % 10 == 0 else "ab"[k % 7 == 0], 1, 0.0, "x") for k in range(600)]
     weights = {"a": 0.5, "b": 0.3, "": 0.2}
