@@ -102,11 +102,11 @@ def test_nearest_place_matches_brute_force_at_any_number_of_places(spark):
     rng = np.random.default_rng(8)
     points = [(k, float(a), float(b)) for k, (a, b) in enumerate(zip(rng.uniform(-90, 90, 150), rng.uniform(-180, 180, 150)))]
     pts = spark.createDataFrame([*points, (900, None, 1.0)], "p int, lat double, lon double")
-    for n in (0, 1, 300, 3000):
+    for n, listed in ((0, 10), (1, 10), (1, 0), (300, 1000), (300, 10), (100_000, 1000)):
         where = np.stack([rng.uniform(-90, 90, n), rng.uniform(-180, 180, n)], axis=1)
         places = spark.createDataFrame([(k, "c", "UTC", float(a), float(b)) for k, (a, b) in enumerate(where)],
                                        "id int, city string, timezone string, lat double, lon double")
-        got = {r["p"]: r["place"]["id"] if r["place"] else None for r in nearest_place(pts, places).collect()}
+        got = {r["p"]: r["place"]["id"] if r["place"] else None for r in nearest_place(pts, places, listed_places=listed).collect()}
         assert len(got) == 151 and got[900] is None
         for p, lat, lon in points:
             a, b = np.radians([lat, lon]), np.radians(where)
