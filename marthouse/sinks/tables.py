@@ -39,6 +39,25 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a text file, compressed or not; empty for an empty file."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _hadoop_fs(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(hpath)
+    stream = fs.open(hpath)
+    try:
+        plain = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, and not a file or a pattern."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small file as a whole: readers see the old text or the new one, never a part."""
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway

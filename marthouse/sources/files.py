@@ -6,10 +6,17 @@ so they split across tasks like any other scan.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from marthouse.sinks.tables import first_line, is_folder
+
 
 def _struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
@@ -26,23 +33,38 @@ def with_defaults(df: DataFrame, defaults: dict[str, Column | object]) -> DataFr
     return df
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files below ``path`` by their first line.  One line of each file is read; empty files are left out."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        for file, header in zip(files, pool.map(lambda f: first_line(spark, f), files)):
+            if header:
+                groups[header].append(file)
+    return dict(groups)
+
+
 def read_increment(spark: SparkSession, path: str, schema: StructType | str,
                    defaults: dict[str, object] | None = None, sep: str = ",") -> DataFrame:
-    """A CSV increment read by header whose columns vary between days, typed to ``schema``.
+    """CSV increments read by header whose columns vary between files, typed to ``schema``.
 
-    Every column is read as text by its header name; columns of ``schema``
-    missing from the file become NULL (or their default), extra columns are
+    Files with the same header line are read together, and every column is
+    read as text by its header name.  Columns of ``schema`` missing from a
+    file become NULL (or their default) in its rows, extra columns are
     dropped, then each is cast with ``try_cast`` so a bad value is NULL
-    rather than a failed job.
+    rather than a failed job.  A folder without rows gives an empty table.
     """
     target = _struct(schema)
-    raw = spark.read.option("header", True).option("sep", sep).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in target.fields:
-        text = F.col(field.name) if field.name in present else F.lit(None).cast("string")
-        cols.append(text.try_cast(field.dataType).alias(field.name))
-    return with_defaults(raw.select(*cols), defaults or {})
+    reader = spark.read.option("header", True).option("sep", sep)
+    if is_folder(spark, path):
+        reader = reader.option("basePath", path)
+    parts = [spark.createDataFrame([], target)]
+    for _, files in sorted(files_by_header(spark, path).items()):
+        raw = reader.csv(files)
+        present = {c.lower() for c in raw.columns}
+        parts.append(raw.select(*[(F.col(f"`{f.name}`") if f.name.lower() in present else F.lit(None).cast("string"))
+                                  .try_cast(f.dataType).alias(f.name) for f in target.fields]))
+    return with_defaults(reduce(DataFrame.union, parts), defaults or {})
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -35,6 +36,23 @@ def test_increment_with_varying_columns(spark, out_dir):
         (1, "a", 10.5, "shipped"), (2, "b", None, "shipped"), (3, "c", 1.0, "refunded"), (4, "d", 2.0, "shipped")]
 
 
+def test_folder_of_files_with_different_headers_reads_as_its_files_one_by_one(spark, out_dir):
+    base = f"{_local(out_dir)}/mixed files"
+    # Made-up files: columns in another order, one missing, one extra, a compressed file, and an empty one.
+    texts = {"a.csv": "id,item,amount\n1,a,10.5\n", "b.csv": "amount,id,item\n7,2,b\n", "c.csv": "item,id\nc,3\n",
+             "d.csv": "id,item,amount\n4,d,oops\n", "e.csv": ""}
+    for name, text in texts.items():
+        _write(f"{base}/{name}", text)
+    with gzip.open(f"{base}/f.csv.gz", "wt") as fh:
+        fh.write("extra,amount,id\nx,1,5\n")
+    schema = "id bigint, item string, amount double"
+    whole = sorted(tuple(r) for r in read_increment(spark, base, schema, {"item": "none"}).collect())
+    assert whole == [(1, "a", 10.5), (2, "b", 7.0), (3, "c", None), (4, "d", None), (5, "none", 1.0)]
+    single = [tuple(r) for name in [*texts, "f.csv.gz"]
+              for r in read_increment(spark, f"{base}/{name}", schema, {"item": "none"}).collect()]
+    assert sorted(single) == whole
+
+
 def test_positional_csv_keeps_corrupt_lines(spark, out_dir):
     base = _local(out_dir)
     _write(f"{base}/pos/a.csv", "1,x\nnot-a-number,y\n")
