@@ -22,6 +22,7 @@ from marthouse.operators.vault import (hub_collisions, hub_rows, link_rows, new_
 from marthouse.operators.windows import first_per
 from marthouse.quality.checks import DataQualityError, check_references, fail_on_rows, missing_values
 from marthouse.session import ensure_job_conf, new_run_dir
+from marthouse.sinks.keyed import KeyedTable
 from marthouse.sinks.tables import append_rows, cluster_by_partition, read_appended, write_partitions
 from marthouse.sources.tables import read_table
 
@@ -60,6 +61,9 @@ VAULT_SCHEMAS = {
                        f"event_dt timestamp_ntz, {_STAMP}"),
 }
 
+# Satellites whose rows change: their first column is the key, current rows are kept apart from the history.
+VERSIONED = ("s_user_chatinfo", "s_user_socdem", "s_group_name", "s_group_private_status", "s_dialog_info")
+
 
 # ---------------------------------------------------------------- staging
 
@@ -181,11 +185,11 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
     """Append one batch to a vault table by its rule; return the number of rows added.
 
     Hub loads first check the new keys for hash collisions and refuse to
-    load (writing the offending keys to ``_collisions/<table>``) if any.  A
-    satellite refuses a change that is not later than the key's stored rows,
-    because the latest of them could then not be told.
+    load (writing the offending keys to ``_collisions/<table>``) if any.
     """
     kind, batch, keys, attrs = rule
+    if kind == "sat":
+        return load_satellite(satellite(spark, vault_dir, name), batch, attrs, as_of, load_src)
     path = f"{vault_dir}/{name}"
     existing = read_appended(spark, path, VAULT_SCHEMAS[name])
     if kind == "hub":
@@ -200,12 +204,7 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
             append_rows(fresh, path)
         fresh.unpersist()
         return added
-    if kind == "link":
-        fresh = new_link_rows(existing, batch, keys, as_of, load_src)
-    else:
-        fresh = satellite_changes(existing, batch, keys, attrs, as_of, load_src)
-        not_earlier = existing.where(F.col("load_dt") >= F.lit(as_of).cast("timestamp_ntz"))
-        fail_on_rows(fresh.join(not_earlier, keys, "left_semi"), f"{name}: changes must be loaded at a later time than {as_of}")
+    fresh = new_link_rows(existing, batch, keys, as_of, load_src)
     # Written in one pass; the added count comes from stored row counts,
     # which Parquet answers from file footers.
     before = existing.count()
@@ -213,6 +212,30 @@ def load_vault_table(spark: SparkSession, vault_dir: str, name: str, rule: tuple
     return read_appended(spark, path, VAULT_SCHEMAS[name]).count() - before
 
 
+def satellite(spark: SparkSession, vault_dir: str, name: str) -> KeyedTable:
+    """A satellite's current rows; its change feed holds every version that was loaded."""
+    fields = VAULT_SCHEMAS[name]
+    return KeyedTable(spark, f"{vault_dir}/{name}", fields, [fields.split()[0]])
+
+
+def load_satellite(table: KeyedTable, batch: DataFrame, attrs: list[str], as_of, load_src: str = LOAD_SRC) -> int:
+    """Add a version for every key of ``batch`` that is new or has changed; return their number.
+
+    The batch is compared with the current rows in its keys' buckets, so a
+    load costs the same however long the history is.  A change that is not
+    later than the key's current row is refused.
+    """
+    seen = table.last_load
+    current = table.rows_of(batch)
+    fresh = satellite_changes(current, batch, table.keys, attrs, as_of, load_src)
+    if seen:
+        not_earlier = current.where(F.col("load_dt") >= F.lit(as_of).cast("timestamp_ntz"))
+        fail_on_rows(fresh.join(not_earlier, table.keys, "left_semi"),
+                     f"{table.path}: changes must be loaded at a later time than {as_of}")
+    table.merge(fresh, newer="load_dt")
+    return table.changes(seen).count()
+
+
 def load_vault(spark: SparkSession, vault_dir: str, groups: DataFrame, group_log: DataFrame, dialogs: DataFrame,
                users: DataFrame | None = None, as_of=None, tables: list[str] | None = None) -> DataFrame:
     """Load every (or the named) vault table from validated rows; report rows added and stored.
@@ -242,6 +265,9 @@ def report_unknown_groups(unknown: DataFrame, vault_dir: str) -> None:
 
 
 def read_vault(spark: SparkSession, vault_dir: str, name: str) -> DataFrame:
+    """All rows of a vault table; of a satellite, every version."""
+    if name in VERSIONED:
+        return satellite(spark, vault_dir, name).changes().select("new.*")
     return read_appended(spark, f"{vault_dir}/{name}", VAULT_SCHEMAS[name])
 
 

@@ -60,11 +60,11 @@ class KeyedTable:
     def _bucket(self, *columns: Column) -> Column:
         return F.pmod(F.xxhash64(*columns), F.lit(self._state["buckets"])).cast("int")
 
-    def _files(self, kind: str, load: str) -> DataFrame:
+    def _files(self, kind: str, *loads: str) -> DataFrame:
         bucket = T.StructField("_bucket", T.IntegerType())
         versions = [T.StructField(name, self.fields) for name in ("old", "new")]
         stored = T.StructType([*(self.fields if kind == "rows" else versions), bucket])
-        return self.spark.read.schema(stored).parquet(f"{self.path}/{load}/{kind}")
+        return self.spark.read.schema(stored).parquet(*[f"{self.path}/{load}/{kind}" for load in loads])
 
     def _typed(self, rows: DataFrame) -> list[Column]:
         return [rows[f.name].cast(f.dataType).alias(f.name) for f in self.fields]
@@ -86,6 +86,8 @@ class KeyedTable:
 
     def rows_of(self, ids: DataFrame) -> DataFrame:
         """The current rows whose ``bucket_by`` columns occur in ``ids``, read from the buckets of ``ids`` only."""
+        if not self._state["current"]:
+            return self.read()
         wanted = ids.select(*self.bucket_by).distinct()
         buckets = {r[0] for r in wanted.select(self._bucket(*map(F.col, self.bucket_by))).distinct().collect()}
         return matching(self._stored(buckets).drop("_bucket"), wanted, self.bucket_by, "left_semi")
@@ -99,11 +101,10 @@ class KeyedTable:
         row = F.struct(*self.fields.names)
         none = F.lit(None).cast(self.fields)
         parts = [self.spark.createDataFrame([], self.fields).select(none.alias("old"), row.alias("new"))]
-        for load in loads[loads.index(after) + 1 if after else 0:]:
-            if load.endswith("-new"):
-                parts.append(self._files("rows", load).select(none.alias("old"), row.alias("new")))
-            else:
-                parts.append(self._files("changes", load).select("old", "new"))
+        later = loads[loads.index(after) + 1 if after else 0:]
+        parts += [self._files("rows", load).select(none.alias("old"), row.alias("new")) for load in later if load.endswith("-new")]
+        if merged := [load for load in later if not load.endswith("-new")]:
+            parts.append(self._files("changes", *merged).select("old", "new"))
         return reduce(DataFrame.union, parts)
 
     def append(self, rows: DataFrame, marks: dict | None = None) -> None:
@@ -159,7 +160,8 @@ class KeyedTable:
     def unused_folders(self, keep: int = 7) -> list[str]:
         """Folders of loads before the last ``keep`` that hold no current rows, for the storage's own clean-up.
 
-        Readers that started before those loads, and steps that lag behind them, still need the folders.
+        Readers that started before those loads, and steps that lag behind them, still need the folders.  So does
+        everyone who reads the table's history from ``changes``.
         """
         current = {load for loads in self._state["current"].values() for load in loads}
         return [f"{self.path}/{load}" for load in self._state["loads"][:-keep] if load not in current]
