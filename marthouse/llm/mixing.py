@@ -1,65 +1,104 @@
 """Interleaves sources at target weights by Pfair scheduling.
 
-Time is divided into slots of one block of documents each.  A source of weight w has the window from
-floor((j - 1) / w) to ceil(j / w) for its j-th block, and of the blocks whose window has begun the
-one with the earliest deadline takes the slot.  At every slot each source then lies less than one
-block from its share.  With weights rounded to whole slots of a period the schedule repeats, so one
-period is worked out and every document finds its place by a join.
+Time is divided into slots of half a block of documents.  A source of weight w has the window from
+floor((j - 1) / w) to ceil(j / w) for its j-th turn, and of the turns whose window has begun the one
+with the earliest deadline takes the slot.
+
+To place documents in parallel, time is cut into periods.  The same rule first settles how many turns
+each source has had at the end of every period, which leaves it less than one turn from its share for
+any weights.  Each task then schedules the periods that its documents fall into, again less than one
+turn from an even spread.  Together that is less than one block at every position.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from math import isqrt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marthouse.llm.storage import table
 
-#: Documents in a block and slots in a period (more if there are very many sources).
-BLOCK, PERIOD = 8, 1000
+#: Documents in a block, and in a turn.
+BLOCK, TURN = 8, 4
+#: Slots in a period at least; a long mixture has about as many periods as a period has slots.
+PERIOD = 1000
 #: Without given weights a source weighs its size to this power, which favours small sources.
 TEMPER = 0.7
 #: Documents that are ranked together.
 RANKED_ROWS = 20_000
+#: Repetitions of a row that are listed at once.
+LISTED_EPOCHS = 10_000
 
 
-def whole_slots(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period: shares rounded by largest remainder, at least one each."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    while (left := period - sum(slots.values())) > 0:
-        for s in by_rest[:left]:
-            slots[s] += 1
-    while (over := sum(slots.values()) - period) > 0:
-        for s in sorted(slots, key=lambda s: (-slots[s], s))[:over]:
-            slots[s] -= slots[s] > 1
-    return slots
-
+def turns_by_period(weights: Sequence[float], needed: Sequence[int], period: int) -> np.ndarray:
+    """Turns that each source has had at the start of each period, until all have had the ``needed`` ones.
 
-def schedule(slots: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block number, slot) over one period, by earliest deadline among released blocks."""
-    period = sum(slots.values())
-    waiting = [[] for _ in range(period + 1)]
-    for s, n in slots.items():
+    At the end of a period all turns due by then are done; slots left over go to turns that have begun, earliest
+    deadline first.
+    """
+    exact = [Fraction(w) for w in weights]
+    shares = [w / sum(exact) for w in exact]
+    done = [0] * len(shares)
+    out = [done]
+    while any(n < k for n, k in zip(done, needed)):
+        end = len(out) * period
+        done = [max(n, int(end * w)) for n, w in zip(done, shares)]
+        begun = sorted(((n + 1) / w, i) for i, (n, w) in enumerate(zip(done, shares)) if n < end * w)
+        for _, i in begun[:end - sum(done)]:
+            done[i] += 1
+        out.append(done)
+    return np.array(out)
+
+
+def schedule(turns: Sequence[int]) -> list[list[int]]:
+    """Slots of each source's turns in one period, by earliest deadline among the turns that have begun."""
+    period = sum(turns)
+    waiting = [[] for _ in range(period)]
+    for s, n in enumerate(turns):
         for j in range(n):
-            waiting[j * period // n].append((-(-(j + 1) * period // n), s, j))
-    ready, out = [], []
+            waiting[j * period // n].append((-(-(j + 1) * period // n), s))
+    ready, slots = [], [[] for _ in turns]
     for slot in range(period):
-        for job in waiting[slot]:
-            heapq.heappush(ready, job)
-        _, s, j = heapq.heappop(ready)
-        out.append((s, j, slot))
-    return out
+        for turn in waiting[slot]:
+            heapq.heappush(ready, turn)
+        slots[heapq.heappop(ready)[1]].append(slot)
+    return slots
+
+
+def _slot_of(starts: np.ndarray, period: int):
+    """Function of a source's number and its turn: the turn's slot in the mixture."""
+
+    def slots(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = {}
+        for source, turn in batches:
+            source, turn = source.to_numpy(), turn.to_numpy()
+            out = np.empty(len(turn), dtype=np.int64)
+            for s in np.unique(source):
+                of_source = np.flatnonzero(source == s)
+                periods = np.searchsorted(starts[:, s], turn[of_source], side="right") - 1
+                for p in np.unique(periods):
+                    if p not in known:
+                        if len(known) == 16:
+                            known.clear()
+                        known[p] = [np.array(x, dtype=np.int64) for x in schedule((starts[p + 1] - starts[p]).tolist())]
+                    rows = of_source[periods == p]
+                    out[rows] = p * period + known[p][s][turn[rows] - starts[p, s]]
+            yield pd.Series(out)
+
+    # Marked so that Spark doesn't run it a second time for the filter on its result.
+    return F.pandas_udf(slots, "long").asNondeterministic()
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, source_col: str = "source", seed: int = 0) -> DataFrame:
     """The rows of ``docs`` in their mixed order: all columns, with ``mix_epoch`` and ``mix_position``.
 
-    Every row occurs at least once.  The mixture ends when the last source has been read through; a
+    Up to every position, each source is less than ``BLOCK`` documents from its share.  Every row occurs at least once.  The mixture ends when the last source has been read through; a
     source that ends sooner starts again with the next ``mix_epoch``.  Positions run from 0 without
     gaps.  ``weights`` gives a weight above zero for every source; rows without a source form one
     named ''.  Within a source the order is random by ``seed``.  An empty table gives an empty
@@ -74,13 +113,14 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, source_co
         return docs.withColumn("mix_epoch", F.lit(0).cast("long")).withColumn("mix_position", F.lit(0).cast("long"))
     if weights is not None and (missing := [s for s in sizes if weights.get(s, 0) <= 0]):
         raise ValueError(f"no weight above zero for {missing[:5]}")
-    shares = {s: weights[s] if weights else n**TEMPER for s, n in sizes.items()}
-    period = max(PERIOD, 8 * len(sizes))
-    slots = whole_slots(shares, period)
-    plan = schedule(slots)
-    at = {(s, j): slot for s, j, slot in plan}
-    last = {s: (n - 1) // BLOCK for s, n in sizes.items()}
-    length = 1 + max(last[s] // slots[s] * period + at[s, last[s] % slots[s]] for s in sizes)
+    names = sorted(sizes)
+    shares = [weights[s] if weights else sizes[s]**TEMPER for s in names]
+    needed = [-(-sizes[s] // TURN) for s in names]
+    period = max(PERIOD, isqrt(int(max(k / w for k, w in zip(needed, shares)) * sum(shares))))
+    starts = turns_by_period(shares, needed, period)
+    # The sources that are read through last are so in the last period.
+    final = schedule((starts[-1] - starts[-2]).tolist())
+    length = (len(starts) - 2) * period + 1 + max(final[i][k - 1 - starts[-2, i]] for i, k in enumerate(needed) if k > starts[-2, i])
 
     spark = docs.sparkSession
     buckets = 1 + sum(sizes.values()) // RANKED_ROWS
@@ -89,17 +129,15 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, source_co
     offsets = (rows.groupBy("__source", "__bucket").count()
                .select("__source", "__bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset")))
     by_order = Window.partitionBy("__source", "__bucket").orderBy("__order")
-    facts = spark.createDataFrame([(s, n, slots[s], length * BLOCK // n + 1) for s, n in sizes.items()],
-                                  "__source string, __size long, __slots long, __epochs long")
-    places = spark.createDataFrame(plan, "__source string, __turn long, __slot long")
-    ranked = (rows.withColumn("__rank", F.row_number().over(by_order)).join(offsets, ["__source", "__bucket"]).join(facts, "__source")
-              .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__epochs"))))
-              .withColumn("__index", F.expr("mix_epoch * __size + __offset + __rank - 1"))
-              .withColumn("__turn", F.expr(f"__index div {BLOCK} % __slots")))
-    return (ranked.join(places, ["__source", "__turn"])
-            .withColumn("__slot", F.expr(f"__index div {BLOCK} div __slots * {period} + __slot"))
-            .where(F.col("__slot") < length)
-            .withColumn("mix_position", F.expr(f"__slot * {BLOCK} + __index % {BLOCK}"))
+    facts = spark.createDataFrame([(s, i, sizes[s], int(starts[-1, i]) * TURN) for i, s in enumerate(names)],
+                                  "__source string, __number int, __size long, __places long")
+    ranked = rows.withColumn("__rank", F.row_number().over(by_order)).join(offsets, ["__source", "__bucket"]).join(F.broadcast(facts), "__source")
+    repeated = (ranked.withColumn("__from", F.explode(F.expr(f"sequence(0L, __places div __size, {LISTED_EPOCHS}L)")))
+                .withColumn("mix_epoch", F.explode(F.expr(f"sequence(__from, least(__from + {LISTED_EPOCHS - 1}, __places div __size))")))
+                .withColumn("__index", F.expr("mix_epoch * __size + __offset + __rank - 1")).where("__index < __places"))
+    return (repeated.withColumn("__slot", _slot_of(starts, period)("__number", F.expr(f"__index div {TURN}")))
+            .where(F.col("__slot") < int(length))
+            .withColumn("mix_position", F.expr(f"__slot * {TURN} + __index % {TURN}"))
             .select(*columns, "mix_epoch", "mix_position"))
 
 

@@ -226,17 +226,36 @@ def test_bands_follow_the_threshold():
     assert [near_duplicates.band_rows(p) for p in (80, 85, 95)] == [5, 6, 10]
 
 
-def test_mixture_keeps_every_source_within_one_block(spark, none):
-    rows = [(k, "t", None, None if k % 10 == 0 else "ab"[k % 7 == 0], 1, 0.0, "x") for k in range(600)]
-    weights = {"a": 0.5, "b": 0.3, "": 0.2}
-    found = mixing.mixed(spark.createDataFrame(rows, DOCS), weights).orderBy("mix_position").collect()
-    assert [r.mix_position for r in found] == list(range(len(found)))
-    assert {r.doc_id for r in found if r.mix_epoch == 0} == set(range(600))
-    seen = dict.fromkeys(weights, 0)
-    for k, r in enumerate(found, 1):
-        seen[r.source or ""] += 1
-        if k % mixing.BLOCK == 0:
-            assert all(abs(n - weights[s] * k) < mixing.BLOCK for s, n in seen.items())
+@pytest.mark.parametrize("weights, sizes", [
+    ({"a": 0.5, "b": 0.3, "": 0.2}, {"a": 460, "b": 80, "": 60}),
+    ({"a": 1.0, "b": 1.0, "": 1.0}, {"a": 9000, "b": 500, "": 1}),
+    ({"a": 0.7, "b": 0.2999, "": 0.0001}, {"a": 300, "b": 30, "": 5}),
+    (None, {"a": 5000, "b": 77, "": 3}),
+])
+def test_mixture_keeps_every_source_within_one_block(spark, weights, sizes):
+    rows = [(k, "t", None, s or None, 1, 0.0, "x") for k, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    found = mixing.mixed(spark.createDataFrame(rows, DOCS), weights).select("mix_position", "source", "doc_id", "mix_epoch").toPandas()
+    found = found.sort_values("mix_position")
+    assert (found.mix_position == np.arange(len(found))).all()
+    assert sorted(found.doc_id[found.mix_epoch == 0]) == list(range(len(rows)))
+    assert not found.duplicated(["doc_id", "mix_epoch"]).any()
+    weights = weights or {s: n**mixing.TEMPER for s, n in sizes.items()}
+    for s, w in weights.items():
+        share = np.arange(1, len(found) + 1) * w / sum(weights.values())
+        assert np.abs((found.source.fillna("") == s).cumsum() - share).max() < mixing.BLOCK
+
+
+def test_any_weights_keep_their_share_over_many_periods():
+    rng = np.random.default_rng(3)
+    for n in (2, 5, 40):
+        weights = (rng.random(n) ** 6 + 1e-6).tolist()
+        starts = mixing.turns_by_period(weights, [0] * (n - 1) + [int(weights[-1] / sum(weights) * 60_000)], 100)
+        ends = np.arange(len(starts)) * 100
+        assert (starts.sum(axis=1) == ends).all() and (np.diff(starts, axis=0) >= 0).all()
+        assert np.abs(starts - ends[:, None] * np.array(weights) / sum(weights)).max() < 1 + 1e-6
+
+
+def test_mixture_of_nothing(none):
     assert mixing.mixed(none).count() == 0
 
 
