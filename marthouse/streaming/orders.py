@@ -8,14 +8,15 @@ An order-service topic carries one JSON message per order version::
                  "products": [{"id", "name", "category"}]}}
 
 Streaming queries consume it, each exactly once through its checkpoint
-and the file sink's commit log:
+and the file sink's commit log (satellites: through partitions that a
+repeated micro-batch replaces):
 
 * hubs and links: every message is exploded into hub and link rows, and
   ``dropDuplicates`` on (table, key) keeps each key's first appearance in
   the state store, so replays add nothing;
-* satellites: per (satellite, key) the state holds the latest attribute
-  hash and message time, so an older message sent again is skipped; ``applyInPandasWithState`` walks the key's rows of the micro-batch in
-  message order and emits the rows that change it;
+* satellites: a table beside them holds each (satellite, key)'s latest attribute
+  hash and message time.  A window puts the key's rows of the micro-batch in
+  message order and keeps those that change it; an older message sent again is skipped;
 * product events: one event per message and product, written as JSON
   records to the counters' input topic;
 * unreadable: messages without a readable order, order id or message time
@@ -32,12 +33,9 @@ value is its row of the latest batch, or else that of the base table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marthouse.functions.scalar import md5_uuid, parse_ts, uuid5_key
 from marthouse.operators.vault import hashdiff
@@ -152,30 +150,21 @@ def satellite_rows(orders: DataFrame) -> DataFrame:
 
 _SAT_OUTPUT = ("satellite string, business_key string, effective_ts timestamp_ntz, name string, login string, "
                "cost decimal(19,5), payment decimal(19,5), status string, hashdiff string")
-_SAT_STATE = "hashdiff string, sent_us bigint"
+SATELLITE_STATE = "satellite string, business_key string, hashdiff string, sent_us bigint"
 
 
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one satellite key whose attributes differ from the previous row (state seeds the first)."""
-    seen_hash, seen_us = state.get if state.exists else (None, None)
-    frames = [b if seen_us is None else b[b["sent_us"] >= seen_us] for b in batches]
-    frames = [b for b in frames if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["effective_ts", "offset", "partition"], kind="stable")
-    previous = rows["hashdiff"].shift(1)
-    previous.iloc[0] = seen_hash
-    changed = rows[rows["hashdiff"] != previous]
-    state.update((rows["hashdiff"].iloc[-1], int(rows["sent_us"].iloc[-1])))
-    if not changed.empty:
-        yield changed[["satellite", "business_key", "effective_ts", "name", "login", "cost", "payment", "status",
-                       "hashdiff"]]
+def satellite_changes(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Satellite candidate rows in message order: which ``changed`` their key's attributes, and which is its ``last``.
 
-
-def satellite_changes(orders: DataFrame) -> DataFrame:
-    """Streaming satellite rows: the changes of every key, first appearance included."""
-    return (satellite_rows(orders).groupBy("satellite", "business_key")
-            .applyInPandasWithState(_changes, _SAT_OUTPUT, _SAT_STATE, "append", GroupStateTimeout.NoTimeout))
+    ``seen`` holds the last row of every key from before.  Rows sent earlier than that one are left out.
+    """
+    key = ["satellite", "business_key"]
+    before = seen.select(*key, F.col("hashdiff").alias("seen_hash"), F.col("sent_us").alias("seen_us"))
+    walk = Window.partitionBy(*key).orderBy("effective_ts", "offset", "partition")
+    previous = F.coalesce(F.lag("hashdiff").over(walk), F.col("seen_hash"))
+    return (rows.join(before, key, "left").where("seen_us is null or sent_us >= seen_us")
+            .withColumn("changed", ~F.col("hashdiff").eqNullSafe(previous))
+            .withColumn("last", F.lead("hashdiff").over(walk).isNull()))
 
 
 def orders_as_of(orders: DataFrame, as_of) -> DataFrame:
@@ -254,14 +243,17 @@ def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns
                          ["hub"]),
         "links": lambda: (link_rows(orders, ns).dropDuplicates(["link", "left_key", "right_key"])
                           .select(*LINK_COLUMNS), ["link"]),
-        "satellites": lambda: (_stamp(satellite_changes(orders)), ["satellite"]),
         "product_events": lambda: (event_records(product_events(orders)), None),
         "unreadable": lambda: (unreadable_messages(messages), None),
     }
-    folders = {"hubs": "hubs", "links": "links", "satellites": "satellites", "product_events": "product_events_topic",
+    folders = {"hubs": "hubs", "links": "links", "product_events": "product_events_topic",
                "unreadable": "unreadable_messages"}
     started = {}
     for name in queries:
+        if name == "satellites":
+            started[name] = _batch_sink(satellite_rows(orders), _satellite_writer(f"{out_dir}/satellites"),
+                                        f"{checkpoint_dir}/satellites", "append", available_now)
+            continue
         stream, partition_by = plans[name]()
         started[name] = _file_sink(stream, f"{out_dir}/{folders[name]}", f"{checkpoint_dir}/{name}", partition_by,
                                    available_now)
@@ -269,18 +261,20 @@ def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns
 
 
 def _base(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    """The folded updates of a counter table; the first two columns of ``schema`` are the key."""
+    """The folded updates of a counter or state table; the first two columns of ``schema`` are the key."""
     keys = [field.split()[0] for field in schema.split(",")[:2]]
     return KeyedTable(spark, f"{path}/base", f"{schema}, batch_id bigint", keys)
 
 
-def _updates(spark: SparkSession, path: str, schema: str, after: int) -> DataFrame:
-    """Each key's row of the latest micro-batch among those after ``after``."""
+def _updates(spark: SparkSession, path: str, schema: str, after: int, before: int | None = None) -> DataFrame:
+    """Each key's row of the latest micro-batch among those after ``after`` (and ``before`` a given one)."""
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/updates").where(F.col("batch_id") > after)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     return first_per(rows, rows.columns[:2], ["batch_id"], latest=True)
 
 
-def _counter_writer(path: str, schema: str):
+def _latest_writer(path: str, schema: str):
     """Writes each micro-batch's updates and folds them into the base table from time to time.
 
     Partitions that an earlier fold has taken are removed if this run wrote them; one
@@ -304,9 +298,30 @@ def _counter_writer(path: str, schema: str):
     return write
 
 
-def _update_sink(stream: DataFrame, path: str, checkpoint: str, schema: str, available_now: bool):
-    w = (stream.writeStream.outputMode("update").foreachBatch(_counter_writer(path, schema))
-         .option("checkpointLocation", checkpoint))
+def _satellite_writer(path: str):
+    """Writes each micro-batch's satellite rows, then the last row of every key that they touch.
+
+    A batch repeated after a failure is compared with the keys as they were before it and replaces its own rows.
+    """
+    state = f"{path}_state"
+    remember = _latest_writer(state, SATELLITE_STATE)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _base(spark, state, SATELLITE_STATE).marks.get("batch", -1) >= batch_id:
+            return  # Only the stream's own commit was missing.
+        rows = satellite_changes(batch, _current(spark, state, SATELLITE_STATE, before=batch_id)).where("changed or last").persist()
+        try:
+            (_stamp(rows.where("changed")).select(*SATELLITE_COLUMNS, "hashdiff", "load_src", "load_dt", F.lit(batch_id).alias("batch_id"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("satellite", "batch_id").parquet(path))
+            remember(rows.where("last"), batch_id)
+        finally:
+            rows.unpersist()
+    return write
+
+
+def _batch_sink(stream: DataFrame, write, checkpoint: str, mode: str, available_now: bool):
+    w = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="25 seconds")
     return w.start()
 
@@ -330,21 +345,21 @@ def start_counters(event_records_stream: DataFrame, out_dir: str, checkpoint_dir
     category_counts = (categories.dropDuplicates(["user_id", "category_name", "object_id"])
                        .groupBy("user_id", "category_name").agg(F.count(F.lit(1)).alias("order_cnt")))
     return {
-        "product_counts": _update_sink(product_counts, f"{out_dir}/user_product_counts",
-                                       f"{checkpoint_dir}/product_counts", PRODUCT_COUNTS, available_now),
-        "product_names": _update_sink(product_names, f"{out_dir}/user_product_names",
-                                      f"{checkpoint_dir}/product_names", PRODUCT_NAMES, available_now),
-        "category_counts": _update_sink(category_counts, f"{out_dir}/user_category_counts",
-                                        f"{checkpoint_dir}/category_counts", CATEGORY_COUNTS, available_now),
+        "product_counts": _batch_sink(product_counts, _latest_writer(f"{out_dir}/user_product_counts", PRODUCT_COUNTS),
+                                      f"{checkpoint_dir}/product_counts", "update", available_now),
+        "product_names": _batch_sink(product_names, _latest_writer(f"{out_dir}/user_product_names", PRODUCT_NAMES),
+                                      f"{checkpoint_dir}/product_names", "update", available_now),
+        "category_counts": _batch_sink(category_counts, _latest_writer(f"{out_dir}/user_category_counts", CATEGORY_COUNTS),
+                                      f"{checkpoint_dir}/category_counts", "update", available_now),
     }
 
 
-def _current(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Each key's row from the latest micro-batch that updated it; nothing before the first one."""
+def _current(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Each key's row from the latest micro-batch (``before`` a given one) that updated it; nothing before the first one."""
     base = _base(spark, path, schema)
     rows = base.read()
     if path_exists(spark, f"{path}/updates"):
-        rows = rows.unionByName(_updates(spark, path, schema, base.marks.get("batch", -1)))
+        rows = rows.unionByName(_updates(spark, path, schema, base.marks.get("batch", -1), before))
     return first_per(rows, rows.columns[:2], ["batch_id"], latest=True).drop("batch_id")
 
 

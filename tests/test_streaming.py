@@ -155,3 +155,17 @@ def test_satellite_skips_an_older_message_sent_again(spark, out_dir):
                   queries=("satellites",), counters=False)
     statuses = O.read_satellites(spark, f"{out_dir}/out").where("satellite = 's_order_status'")
     assert sorted(r["status"] for r in statuses.collect()) == ["closed", "open"]
+
+
+def test_satellite_batch_repeated_after_a_failure(spark, out_dir, monkeypatch):
+    # A made-up order whose status goes A, A, B, then B, A; each micro-batch is written twice, as after a lost commit.
+    monkeypatch.setattr(O, "FOLD_BATCHES", 1)
+    write = O._satellite_writer(f"{out_dir}/satellites")
+    for batch_id, sent in enumerate([[(1, "A"), (2, "A"), (3, "B")], [(4, "B"), (5, "A")]]):
+        messages = [(n, json.dumps({"payload": {"id": "o", "status": s}, "sent_dttm": f"2022-05-01 0{n}:00:00"})) for n, s in sent]
+        rows = O.satellite_rows(O.decode_orders(_records(spark, messages)))
+        assert "Python" not in O.satellite_changes(rows, spark.createDataFrame([], O.SATELLITE_STATE))._jdf.queryExecution().toString()
+        write(rows, batch_id)
+        write(rows, batch_id)
+    statuses = O.read_satellites(spark, out_dir).where("satellite = 's_order_status'").orderBy("effective_ts")
+    assert [(r["effective_ts"].hour, r["status"]) for r in statuses.collect()] == [(1, "A"), (3, "B"), (5, "A")]
