@@ -6,9 +6,10 @@ decodes them, keeps the campaigns running at the batch's clock, fans them
 out to the restaurant's subscribers and emits each notification once:
 
 * ``notification_stream`` takes each campaign's first message of the
-  micro-batch, fans it out and drops the notifications whose key was emitted
-  before (``dropDuplicates``); that state is checkpointed, so a restart
-  neither repeats nor loses notifications.
+  micro-batch, joins it to lists of the restaurant's subscribers and leaves
+  out those who got it before; that state is checkpointed, so a restart
+  neither repeats nor loses notifications.  A list becomes one row per
+  subscriber only when it is written, so the message isn't shuffled for each.
 * ``windowed_notification_stream`` uses ``dropDuplicatesWithinWatermark``
   on the publish time: a key is forgotten once the watermark (ten minutes
   behind the latest publish time) passes it, so the state stays bounded.
@@ -38,7 +39,8 @@ CAMPAIGN_SCHEMA = ("restaurant_id string, adv_campaign_id string, adv_campaign_c
 CAMPAIGN_FIELDS = ["restaurant_id", "adv_campaign_id", "adv_campaign_content", "adv_campaign_owner",
                    "adv_campaign_owner_contact", "adv_campaign_datetime_start", "adv_campaign_datetime_end",
                    "datetime_created"]
-NOTIFICATION_KEY = ["restaurant_id", "adv_campaign_id", "adv_campaign_content", "client_id"]
+CAMPAIGN_KEY = ["restaurant_id", "adv_campaign_id", "adv_campaign_content"]
+NOTIFICATION_KEY = CAMPAIGN_KEY + ["client_id"]
 NOTIFICATION_COLUMNS = CAMPAIGN_FIELDS + ["client_id", "trigger_datetime_created"]
 # Fields of a published message: the notification without owner and contact.
 MESSAGE_FIELDS = ["restaurant_id", "adv_campaign_id", "adv_campaign_content", "adv_campaign_datetime_start",
@@ -47,6 +49,9 @@ FEEDBACK_SCHEMA = f"{CAMPAIGN_SCHEMA}, client_id string, trigger_datetime_create
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
                 "timestampType int")
 WATERMARK_DELAY = "10 minutes"
+# A restaurant's subscribers are dealt to this many lists.  The emitted notifications are kept by list, so a
+# stream can't change it.
+CLIENT_LISTS = 16
 
 
 def batch_clock(as_of: int | None = None) -> Column:
@@ -78,26 +83,49 @@ def fan_out(campaigns: DataFrame, subscribers: DataFrame) -> DataFrame:
     return campaigns.join(subs, "restaurant_id")
 
 
-def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The message with the smallest offset among a campaign's messages of one micro-batch; keeps no state."""
-    firsts = [pdf.sort_values(["offset", "partition"], kind="stable").iloc[[0]] for pdf in batches if len(pdf)]
-    if firsts:
-        yield pd.concat(firsts).sort_values(["offset", "partition"], kind="stable").iloc[[0]][CAMPAIGN_FIELDS]
+def _first_messages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each campaign's messages that are read together, the one with the smallest offset."""
+    for messages in batches:
+        yield messages.sort_values(["offset", "partition"], kind="stable").drop_duplicates(CAMPAIGN_KEY)
+
+
+def fewer_repeats(messages: DataFrame, keep: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> DataFrame:
+    """Leaves out most repeated messages of a campaign, so that they aren't fanned out.  Some repeats may remain."""
+    return messages.repartition(*CAMPAIGN_KEY).mapInPandas(keep, messages.schema)
+
+
+def client_lists(subscribers: DataFrame) -> DataFrame:
+    """Each restaurant's distinct subscribers in up to ``CLIENT_LISTS`` lists, dealt by a hash of the client."""
+    return (subscribers.where(F.col("client_id").isNotNull())
+            .groupBy("restaurant_id", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_LISTS)).alias("list"))
+            .agg(F.collect_set("client_id").alias("clients")))
+
+
+def _unsent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A campaign's first message with those clients of one list who haven't got it yet; the state holds all who have."""
+    firsts = [b.sort_values(["offset", "partition"], kind="stable").iloc[[0]] for b in batches if len(b)]
+    if not firsts:
+        return
+    first = pd.concat(firsts).sort_values(["offset", "partition"], kind="stable").iloc[[0]]
+    sent = list(state.get[0]) if state.exists else []
+    fresh = sorted(set(first["clients"].iloc[0]).difference(sent))
+    if fresh:
+        state.update((sent + fresh,))
+        yield first[CAMPAIGN_FIELDS].assign(clients=[fresh])
 
 
 def notification_stream(messages: DataFrame, subscribers: DataFrame, as_of: int | None = None) -> DataFrame:
     """Streaming notifications, each key emitted once from its smallest offset.
 
-    Repeated messages of a campaign are reduced to the first one before the
-    fan-out, where there are few rows.  The notifications themselves stay in
-    Spark: ``dropDuplicates`` keeps the emitted keys in its state store,
-    spread by a hash of the whole key.
+    What was emitted is kept by campaign and list of clients, so a restaurant
+    with many subscribers is spread over several tasks.
     """
     clock = batch_clock(as_of)
-    firsts = (active_campaigns(messages, clock).select("offset", "partition", *CAMPAIGN_FIELDS)
-              .groupBy(*[c for c in NOTIFICATION_KEY if c != "client_id"])
-              .applyInPandasWithState(_first_message, CAMPAIGN_SCHEMA, "unused boolean", "append", GroupStateTimeout.NoTimeout))
-    return (fan_out(firsts, subscribers).dropDuplicates(NOTIFICATION_KEY)
+    firsts = fewer_repeats(active_campaigns(messages, clock).drop("timestamp"), _first_messages)
+    unsent = (firsts.join(client_lists(subscribers), "restaurant_id").groupBy(*CAMPAIGN_KEY, "list")
+              .applyInPandasWithState(_unsent, f"{CAMPAIGN_SCHEMA}, clients array<string>", "clients array<string>", "append",
+                                      GroupStateTimeout.NoTimeout))
+    return (unsent.withColumn("client_id", F.explode("clients"))
             .withColumn("trigger_datetime_created", clock).select(*NOTIFICATION_COLUMNS))
 
 
@@ -122,10 +150,10 @@ def topic_messages(batch: DataFrame) -> DataFrame:
 
 
 def publish_to_folder(folder: str) -> Callable[[DataFrame, int], None]:
-    """A publisher that writes each batch's messages as text under ``folder/batch_id=<n>``."""
+    """A publisher that writes each batch's messages as compressed text under ``folder/batch_id=<n>``."""
     def publish(messages: DataFrame, batch_id: int) -> None:
         (messages.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(folder))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(folder, compression="gzip"))
     return publish
 
 

@@ -169,3 +169,16 @@ def test_satellite_batch_repeated_after_a_failure(spark, out_dir, monkeypatch):
         write(rows, batch_id)
     statuses = O.read_satellites(spark, out_dir).where("satellite = 's_order_status'").orderBy("effective_ts")
     assert [(r["effective_ts"].hour, r["status"]) for r in statuses.collect()] == [(1, "A"), (3, "B"), (5, "A")]
+
+
+def test_new_subscriber_gets_a_campaign_published_again(spark, out_dir):
+    # Made-up campaign and clients; the second client subscribes between the two messages.
+    clients = [(1, "c1", "r1"), (2, "c2", "r1")]
+    for n in (1, 2):
+        subs = spark.createDataFrame(clients[:n], "id bigint, client_id string, restaurant_id string")
+        _records(spark, [(2 * n, _campaign("r1", "a", n)), (2 * n + 1, _campaign("r1", "a", 9))]).coalesce(1).write.mode("append").parquet(f"{out_dir}/topic")
+        C.run_notifications(spark, C.topic_stream(spark, f"{out_dir}/topic"), subs, f"{out_dir}/out", f"{out_dir}/ck", as_of=AS_OF)
+    got = C.read_feedback(spark, f"{out_dir}/out").select("client_id", "datetime_created").collect()
+    assert sorted(map(tuple, got)) == [("c1", 1), ("c2", 2)]
+    published = spark.read.text(f"{out_dir}/out/topic")
+    assert published.count() == 2 and all(f.endswith(".gz") for f in published.inputFiles())
