@@ -89,6 +89,14 @@ def _first_messages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield messages.sort_values(["offset", "partition"], kind="stable").drop_duplicates(CAMPAIGN_KEY)
 
 
+def _first_and_latest_messages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each campaign's messages that are read together, the one with the smallest offset and the one published last."""
+    for messages in batches:
+        messages = messages.sort_values(["offset", "partition"], kind="stable")
+        latest = messages.sort_values("timestamp", kind="stable").drop_duplicates(CAMPAIGN_KEY, keep="last").index
+        yield messages[~messages.duplicated(CAMPAIGN_KEY) | messages.index.isin(latest)]
+
+
 def fewer_repeats(messages: DataFrame, keep: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> DataFrame:
     """Leaves out most repeated messages of a campaign, so that they aren't fanned out.  Some repeats may remain."""
     return messages.repartition(*CAMPAIGN_KEY).mapInPandas(keep, messages.schema)
@@ -131,9 +139,14 @@ def notification_stream(messages: DataFrame, subscribers: DataFrame, as_of: int
 
 def windowed_notification_stream(messages: DataFrame, subscribers: DataFrame, as_of: int | None = None,
                                  delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Notifications deduplicated within the publish-time watermark; state older than it is dropped."""
+    """Notifications deduplicated within the publish-time watermark; state older than it is dropped.
+
+    Most repeated messages of a campaign are left out before the fan-out.  The one published last stays, so the
+    watermark moves as with all of them, and a campaign is late only if all its messages are.
+    """
     clock = batch_clock(as_of)
-    candidates = fan_out(active_campaigns(messages, clock).withWatermark("timestamp", delay), subscribers)
+    active = fewer_repeats(active_campaigns(messages, clock), _first_and_latest_messages)
+    candidates = fan_out(active.withWatermark("timestamp", delay), subscribers)
     return (candidates.dropDuplicatesWithinWatermark(NOTIFICATION_KEY)
             .withColumn("trigger_datetime_created", clock).select(*NOTIFICATION_COLUMNS))
 

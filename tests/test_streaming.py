@@ -182,3 +182,13 @@ def test_new_subscriber_gets_a_campaign_published_again(spark, out_dir):
     assert sorted(map(tuple, got)) == [("c1", 1), ("c2", 2)]
     published = spark.read.text(f"{out_dir}/out/topic")
     assert published.count() == 2 and all(f.endswith(".gz") for f in published.inputFiles())
+
+
+def test_repeated_messages_are_left_out_before_the_fan_out(spark):
+    # A made-up campaign sent five times, the latest publish time in the middle, and another one sent once.
+    minutes = {0: 0, 1: 1, 2: 9, 3: 2, 4: 3, 5: 0}
+    rows = [(o, 0, dt.datetime(2023, 3, 5, 0, m), "r1", "b" if o == 5 else "a", None) for o, m in minutes.items()]
+    messages = spark.createDataFrame(rows, "offset bigint, partition int, timestamp timestamp, restaurant_id string, "
+                                           "adv_campaign_id string, adv_campaign_content string").coalesce(1)
+    assert sorted(r["offset"] for r in C.fewer_repeats(messages, C._first_and_latest_messages).collect()) == [0, 2, 5]
+    assert sorted(r["offset"] for r in C.fewer_repeats(messages, C._first_messages).collect()) == [0, 5]
