@@ -28,10 +28,10 @@ from marthouse.llm.suffixes import repeated
 from marthouse.llm.texts import text_blocks
 
 LENGTH, GRAM = 100, 32
-#: Bytes of neighbourhoods whose suffixes are sorted together.
-SORT_BYTES = 4 << 20
+#: Bytes of neighbourhoods whose suffixes are sorted together; a task's Python process takes up to 60 times as much.
+SORT_BYTES = 1 << 20
 #: Bytes of differing neighbourhoods under one hash from which they are dealt to many tasks window by window.
-CROWDED_BYTES = 16 << 20
+CROWDED_BYTES = 4 << 20
 #: Crowded neighbourhoods that are cut into windows together.
 SPREAD_ROWS = 1024
 _byte = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)
@@ -82,12 +82,13 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
-            for row, data, offsets in text_blocks(batch.column(1), 1 << 20):
+            for row, data, offsets in text_blocks(batch.column(1), 1 << 18):
                 if len(data) >= length:
                     key, digest, text, first, last, periodic = _neighbourhoods(data, offsets, length)
                     found.append((key.view(np.int64), digest.view(np.int64), ids[row + text], first << 32 | (last - first) << 1 | periodic))
             if found:
                 key, digest, doc, span = (np.concatenate(x) for x in zip(*found))
+                found.clear()
                 copy = copies_in_batch((key, digest), doc, span)
                 key = np.where(copy, own_number(doc, span), key)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(digest, mask=copy), pa.array(doc), pa.array(span)],

@@ -15,6 +15,8 @@ import pyarrow as pa
 from marthouse.llm.texts import text_blocks
 
 WIDTH = 5
+#: Bytes of text that are hashed together; the hashing takes about 25 times as much memory.
+HASHED_BYTES = 1 << 19
 _rng = np.random.default_rng(20240501)
 _BYTE = _rng.integers(1, 2**64, 256, np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
@@ -63,7 +65,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
     """The sorted, distinct shingle hashes of each text in turn."""
-    for _, data, offsets in text_blocks(column):
+    for _, data, offsets in text_blocks(column, HASHED_BYTES):
         words, bounds = word_hashes(data, offsets)
         place = powers(width)[0]
         padded = np.concatenate([words, np.zeros(width, np.uint64)])

@@ -35,7 +35,8 @@ def _cover_ranks(words: np.ndarray, near: np.ndarray, length: int) -> np.ndarray
     marks = np.zeros(len(words) + 1, np.int32)
     np.add.at(marks, near, 1)
     np.add.at(marks, near + PERIOD, -1)
-    spots = np.flatnonzero((np.cumsum(marks[:-1]) > 0) & _in_cover[np.arange(len(words)) % PERIOD])
+    np.cumsum(marks, out=marks)
+    spots = np.flatnonzero((marks[:-1] > 0) & np.resize(_in_cover, len(words)))
     keys = [words[np.minimum(spots + k, len(words) - 1)] for k in range(0, length, 8)]
     order = np.lexsort(keys[::-1])
     fresh = np.zeros(len(spots), bool)

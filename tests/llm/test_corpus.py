@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -307,3 +308,18 @@ def test_crowded_passages_are_dealt_by_window(spark, docs, monkeypatch):
     monkeypatch.setattr(repeated_text, "SPREAD_ROWS", 7)
     assert [sorted(repeated_text.repeated_ranges(x).collect()) for x in (texts, docs)] == plain
     assert len(plain[0]) == 299
+
+
+def test_sorting_neighbourhoods_takes_little_memory():
+    rng = np.random.default_rng(3)
+    passages = rng.integers(97, 123, (3000, 900), np.uint8)
+    parts = [passages[k // 2, k % 2:].tobytes() for k in range(6000)]
+    numbers = np.arange(6000)
+    rows = pa.RecordBatch.from_arrays([pa.array(numbers // 2), pa.array(numbers), pa.array(numbers * 0), pa.array(parts, pa.binary())],
+                                      names=["h", "doc_id", "first", "part"])
+    tracemalloc.start()
+    found = pa.Table.from_batches(repeated_text._sort_blocks(100)(iter([rows])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.sort_by("doc_id").to_pydict() == {"doc_id": list(range(1, 6000, 2)), "start": [0] * 3000, "end": [899] * 3000}
+    assert most < 130e6
