@@ -93,7 +93,7 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
 
 
 def hub_rows(orders: DataFrame, ns: str = ORDER_NS) -> DataFrame:
-    """Hub rows of each message: user, restaurant, order, and each product and (known) category."""
+    """Hub rows of the messages, one per business key: user, restaurant, order, and each product and (known) category."""
     none_ts = F.lit(None).cast("timestamp_ntz")
 
     def row(hub, key, order_dt=none_ts):
@@ -107,11 +107,12 @@ def hub_rows(orders: DataFrame, ns: str = ORDER_NS) -> DataFrame:
     )
     return (orders.select(F.explode(rows).alias("h")).select("h.*")
             .where(F.col("business_key").isNotNull())
+            .dropDuplicates(["hub", "business_key"])
             .withColumn("hub_key", uuid5_key(ns, F.col("business_key"))))
 
 
 def link_rows(orders: DataFrame, ns: str = ORDER_NS) -> DataFrame:
-    """Link rows: order-product, product-restaurant, product-category (known) and order-user."""
+    """Link rows, one per pair: order-product, product-restaurant, product-category (known) and order-user."""
     def row(link, left, right):
         return F.struct(F.lit(link).alias("link"), left.alias("left_key"), right.alias("right_key"))
 
@@ -124,6 +125,7 @@ def link_rows(orders: DataFrame, ns: str = ORDER_NS) -> DataFrame:
     )
     return (orders.select(F.explode(rows).alias("l")).select("l.*")
             .where(F.col("left_key").isNotNull() & F.col("right_key").isNotNull())
+            .dropDuplicates(["link", "left_key", "right_key"])
             .withColumn("link_key", uuid5_key(ns, F.concat_ws("|", "link", "left_key", "right_key"))))
 
 
@@ -239,10 +241,8 @@ def start_order_vault(messages: DataFrame, out_dir: str, checkpoint_dir: str, ns
     """Start the hub, link, satellite and product-event queries (or the named ones); return them by name."""
     orders = decode_orders(messages)
     plans = {
-        "hubs": lambda: (_stamp(hub_rows(orders, ns).dropDuplicates(["hub", "business_key"])).select(*HUB_COLUMNS),
-                         ["hub"]),
-        "links": lambda: (link_rows(orders, ns).dropDuplicates(["link", "left_key", "right_key"])
-                          .select(*LINK_COLUMNS), ["link"]),
+        "hubs": lambda: (_stamp(hub_rows(orders, ns)).select(*HUB_COLUMNS), ["hub"]),
+        "links": lambda: (link_rows(orders, ns).select(*LINK_COLUMNS), ["link"]),
         "product_events": lambda: (event_records(product_events(orders)), None),
         "unreadable": lambda: (unreadable_messages(messages), None),
     }

@@ -192,3 +192,15 @@ def test_repeated_messages_are_left_out_before_the_fan_out(spark):
                                            "adv_campaign_id string, adv_campaign_content string").coalesce(1)
     assert sorted(r["offset"] for r in C.fewer_repeats(messages, C._first_and_latest_messages).collect()) == [0, 2, 5]
     assert sorted(r["offset"] for r in C.fewer_repeats(messages, C._first_messages).collect()) == [0, 5]
+
+
+def test_hub_and_link_rows_come_once_for_each_key(spark):
+    # Made-up orders of one user and one restaurant, with one product in common.
+    item = "named_struct('id', 'p', 'name', 'tea', 'category', 'drinks')"
+    sent = spark.range(3).selectExpr("cast(id % 2 as string) as order_id", "timestamp_ntz'2022-05-01 10:00:00' as order_dt",
+                                     "'u' as user_id", "'r' as restaurant_id", f"array({item}, {item}) as products")
+    hubs = [(r.hub, r.business_key) for r in O.hub_rows(sent).collect()]
+    links = [(r.link, r.left_key, r.right_key) for r in O.link_rows(sent).collect()]
+    assert sorted(hubs) == [("h_category", "drinks"), ("h_order", "0"), ("h_order", "1"), ("h_product", "p"), ("h_restaurant", "r"), ("h_user", "u")]
+    assert sorted(links) == [("l_order_product", "0", "p"), ("l_order_product", "1", "p"), ("l_order_user", "0", "u"), ("l_order_user", "1", "u"),
+                             ("l_product_category", "p", "drinks"), ("l_product_restaurant", "p", "r")]
