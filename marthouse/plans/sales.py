customer_retention_weekly: the order log isn't shuffled to find its current rows

Symptom: Recomputing the retention weeks shuffled the whole order log once before any grouping.
Evidence: The log was joined with the list of days and their current loads by a sort-merge join; at sf0.1 that exchange alone moved 600,000 rows and 11 MB.
Fix: The list is broadcast. It has one row per calendar day, however many rows the log has, and the driver already holds it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 888 s, shuffle 5.15 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.28 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 940 -> 471 MB; at 6 GB of input CPU 4540 -> 3306 s, shuffle 46.11 -> 40.41 GB, spill 3.93 -> 2.05 GB, read 7.60 -> 7.62 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1051 -> 683 s, shuffle 4.61 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 471 MB.

@@ -141,7 +141,11 @@ def stage_increment(spark: SparkSession, increment: DataFrame, star_dir: str) ->
 
 
 def read_log_weeks(spark: SparkSession, star_dir: str, days: list) -> DataFrame:
-    """The current log rows of the ISO weeks that contain ``days``; a NULL day stands for undated rows."""
+    """The current log rows of the ISO weeks that contain ``days``; a NULL day stands for undated rows.
+
+    The log isn't shuffled: the list of days with their current loads is
+    broadcast, as it has one row per calendar day however long the log is.
+    """
     weeks = {_week_of(d) for d in days}
     current = (read_appended(spark, f"{star_dir}/stg_user_order_loads", LOADS_SCHEMA)
                .groupBy("day").agg(F.max_by("load", "number").alias("load")).collect())
@@ -150,7 +154,8 @@ def read_log_weeks(spark: SparkSession, star_dir: str, days: list) -> DataFrame:
     in_weeks = F.col("week").isin([w for w in weeks if w is not None]) | (F.lit(None in weeks) & F.col("week").isNull())
     log = (spark.read.parquet(f"{star_dir}/stg_user_order_log")
            .where(in_weeks & F.col("load").isin(sorted({load for _, load in current}))))
-    return log.join(valid, (F.col("load") == F.col("valid_load")) & F.to_date("date_time").eqNullSafe(F.col("valid_day")), "left_semi")
+    same_load = (F.col("load") == F.col("valid_load")) & F.to_date("date_time").eqNullSafe(F.col("valid_day"))
+    return log.join(F.broadcast(valid), same_load, "left_semi")
 
 
 def refresh_dimensions(spark: SparkSession, staged: DataFrame, star_dir: str) -> None:

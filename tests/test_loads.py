@@ -126,6 +126,17 @@ def test_corrected_sales_day_replaces_the_earlier_load(spark, out_dir):
     assert sorted(r["new_customers_revenue"] for r in sales.read_retention(spark, out_dir).collect()) == [9, 16]
 
 
+def test_weeks_are_read_from_the_log_without_shuffling_it(spark, out_dir):
+    # Made-up sales: an undated row, and a day that comes twice, of which the later load counts.
+    undated = _log(spark, [(0, 5, 7, "9.00", "shipped")]).withColumn("date_time", F.lit(None).cast("timestamp"))
+    _, days = sales.stage_increment(spark, _log(spark, [(0, 1, 7, "1.00", "shipped")]).unionByName(undated), out_dir)
+    sales.stage_increment(spark, _log(spark, [(0, 1, 7, "2.00", "shipped"), (0, 1, 7, "2.00", "shipped")]), out_dir)
+    rows = sales.read_log_weeks(spark, out_dir, days)
+    assert sorted(r["payment_amount"] for r in rows.collect()) == [2, 2, 9]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_sales_day_by_day_equals_one_load(spark, out_dir):
     # Two weeks of made-up sales: repeats, a refund, a NULL amount and a NULL status.
     rows = [(0, 1, 7, "10.00", "shipped"), (0, 1, 7, "10.00", "shipped"), (1, 2, 7, "5.00", "refunded"),
