customer_retention_weekly: rows are computed once when they are written by week

Symptom: The join behind the order log and the weekly totals each ran twice, and read their shuffled rows twice.
Evidence: Writing by partition split the rows into ranges, whose bounds Spark samples in a pass of its own; at sf0.1 this read 18 MB again for the log and 6 MB for the totals.
Fix: The rows are rebalanced by the partition columns instead. This needs no sample, and adaptive execution joins small partitions and splits hot ones by size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 888 s, shuffle 5.15 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.28 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 940 -> 471 MB; at 6 GB of input CPU 4540 -> 3306 s, shuffle 46.11 -> 40.41 GB, spill 3.93 -> 2.05 GB, read 7.60 -> 7.62 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1051 -> 683 s, shuffle 4.61 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 471 MB.

@@ -133,18 +133,20 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
 
 def cluster_by_partition(df: DataFrame, partition_by: list[str], tasks: int | None = None,
                          spread: Column | None = None) -> DataFrame:
-    """Arrange rows so each write task covers a contiguous run of partition values.
+    """Arrange rows so that few write tasks share a partition value, and each gets about the same amount.
 
-    A range partitioning on the partition columns plus ``spread`` (a hash of
-    the whole row by default): a load of many days gets about one file per
-    day and task boundary (instead of one per day and task), while one hot
-    day is still split over several tasks because the hash breaks its ties.
+    By default the rows are shuffled once by the partition columns; adaptive
+    execution then joins small partitions and splits one hot day over several
+    tasks.  With ``spread``, an order such as a hash of a key, each task covers
+    a contiguous range of partition values and of that order; its bounds come
+    from a sample, for which the rows are computed once more.
     """
-    spark = df.sparkSession
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spread is None:
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread).sortWithinPartitions(*partition_by)
+        rows = df.hint("rebalance", *([tasks] if tasks else []), *partition_by)
+    else:
+        n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread)
+    return rows.sortWithinPartitions(*partition_by)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], tasks: int | None = None,

@@ -97,6 +97,25 @@ def test_clustered_partition_write_keeps_every_row(spark, out_dir):
     assert back == sorted(rows, key=lambda r: (r[0], r[1] or dt.date.min))
 
 
+def test_clustered_partition_write_computes_rows_once_and_splits_a_hot_day(spark, out_dir):
+    from marthouse.sinks.tables import cluster_by_partition, write_partitions
+    hot = dt.date(2022, 1, 1)
+    days = F.when(F.col("id") % 10 == 0, F.col("id") / 10 % 5 + 1).otherwise(0)
+    df = spark.range(0, 40_000, numPartitions=8).select("id", F.date_add(F.lit(hot), days.cast("int")).alias("day"))
+    plan = cluster_by_partition(df, ["day"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" not in plan  # range bounds take a first pass over the rows
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "32k")
+    try:
+        write_partitions(df, f"{out_dir}/t", ["day"])
+    finally:
+        spark.conf.set(size, before)
+    back = spark.read.parquet(f"{out_dir}/t")
+    files = {r["day"]: r["count"] for r in back.select("day", F.input_file_name()).distinct().groupBy("day").count().collect()}
+    assert back.count() == 40_000 and files.pop(hot) > 1 and set(files.values()) == {1}
+
+
 def test_nearest_place_matches_brute_force_at_any_number_of_places(spark):
     import numpy as np
     rng = np.random.default_rng(8)
