transaction_metrics_daily: new transactions are staged with one shuffle instead of two

Symptom: Staging transactions for the daily metrics shuffled several times what it read, on every first load of a table.
Evidence: Whole rows were shuffled once by key to drop copies (36 MB of 71) and once more by day to write them (33 MB).
Fix: Rows are split once into ranges of time and key. A range holds all copies of its rows and few days, so copies are dropped and days written without moving rows again; the ranges take a second scan of the source.
Effect: at 1 GB of input CPU 212 -> 199 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 552 -> 556 s, shuffle 4.62 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.64 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 261 -> 266 s, shuffle 0.74 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -55,15 +55,27 @@ def stage_rows(spark: SparkSession, source: DataFrame, staging_dir: str, keys: l
     existing = _read_partitioned(spark, staging_dir, batch.schema)
     touched = batch.select("day").distinct()
     current = existing.join(F.broadcast(touched), "day", "left_semi") if existing is not None else None
-    merged = batch.dropDuplicates(keys) if current is None else \
-        current.unionByName(new_rows(current, batch, keys))
-    if current is not None:
-        merged = merged.checkpoint(eager=True)  # the write replaces folders that it would still read
-    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if current is None:
+        merged = unique_by_day(batch, keys, ts_col)
+    else:
+        merged = current.unionByName(new_rows(current, batch, keys))
+        merged = merged.checkpoint(eager=True).hint("rebalance", "day")  # the write replaces folders that it would still read
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(staging_dir))
     return spark.read.schema(batch.schema).parquet(staging_dir).select(*columns)
 
 
+def unique_by_day(batch: DataFrame, keys: list[str], ts_col: str) -> DataFrame:
+    """One row per key (copies collapse), arranged for a write by day.
+
+    Ranges of time and key hold all copies of a row, and each day lies in few
+    of them, so one shuffle and one sort serve both the copies and the days.
+    """
+    others = [c for c in batch.columns if c not in ("day", *keys)]
+    rows = batch.repartitionByRange(ts_col, *keys).groupBy("day", *keys).agg(F.first(F.struct(*others)).alias("_row"))
+    return rows.select("day", *keys, "_row.*")
+
+
 def _read_partitioned(spark: SparkSession, path: str, schema):
     try:
         return spark.read.schema(schema).parquet(path)

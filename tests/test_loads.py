@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marthouse.operators.vault import hub_rows, link_rows, new_hub_rows, new_link_rows, satellite_changes
-from marthouse.plans import sales, social
+from marthouse.plans import sales, social, transactions
 from marthouse.quality.checks import DataQualityError, check_references, check_unique
 from marthouse.sinks.tables import (advance_cursor, assign_keys, insert_missing, merge_latest, read_or_empty,
                                     replace_table, upsert)
@@ -225,3 +225,20 @@ def test_satellite_reloads_and_unknown_groups_add_nothing(spark, out_dir):
     assert spark.read.parquet(f"{out_dir}/_rejected/group_log").count() == 1
     with pytest.raises(DataQualityError):
         load("c", as_of=T0)
+
+
+def test_transactions_are_staged_once_per_key_with_one_shuffle(spark, out_dir):
+    # Made-up transactions: copies, one operation at two times, and rows without a time, a key or any other value.
+    keys = [("a", T0), ("a", T0), ("a", T0 + dt.timedelta(1)), ("b", None), ("b", None), (None, T0), (None, None)]
+    rows = spark.createDataFrame([(op, 1, 2, 420, None, "done", "t", 5, ts) for op, ts in keys],
+                                 "operation_id string, account_number_from bigint, account_number_to bigint, currency_code bigint, "
+                                 "country string, status string, transaction_type string, amount bigint, transaction_dt timestamp_ntz")
+    batch = rows.withColumn("day", F.to_date("transaction_dt"))
+    plan = transactions.unique_by_day(batch, transactions.TX_KEY, "transaction_dt")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    for _ in range(2):
+        staged = transactions.stage_transactions(spark, rows, out_dir)
+        got = [tuple(r) for r in staged.where("transaction_dt IS NOT NULL AND operation_id IS NOT NULL").collect()]
+        assert sorted(got, key=str) == [("a", 1, 2, 420, None, "done", "t", 5, T0), ("a", 1, 2, 420, None, "done", "t", 5, T0 + dt.timedelta(1))]
+        assert staged.where("transaction_dt IS NULL OR operation_id IS NULL").distinct().count() == 3
+    assert transactions.stage_transactions(spark, rows.limit(0), f"{out_dir}/empty").count() == 0
