@@ -242,3 +242,21 @@ def test_transactions_are_staged_once_per_key_with_one_shuffle(spark, out_dir):
         assert sorted(got, key=str) == [("a", 1, 2, 420, None, "done", "t", 5, T0), ("a", 1, 2, 420, None, "done", "t", 5, T0 + dt.timedelta(1))]
         assert staged.where("transaction_dt IS NULL OR operation_id IS NULL").distinct().count() == 3
     assert transactions.stage_transactions(spark, rows.limit(0), f"{out_dir}/empty").count() == 0
+
+
+def test_rate_coverage_over_staged_rates_that_repeat_or_are_missing(spark, out_dir):
+    # Made-up rates and transactions: a repeated rate, a day and a currency without one, and rows without a currency or a day.
+    rates = spark.createDataFrame([(T0, 430, 420, Decimal("0.500"))] * 2 + [(T0, 420, 430, Decimal("2.000")), (None, 440, 420, Decimal("1.000"))],
+                                  "date_update timestamp_ntz, currency_code bigint, currency_code_with bigint, currency_with_div decimal(5,3)")
+    plan = transactions.unique_by_day(rates.withColumn("day", F.to_date("date_update")), transactions.RATE_KEY, "date_update")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and "HashAggregate" not in text  # sorted rows pass through; no table of keys is held
+    staged = transactions.stage_currencies(spark, rates, out_dir)
+    assert staged.count() == 3
+    rows = [(430, "done", T0), (430, "done", T0 + dt.timedelta(1)), (440, "chargeback", T0), (440, "done", T0), (440, "queued", T0),
+            (420, "done", T0), (None, "done", T0), (430, "done", None)]
+    tx = spark.createDataFrame([(str(n), 1, 2, c, "x", s, "t", 5, ts) for n, (c, s, ts) in enumerate(rows)],
+                               "operation_id string, account_number_from bigint, account_number_to bigint, currency_code bigint, "
+                               "country string, status string, transaction_type string, amount bigint, transaction_dt timestamp_ntz")
+    got = {tuple(r) for r in transactions.rate_coverage(transactions.stage_transactions(spark, tx, out_dir), staged).collect()}
+    assert got == {((T0 + dt.timedelta(1)).date(), 430, 1), (T0.date(), 440, 2), (None, 430, 1)}
