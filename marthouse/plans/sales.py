customer_retention_weekly: customer totals carry one count and one sum

Symptom: The first grouping of weekly retention shuffled more than the log rows that it groups take up in files.
Evidence: A customer rarely has several rows for an item in a week, so grouping hardly shrinks them, and each group carried two sums, a count and a flag; this exchange wrote 19 MB at sf0.1.
Fix: Rows are grouped by status too. One count and one sum then serve shipped and refunded rows alike, with the same results.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 888 s, shuffle 5.15 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.28 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 940 -> 471 MB; at 6 GB of input CPU 4540 -> 3306 s, shuffle 46.11 -> 40.41 GB, spill 3.93 -> 2.05 GB, read 7.60 -> 7.62 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1051 -> 683 s, shuffle 4.61 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 471 MB.

@@ -62,29 +62,24 @@ def customer_retention(log: DataFrame) -> DataFrame:
     carrying an amount, *returning* with more.  Refunding customers have a
     refunded row; their refunded amounts are summed as stored.  An empty
     class gives NULL counts and sums.  Two aggregation levels, both with
-    map-side partial aggregation.
+    map-side partial aggregation; the first is per status too, so that one
+    count and one sum serve shipped and refunded rows alike.
     """
-    shipped = (F.col("status") == SHIPPED) & F.col("payment_amount").isNotNull()
-    refunded = F.col("status") == REFUNDED
     per_customer = log.groupBy(
         F.extract(F.lit("YEAROFWEEK"), F.col("date_time")).cast("int").alias("period_year"),
         F.weekofyear("date_time").cast("int").alias("period_id"),
-        F.col("item_id").cast("int").alias("item_id"), "customer_id",
-    ).agg(
-        F.count(F.when(shipped, F.lit(1))).alias("_n"),
-        F.sum(F.when(shipped, F.col("payment_amount"))).alias("_shipped"),
-        F.max(refunded).alias("_refunded"),
-        F.sum(F.when(refunded, F.col("payment_amount"))).alias("_refund_sum"),
-    )
-    is_new, is_ret = F.col("_n") == 1, F.col("_n") > 1
+        F.col("item_id").cast("int").alias("item_id"), "customer_id", "status",
+    ).agg(F.count("payment_amount").alias("_n"), F.sum("payment_amount").alias("_amount"))
+    shipped, refunded = F.col("status") == SHIPPED, F.col("status") == REFUNDED
+    is_new, is_ret = shipped & (F.col("_n") == 1), shipped & (F.col("_n") > 1)
     money = "decimal(20,2)"
     return per_customer.groupBy("period_year", "period_id", "item_id").agg(
         F.sum(F.when(is_new, F.lit(1))).cast("bigint").alias("new_customers_count"),
         F.sum(F.when(is_ret, F.lit(1))).cast("bigint").alias("returning_customers_count"),
-        F.sum(F.when(F.col("_refunded"), F.lit(1))).cast("bigint").alias("refunded_customer_count"),
-        F.sum(F.when(is_new, F.col("_shipped"))).cast(money).alias("new_customers_revenue"),
-        F.sum(F.when(is_ret, F.col("_shipped"))).cast(money).alias("returning_customers_revenue"),
-        F.sum(F.when(F.col("_refunded"), F.col("_refund_sum"))).cast(money).alias("customers_refunded"),
+        F.sum(F.when(refunded, F.lit(1))).cast("bigint").alias("refunded_customer_count"),
+        F.sum(F.when(is_new, F.col("_amount"))).cast(money).alias("new_customers_revenue"),
+        F.sum(F.when(is_ret, F.col("_amount"))).cast(money).alias("returning_customers_revenue"),
+        F.sum(F.when(refunded, F.col("_amount"))).cast(money).alias("customers_refunded"),
     ).select(F.lit("weekly").alias("period_name"), "*")
 
 

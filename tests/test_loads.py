@@ -137,6 +137,19 @@ def test_weeks_are_read_from_the_log_without_shuffling_it(spark, out_dir):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_retention_counts_each_status_of_a_customer_by_itself(spark):
+    # Made-up sales of one week: customer 1 buys twice and returns once, 2 has one amount and one without, 3 only a cancelled order.
+    rows = [(0, 1, 7, "10.00", "shipped"), (1, 1, 7, "2.50", "shipped"), (1, 1, 7, "4.00", "refunded"), (2, 2, 7, "5.00", "shipped"),
+            (2, 2, 7, None, "shipped"), (3, 2, 7, None, "refunded"), (3, 3, 8, "6.00", "cancelled"), (3, 4, 8, "7.00", None),
+            (4, None, 7, "1.00", "shipped"), (4, None, None, "3.00", "refunded")]
+    retention = sales.customer_retention(_log(spark, rows))
+    got = {r["item_id"]: tuple(r)[4:] for r in retention.collect()}
+    assert got == {7: (2, 1, 2, Decimal("6.00"), Decimal("12.50"), Decimal("4.00")), 8: (None,) * 6,
+                   None: (None, None, 1, None, None, Decimal("3.00"))}
+    first = retention._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[2]
+    assert first.count("sum(") == 1  # one amount per customer and status is shuffled
+
+
 def test_sales_day_by_day_equals_one_load(spark, out_dir):
     # Two weeks of made-up sales: repeats, a refund, a NULL amount and a NULL status.
     rows = [(0, 1, 7, "10.00", "shipped"), (0, 1, 7, "10.00", "shipped"), (1, 2, 7, "5.00", "refunded"),
